@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from claimsieve.columns import CATEGORICAL_ATTRIBUTES, ISSUE_COLUMNS, NUMERIC_ATTRIBUTES, ROW_ID
 from claimsieve.functions.attributes import clip, issue_label
-from claimsieve.operators.quantiles import quartiles, value_counts
+from claimsieve.operators.quantiles import quantiles, quartiles
+from claimsieve.operators.stacking import value_counts
 from claimsieve.parallel import run_together
 from claimsieve.settings import DEFAULTS, Limits
 from claimsieve.sources.storage import local_table, materialize
@@ -38,12 +39,12 @@ def label_issues(claims: DataFrame) -> DataFrame:
 
 def medians(claims: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has values."""
-    return dict(quartiles(claims, columns).select("column_name", "median_value").collect())
+    return {name: median for name, (median,) in quantiles(claims, columns, [0.5]).items()}
 
 
 def modes(claims: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent text of each column that has values; the first in sort order on ties."""
-    counts = value_counts(claims, columns, "string")
+    counts = value_counts(claims, columns, "string").where("value IS NOT NULL")
     return dict(
         counts.groupBy("column_name").agg(F.expr("min(struct(-frequency, value)).value")).collect()
     )
@@ -94,7 +95,4 @@ def clean(claims: DataFrame, fills: FillValues, limits: Limits = DEFAULTS.limits
 
 def without_outliers(claims: DataFrame, column: str) -> DataFrame:
     """Drop the rows whose ``column`` lies strictly outside its fences; nulls stay."""
-    fences = quartiles(claims, [column]).select("lower_fence", "upper_fence").collect()
-    if not fences:
-        return claims
-    return claims.where(F.isnull(column) | F.col(column).between(*fences[0]))
+    return claims.where(f"NOT {quartiles(claims, [column])[column].is_outlier(column)}")

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.columns import IS_LABELLED, LABEL, ROW_ID
+from claimsieve.columns import CLASSES, IS_LABELLED, LABEL, ROW_ID
 from claimsieve.functions.randomness import uniform
-from claimsieve.operators.quantiles import QUARTILES, quartiles, stack_columns
-from claimsieve.sources.storage import pin_summary
+from claimsieve.operators.quantiles import QUARTILES, quartiles
+from claimsieve.sources.storage import local_table, pin_summary
 
 HISTOGRAM_BINS = {"claim_value": 30, "product_age": 20, "call_details": 30}
 DENSITY_POINTS = 100
@@ -22,9 +22,8 @@ def _labelled_values(claims: DataFrame, column: str) -> DataFrame:
 
 def histograms(claims: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> DataFrame:
     """The non-empty bins per column and class. Both classes share a column's equal-width bins."""
-    values = stack_columns(claims.where(IS_LABELLED), list(bins), "double", [LABEL]).where(
-        "value IS NOT NULL"
-    )
+    doubles = [F.expr(f"double({name}) AS {name}") for name in bins]
+    values = claims.where(IS_LABELLED).unpivot(LABEL, doubles, "column_name", "value").dropna()
     bin_count = " ".join(f"WHEN '{name}' THEN {count}" for name, count in bins.items())
     ranges = pin_summary(
         values.groupBy("column_name").agg(
@@ -52,18 +51,28 @@ def histograms(claims: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> D
 def box_plots(claims: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """The box-plot figures of ``column`` for each class, and the rows beyond its class's fences."""
     values = _labelled_values(claims, column)
-    fences = pin_summary(quartiles(values, [column], [LABEL]))
-    marked = values.join(F.broadcast(fences), LABEL).withColumn(
-        "outlier", F.expr(f"{column} < lower_fence OR {column} > upper_fence")
+    series = [f"IF({LABEL} = {value}, {column}, NULL)" for value in CLASSES]
+    by_class = dict(zip(CLASSES, quartiles(values, series).values(), strict=True))
+    is_outlier = " OR ".join(
+        f"({LABEL} = {value} AND {spread.is_outlier(column)})" for value, spread in by_class.items()
+    )
+    spreads = local_table(
+        claims.sparkSession,
+        [(value, *spread) for value, spread in by_class.items()],
+        f"{LABEL} int, q1 double, median_value double, q3 double",
     )
-    boxes = marked.groupBy(LABEL).agg(
-        F.expr("count(*) AS value_count"),
-        *(F.expr(f"min({name}) AS {name}") for name in QUARTILES),
-        F.expr(f"min({column}) FILTER (WHERE NOT outlier) AS lower_whisker"),
-        F.expr(f"max({column}) FILTER (WHERE NOT outlier) AS upper_whisker"),
-        F.expr("count_if(outlier) AS outlier_count"),
+    boxes = (
+        values.groupBy(LABEL)
+        .agg(
+            F.expr("count(*) AS value_count"),
+            F.expr(f"min(IF({is_outlier}, NULL, {column})) AS lower_whisker"),
+            F.expr(f"max(IF({is_outlier}, NULL, {column})) AS upper_whisker"),
+            F.expr(f"count_if({is_outlier}) AS outlier_count"),
+        )
+        .join(F.broadcast(spreads), LABEL)
+        .select(LABEL, "value_count", *QUARTILES, "lower_whisker", "upper_whisker", "outlier_count")
     )
-    return boxes, marked.where("outlier").select(ROW_ID, LABEL, column)
+    return boxes, values.where(is_outlier).select(ROW_ID, LABEL, column)
 
 
 def densities(claims: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.lookups import ROW_BYTES, look_up
 from claimsieve.operators.ordering import running_totals
-from claimsieve.operators.quantiles import stack_columns
+from claimsieve.operators.stacking import value_counts
 from claimsieve.sources.storage import materialize, publishing, require_manifest, write_table
 
 # The text that a null counts as.
@@ -34,12 +34,8 @@ class CategoryCodes:
 
     @classmethod
     def fit(cls, claims: DataFrame, features: Sequence[str]) -> "CategoryCodes":
-        categories = (
-            stack_columns(claims, features, "string")
-            .selectExpr("column_name AS feature", f"nvl(value, '{MISSING_CATEGORY}') AS category")
-            .distinct()
-            .selectExpr("*", "1 AS categories")
-        )
+        counts = value_counts(claims.fillna(MISSING_CATEGORY, list(features)), features, "string")
+        categories = counts.selectExpr("column_name AS feature", "value AS category", "1 AS categories")
         codes = running_totals(
             categories, group_by=["feature"], order_by=["category"], measures=["categories"]
         ).selectExpr("feature", "category", "int(running_categories - 1) AS code")
@@ -67,19 +63,20 @@ class CategoryCodes:
         for name, vocabulary in self._vocabularies.items():
             if vocabulary.categories is None:
                 codes = self.table.where(f"feature = '{name}'").selectExpr(
-                    f"category AS {name}", f"code + 1 AS _place_{name}"
+                    f"category AS {name}", f"code AS _code_{name}"
                 )
                 joined = look_up(joined, codes, name, vocabulary.bytes)
             else:
-                known = F.from_json(F.lit(json.dumps(vocabulary.categories)), "array<string>")
-                inline[f"_place_{name}"] = F.array_position(known, F.col(name))
+                listed = {category: code for code, category in enumerate(vocabulary.categories)}
+                known = F.from_json(F.lit(json.dumps(listed)), "map<string, int>")
+                inline[f"_code_{name}"] = F.try_element_at(known, name)
 
         result = [
-            f"int(greatest(_place_{name} - 1, 0)) AS {name}" if name in self.features else name
+            f"coalesce(_code_{name}, 0) AS {name}" if name in self.features else name
             for name in claims.columns
         ]
         if unseen_count:
-            unseen = " + ".join(f"IF(_place_{name} > 0, 0, 1)" for name in self.features)
+            unseen = " + ".join(f"int(_code_{name} IS NULL)" for name in self.features)
             result.append(f"{unseen} AS {unseen_count}")
         return joined.withColumns(inline).selectExpr(*result)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.columns import IS_LABELLED, LABEL
 from claimsieve.functions.numbers import double_sql
-from claimsieve.operators.quantiles import stack_columns
+from claimsieve.operators.stacking import stack_texts
 from claimsieve.settings import DEFAULTS
 
 
@@ -22,8 +22,7 @@ def findings(claims: DataFrame, detection_rate: float = DEFAULTS.reports.detecti
 
     dimensions = ["product_type", "region", "service_centre"]
     rates = (
-        stack_columns(claims.where(IS_LABELLED), dimensions, "string", [LABEL])
-        .where("value IS NOT NULL")
+        stack_texts(claims.where(IS_LABELLED), dimensions, [LABEL])
         .groupBy("column_name", "value")
         .agg(F.expr("sum(fraud) / count(*) AS rate"))
     )

@@ -44,8 +44,10 @@ def running_totals(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # There is a file for each slice. Hashing the slice numbers would give some tasks several.
     return (
-        sliced.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in measures})
+        sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+        .withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in measures})
         .join(offsets, slice_key)
         .selectExpr(
             *rows.columns,

@@ -1,63 +1,148 @@
-"""Exact quantiles that never gather a column's values in one task."""
+"""Exact order statistics and quartiles by counting, without sorting or shuffling the values.
 
-from collections.abc import Sequence
+Spark's exact percentile gathers all distinct values of a column in one task. Here a first scan
+counts the values in logarithmic bins, which tells the bin that holds each wanted rank. Further
+scans subdivide just those bins until each holds a single value. That usually takes two or three
+scans, the precision of a double limits it to six, and only bin counts ever leave the executors.
+"""
+
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate
+from math import ceil, floor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.ordering import running_totals
+from claimsieve.functions.numbers import double_sql
+from claimsieve.sources.storage import local_table
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 # Values farther than this many interquartile ranges from the nearer quartile are outliers.
 FENCE_WIDTH = 1.5
 
+BINS_PER_DOUBLING = 128
+# The bins that one further scan shares among the ranges it subdivides, and the fewest each gets.
+BINS_PER_SCAN = 2**17
+FEWEST_BINS = 2**10
+
+
+@dataclass
+class Ranked:
+    """How many values a series has, and those at some of its ranks, counted from 0."""
+
+    count: int = 0
+    at: dict[int, float] = field(default_factory=dict)
+
+
+class _Range(NamedTuple):
+    """The values of a series from ``low`` to ``high``, of which the first has ``first_rank``."""
 
-def stack_columns(
-    rows: DataFrame, columns: Sequence[str], kind: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row ``(*keep, column_name, value)`` per row and column, with values cast to ``kind``."""
-    values = [F.expr(f"CAST({name} AS {kind}) AS {name}") for name in columns]
-    return rows.unpivot(list(keep), values, "column_name", "value")
+    series: int
+    low: float
+    high: float
+    first_rank: int
 
 
-def value_counts(
-    rows: DataFrame, columns: Sequence[str], kind: str, group_by: Sequence[str] = ()
-) -> DataFrame:
-    """The ``frequency`` of every non-null value of every column, from a single scan."""
-    return (
-        stack_columns(rows, columns, kind, group_by)
-        .where("value IS NOT NULL")
-        .groupBy(*group_by, "column_name", "value")
-        .agg(F.expr("count(*) AS frequency"))
+def _count_bins(values: DataFrame, owner: str, *bin_key: str) -> dict[int, list[tuple[float, float, int]]]:
+    """For each ``owner``, the least value, greatest value and size of its bins in ascending order."""
+    counts = values.groupBy(owner, *map(F.expr, bin_key)).agg(
+        F.expr("min(value) AS least"), F.expr("max(value) AS greatest"), F.expr("count(*) AS size")
     )
+    columns = counts.select(owner, "least", "greatest", "size").toArrow().to_pydict().values()
+    bins = defaultdict(list)
+    for key, *one_bin in sorted(zip(*columns, strict=True)):
+        bins[key].append(tuple(one_bin))
+    return bins
 
 
-def quartiles_from_counts(counts: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Quartiles and outlier fences for each column and group of numeric ``value_counts``.
+def _subdivide(values: DataFrame, ranges: Sequence[_Range]) -> dict[int, list[tuple[float, float, int]]]:
+    wanted = local_table(
+        values.sparkSession,
+        [(number, *each) for number, each in enumerate(ranges)],
+        "number int, series int, low double, high double, first_rank long",
+    )
+    inside = values.join(F.broadcast(wanted), "series").where("value BETWEEN low AND high")
+    bins = max(BINS_PER_SCAN // len(ranges), FEWEST_BINS)
+    return _count_bins(inside, "number", f"floor((value - low) / (high - low) * {bins})")
+
+
+def values_at_ranks(
+    rows: DataFrame, series: Sequence[str], ranks: Callable[[int], Iterable[int]]
+) -> list[Ranked]:
+    """For each numeric expression in ``series``, its non-null values at ``ranks(count)``.
 
-    A quantile p is interpolated at position p * (n - 1) of the sorted values. Running totals tell
-    which positions each distinct value covers, so only two values per quantile are kept.
+    Ranks beyond the last value are ignored. ``rows`` must be the same each time it is computed.
     """
-    key = [*group_by, "column_name"]
-    ranked = running_totals(counts, group_by=key, order_by=["value"], measures=["frequency"])
-
-    def quantile(share: float) -> str:
-        position = f"({share}D * (total_frequency - 1))"
-        below = f"min(value) FILTER (WHERE running_frequency > floor({position}))"
-        above = f"min(value) FILTER (WHERE running_frequency > ceil({position}))"
-        return f"{below} + max({position} % 1) * ({above} - {below})"
-
-    return (
-        ranked.groupBy(*key)
-        .agg(*(F.expr(f"{quantile(share)} AS {name}") for name, share in QUARTILES.items()))
-        .selectExpr(
-            "*",
-            f"q1 - {FENCE_WIDTH}D * (q3 - q1) AS lower_fence",
-            f"q3 + {FENCE_WIDTH}D * (q3 - q1) AS upper_fence",
-        )
-    )
+    if not series:
+        return []
+    doubles = ", ".join(f"double({expression})" for expression in series)
+    values = rows.selectExpr(f"posexplode(array({doubles})) AS (series, value)").dropna()
+    results = [Ranked() for _ in series]
+    undecided: dict[_Range, list[int]] = defaultdict(list)
+
+    def narrow(number: int, first_rank: int, bins: Sequence[tuple], wanted: Iterable[int]) -> None:
+        starts = list(accumulate((size for _, _, size in bins), initial=first_rank))
+        for rank in wanted:
+            place = bisect_right(starts, rank) - 1
+            low, high, size = bins[place]
+            if low == high or rank == starts[place]:
+                results[number].at[rank] = low
+            elif rank == starts[place] + size - 1:
+                results[number].at[rank] = high
+            else:
+                undecided[_Range(number, low, high, starts[place])].append(rank)
+
+    magnitude = f"floor(log2(abs(value)) * {BINS_PER_DOUBLING})"
+    for number, bins in _count_bins(values, "series", "value > 0", magnitude).items():
+        count = results[number].count = sum(size for _, _, size in bins)
+        narrow(number, 0, bins, {rank for rank in ranks(count) if rank < count})
+    while undecided:
+        ranges, wanted = zip(*undecided.items(), strict=True)
+        undecided.clear()
+        for place, bins in _subdivide(values, ranges).items():
+            narrow(ranges[place].series, ranges[place].first_rank, bins, wanted[place])
+    return results
+
+
+def quantiles(rows: DataFrame, series: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
+    """The quantiles of each expression that has values, interpolated at position p * (n - 1)."""
+
+    def neighbours(count: int) -> list[int]:
+        return [nearest(share * (count - 1)) for share in shares for nearest in (floor, ceil)]
+
+    def interpolate(ranked: Ranked, share: float) -> float:
+        position = share * (ranked.count - 1)
+        below, above = ranked.at[floor(position)], ranked.at[ceil(position)]
+        return below + position % 1 * (above - below)
+
+    return {
+        expression: [interpolate(ranked, share) for share in shares]
+        for expression, ranked in zip(series, values_at_ranks(rows, series, neighbours), strict=True)
+        if ranked.count
+    }
+
+
+class Quartiles(NamedTuple):
+    """The quartiles of a series; all are None if it has no values."""
+
+    q1: float | None = None
+    median_value: float | None = None
+    q3: float | None = None
+
+    def is_outlier(self, value: str) -> str:
+        """SQL that is true where ``value`` lies strictly beyond a fence, and false for null."""
+        if self.q1 is None:
+            return "false"
+        reach = FENCE_WIDTH * (self.q3 - self.q1)
+        beyond = f"{value} < {double_sql(self.q1 - reach)} OR {value} > {double_sql(self.q3 + reach)}"
+        return f"({value} IS NOT NULL AND ({beyond}))"
 
 
-def quartiles(rows: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
-    """``q1``, ``median_value``, ``q3`` and both fences for each column and group that has values."""
-    return quartiles_from_counts(value_counts(rows, columns, "double", group_by), group_by)
+def quartiles(rows: DataFrame, series: Sequence[str]) -> Mapping[str, Quartiles]:
+    """The exact quartiles of each numeric expression."""
+    found = quantiles(rows, series, list(QUARTILES.values()))
+    return {expression: Quartiles(*found.get(expression, ())) for expression in series}

@@ -5,6 +5,8 @@ key, a null, a number and a number sent as text. A request stays one row while i
 judging it as a whole needs no shuffle.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +58,8 @@ def _reading(key: str) -> str:
     if _kind(key) == "string":
         return f"IF(schema_of_variant({value}) = 'STRING', {text}, NULL)"
     pattern = DIGITS_PATTERN if _kind(key) == "int" else DECIMAL_PATTERN
-    return f"""
-        CASE WHEN {text} RLIKE r'{pattern}' THEN {number}
-             WHEN schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') THEN {number} END"""
+    is_numeric = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') OR {text} RLIKE r'{pattern}'"
+    return f"IF({is_numeric}, {number}, NULL)"
 
 
 def _typed(key: str) -> str:
@@ -94,16 +95,20 @@ def _check(key: str, limits: Limits) -> str | None:
              THEN {_failure(key, "out_of_range", f"is outside {low} to {high}")} END"""
 
 
+def _present(failures: Iterable[str]) -> str:
+    return f"array_compact(array({', '.join(failures)}))"
+
+
 def _checked_claims(sent_claims: str, limits: Limits) -> str:
     """SQL that turns claims of ``CLAIM_SCHEMA`` into typed attributes and their ``failures``."""
     keys = sorted(REQUEST_KEYS)
-    absent = ", ".join(f"IF(sent.{key} IS NULL, {_failure(key, 'missing', 'is missing')}, NULL)" for key in keys)
+    absent = _present(f"IF(sent.{key} IS NULL, {_failure(key, 'missing', 'is missing')}, NULL)" for key in keys)
     readings = ", ".join(f"{_reading(key)} AS {key}" for key in REQUEST_KEYS)
-    read = f"transform({sent_claims}, sent -> struct({readings}, array_compact(array({absent})) AS absent))"
+    read = f"transform({sent_claims}, sent -> struct({readings}, {absent} AS absent))"
 
-    checks = ", ".join(check for key in keys if (check := _check(key, limits)))
-    failures = f"IF(size(claim.absent) > 0, claim.absent, array_compact(array({checks})))"
+    invalid = _present(check for key in keys if (check := _check(key, limits)))
     attributes = ", ".join(f"{_typed(key)} AS {key.lower()}" for key in REQUEST_KEYS)
+    failures = f"IF(size(claim.absent) > 0, claim.absent, {invalid})"
     return f"transform({read}, claim -> struct({attributes}, {failures} AS failures))"
 
 

@@ -4,36 +4,31 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import double_sql
-from claimsieve.operators.quantiles import quartiles, stack_columns
+from claimsieve.operators.quantiles import QUARTILES, quantiles
 from claimsieve.sources.storage import publishing, require_manifest
 
 
-def _standard(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _aggregated(rows: DataFrame, columns: Sequence[str], formula: str) -> dict[str, Sequence]:
+    return rows.selectExpr(*(f"{formula.format(x=f'double({name})')} AS {name}" for name in columns)).first().asDict()
+
+
+def _standard(rows: DataFrame, columns: Sequence[str]) -> dict[str, Sequence]:
     # The extremes tell a constant column apart; its computed deviation may be a hair above 0.
-    constant = "min(value) = max(value)"
-    return (
-        stack_columns(rows, columns, "double")
-        .groupBy("column_name")
-        .agg(
-            F.expr(f"IF({constant}, min(value), avg(value))"),
-            F.expr(f"IF({constant}, 0D, stddev_pop(value))"),
-        )
-    )
+    return _aggregated(rows, columns, "IF(min({x}) = max({x}), array(min({x}), 0), array(avg({x}), stddev_pop({x})))")
 
 
-def _minmax(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    by_column = stack_columns(rows, columns, "double").groupBy("column_name")
-    return by_column.agg(F.expr("min(value)"), F.expr("max(value) - min(value)"))
+def _minmax(rows: DataFrame, columns: Sequence[str]) -> dict[str, Sequence]:
+    return _aggregated(rows, columns, "array(min({x}), max({x}) - min({x}))")
 
 
-def _robust(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return quartiles(rows, columns).selectExpr("column_name", "median_value", "q3 - q1")
+def _robust(rows: DataFrame, columns: Sequence[str]) -> dict[str, Sequence]:
+    found = quantiles(rows, columns, list(QUARTILES.values()))
+    return {name: (median, q3 - q1) for name, (q1, median, q3) in found.items()}
 
 
-# Each method gives one row per column: its name, centre and spread.
+# Each method gives the centre and the spread of the columns.
 METHODS = {"standard": _standard, "minmax": _minmax, "robust": _robust}
 
 
@@ -53,7 +48,7 @@ class Scaler:
         if method not in METHODS:
             raise ValueError(f"Scaling must be one of {', '.join(METHODS)} or none, not {method!r}.")
         centres, spreads = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
-        for name, centre, spread in METHODS[method](rows, columns).collect():
+        for name, (centre, spread) in METHODS[method](rows, columns).items():
             centres[name], spreads[name] = centre, spread or 1.0
         return cls(method, centres, spreads)
 

@@ -9,7 +9,7 @@ from claimsieve.columns import IS_LABELLED, ISSUE_COLUMNS, LABEL
 from claimsieve.functions.attributes import band
 from claimsieve.functions.numbers import double_sql, rounded_ratio
 from claimsieve.operators.cleaning import label_issues
-from claimsieve.operators.quantiles import stack_columns, value_counts
+from claimsieve.operators.stacking import stack_texts, value_counts
 from claimsieve.sources.storage import pin_summary
 
 # The dimensions of the rate charts, with the decimal places that each shows.
@@ -74,8 +74,7 @@ def segment_rates(claims: DataFrame, places: Mapping[str, int] = RATE_PLACES) ->
         for name, digits in places.items()
     ]
     return (
-        stack_columns(claims, list(places), "string", [LABEL, "claim_value"])
-        .where("value IS NOT NULL")
+        stack_texts(claims, list(places), [LABEL, "claim_value"])
         .groupBy(F.expr("column_name AS dimension"), F.expr("value AS segment"))
         .agg(*label_counts(), F.expr("avg(claim_value) AS mean_value"))
         .withColumns(
@@ -95,6 +94,7 @@ def category_shares(claims: DataFrame, columns: Sequence[str] = SHARE_COLUMNS) -
     totals = pin_summary(present.unpivot([], list(columns), "column_name", "total"))
     return (
         value_counts(labelled, columns, "string", [LABEL])
+        .where("value IS NOT NULL")
         .join(F.broadcast(totals), "column_name")
         .selectExpr(
             "column_name",

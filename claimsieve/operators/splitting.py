@@ -5,63 +5,18 @@ numbers at which the parts have exactly their sizes; assigning a row is then a c
 same rows and seed give the same split, however they are ordered, partitioned or retried.
 """
 
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.columns import LABEL, ROW_ID
-from claimsieve.functions.randomness import random_bits
+from claimsieve.columns import CLASSES, LABEL, ROW_ID
+from claimsieve.functions.numbers import double_sql
+from claimsieve.functions.randomness import uniform
+from claimsieve.operators.quantiles import values_at_ranks
 from claimsieve.settings import DEFAULTS, Settings
 
-LOTTERY_BITS = 60
-# Each pass narrows a cut down by this many bits, so a trillion rows take four passes.
-BITS_PER_PASS = 12
-
-
-@dataclass
-class _Cut:
-    """A cut known to lie ``rows_to_skip`` rows after the lottery number ``start``."""
-
-    start: int
-    rows_to_skip: int
-
-
-def _bucket_sizes(draws: DataFrame, shift: int) -> dict[tuple[int, int], list[tuple[int, int]]]:
-    """(start, size) of the buckets ``2 ** shift`` wide, by stratum and enclosing wider bucket."""
-    counts = draws.groupBy("stratum", F.shiftright("lottery", shift)).count().collect()
-    buckets = defaultdict(list)
-    for stratum, bucket, size in sorted(counts):
-        enclosing = bucket >> BITS_PER_PASS << (BITS_PER_PASS + shift)
-        buckets[stratum, enclosing].append((bucket << shift, size))
-    return buckets
-
-
-def _find_cuts(draws: DataFrame, fractions: Sequence[float]) -> dict[int, list[int]]:
-    """For each stratum, the lottery numbers below which the given fractions of its rows lie."""
-    cuts: dict[int, list[_Cut]] = {}
-    searched = draws
-    for shift in range(LOTTERY_BITS - BITS_PER_PASS, -1, -BITS_PER_PASS):
-        for (stratum, enclosing), buckets in _bucket_sizes(searched, shift).items():
-            starts = [start for start, _ in buckets] + [2**LOTTERY_BITS]
-            rows_before = list(accumulate((size for _, size in buckets), initial=0))
-            if stratum not in cuts:
-                cuts[stratum] = [_Cut(0, int(rows_before[-1] * share + 0.5)) for share in fractions]
-            for cut in cuts[stratum]:
-                if cut.rows_to_skip and cut.start == enclosing:
-                    place = bisect_right(rows_before, cut.rows_to_skip) - 1
-                    cut.start = starts[place]
-                    cut.rows_to_skip -= rows_before[place]
-        undecided = {cut.start >> shift for each in cuts.values() for cut in each if cut.rows_to_skip}
-        if not undecided:
-            break
-        searched = draws.where(f"shiftright(lottery, {shift}) IN ({', '.join(map(str, undecided))})")
-    return {stratum: [cut.start for cut in each] for stratum, each in cuts.items()}
-
 
 def deal(
     rows: DataFrame,
@@ -77,16 +32,19 @@ def deal(
     ``key`` must be unique. If ``stratified``, every row must have a class, and each class is dealt
     on its own. Deals into differently named columns are independent of each other.
     """
-    lottery = random_bits(LOTTERY_BITS, seed, into, key)
-    stratum = LABEL if stratified else "0"
-    cuts = _find_cuts(rows.select(F.expr(f"{stratum} AS stratum"), lottery.alias("lottery")), fractions)
+
+    def part_ends(count: int) -> list[int]:
+        return [int(count * fraction + 0.5) for fraction in fractions]
+
+    drawn = rows.withColumn(into, uniform(seed, into, key))
+    strata = [f"{LABEL} = {value}" for value in CLASSES] if stratified else ["true"]
+    cuts = values_at_ranks(drawn, [f"IF({stratum}, {into}, NULL)" for stratum in strata], part_ends)
     branches = " ".join(
-        f"WHEN {stratum} = {value} AND {into} < {number}L THEN {part}"
-        for value, numbers in cuts.items()
-        for part, number in enumerate(numbers)
+        f"WHEN {stratum} AND {into} < {double_sql(ranked.at.get(end, 1))} THEN {part}"
+        for stratum, ranked in zip(strata, cuts, strict=True)
+        for part, end in enumerate(part_ends(ranked.count))
     )
-    part = f"CASE {branches} ELSE {len(fractions)} END" if branches else "0"
-    return rows.withColumn(into, lottery).withColumn(into, F.expr(part))
+    return drawn.withColumn(into, F.expr(f"CASE {branches} ELSE {len(fractions)} END"))
 
 
 def _named_split(

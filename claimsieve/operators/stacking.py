@@ -1,0 +1,27 @@
+"""Treating many columns alike in one scan by stacking them into rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def stack_texts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row ``(*keep, column_name, value)`` for each non-null cell, with the value as text."""
+    values = [F.expr(f"string({name}) AS {name}") for name in columns]
+    return rows.unpivot(list(keep), values, "column_name", "value").where("value IS NOT NULL")
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str], kind: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """``(*group_by, column_name, value, frequency)`` for every value of the columns, null included.
+
+    Values are cast to the type ``kind``. Counting goes by column number, which hashes faster.
+    """
+    values = ", ".join(f"CAST({name} AS {kind})" for name in columns)
+    names = ", ".join(f"'{name}'" for name in columns)
+    return (
+        rows.selectExpr(*group_by, f"posexplode(array({values})) AS (place, value)")
+        .groupBy(*group_by, "place", "value")
+        .count()
+        .selectExpr(*group_by, f"array({names})[place] AS column_name", "value", "count AS frequency")
+    )

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.operators import requests
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.storage import materialize, output_folder, write_table, write_tables
-from claimsieve.sources.tables import read_table
+from claimsieve.sources.tables import fill_cores, read_table
 
 
 def checked_requests(spark: SparkSession, data_dir: str, settings: Settings, *endpoints: str) -> DataFrame:
     """The distinct requests with their checked claims; only refused ones keep their body."""
-    distinct = requests.sent_to(read_table(spark, data_dir, "claim_requests"), *endpoints).distinct()
+    logged = requests.sent_to(read_table(spark, data_dir, "claim_requests"), *endpoints)
+    distinct = fill_cores(logged, "request_id").distinct()
     return requests.without_accepted_bodies(requests.check_requests(distinct, settings.limits))
 
 

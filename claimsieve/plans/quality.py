@@ -16,7 +16,7 @@ from claimsieve.sources.storage import (
     write_table,
     write_tables,
 )
-from claimsieve.sources.tables import read_table
+from claimsieve.sources.tables import fill_cores, read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def load_warranty_csv(
         lines = csv_exports.read_lines(spark, csv_path)
     else:
         lines = read_table(spark, data_dir, "warranty_csv")
-    claims, malformed = csv_exports.load_claims(lines)
+    claims, malformed = csv_exports.load_claims(fill_cores(lines))
     tables = {"csv_claims": claims, "csv_quarantine": malformed}
     return write_tables(spark, tables, output_folder(spark, out_dir))["csv_claims"]
 

@@ -3,9 +3,15 @@
 A table ``name`` lies at ``<data_dir>/<name>.parquet``, either as one file or as a folder of files.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.columns import ATTRIBUTE_TYPES
+from claimsieve.sources.storage import locate
+
+# Spark gives a task of its own only to about this much input.
+BYTES_PER_TASK = 4 * 2**20
 
 _ATTRIBUTES = ", ".join(f"{name} {kind}" for name, kind in ATTRIBUTE_TYPES.items())
 
@@ -35,6 +41,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def fill_cores(stored: DataFrame, *key: str) -> DataFrame:
+    """Spread a stored table over all cores if it is so small that Spark would read it with fewer.
+
+    This pays before costly work on each row, such as parsing. Larger tables are left as they are.
+    """
+    spark, files = stored.sparkSession, stored.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return stored
+    located = (locate(spark, unquote(name)) for name in files)
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return stored.repartition(cores, *key) if size < cores * BYTES_PER_TASK else stored
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """Read a table as a stream of its files, about ``batch_bytes`` per micro-batch."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.

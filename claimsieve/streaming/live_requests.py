@@ -10,7 +10,7 @@ from claimsieve.parallel import run_together
 from claimsieve.plans.scoring import serving_model
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.storage import materialize, output_folder
-from claimsieve.sources.tables import read_stream
+from claimsieve.sources.tables import fill_cores, read_stream
 from claimsieve.streaming.micro_batches import DeliveryLog, append_batch, read_or_empty, run_stream
 
 PREDICTION_SCHEMA = (
@@ -29,7 +29,7 @@ def _route_requests(
     deliveries = DeliveryLog(f"{folder}/delivered", "request_id", "received_at")
 
     def append(fresh: DataFrame, batch_id: int) -> None:
-        tables = route(materialize(requests.check_requests(fresh, settings.limits)))
+        tables = route(materialize(requests.check_requests(fill_cores(fresh), settings.limits)))
         appends = [partial(append_batch, rows, f"{folder}/{name}", batch_id) for name, rows in tables.items()]
         run_together(fresh.sparkSession, appends)
 
