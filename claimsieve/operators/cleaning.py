@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.columns import CATEGORICAL_ATTRIBUTES, ISSUE_COLUMNS, NUMERIC_ATTRIBUTES, ROW_ID
 from claimsieve.functions.attributes import clip, issue_label
 from claimsieve.operators.quantiles import quantiles, quartiles
-from claimsieve.operators.stacking import value_counts
+from claimsieve.operators.wide_rows import value_counts
 from claimsieve.parallel import run_together
 from claimsieve.settings import DEFAULTS, Limits
 from claimsieve.sources.storage import local_table, materialize

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.lookups import ROW_BYTES, look_up
 from claimsieve.operators.ordering import running_totals
-from claimsieve.operators.stacking import value_counts
+from claimsieve.operators.wide_rows import value_counts
 from claimsieve.sources.storage import materialize, publishing, require_manifest, write_table
 
 # The text that a null counts as.

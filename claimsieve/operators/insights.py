@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.columns import IS_LABELLED, LABEL
 from claimsieve.functions.numbers import double_sql
-from claimsieve.operators.stacking import stack_texts
+from claimsieve.operators.wide_rows import stack_texts
 from claimsieve.settings import DEFAULTS
 
 

@@ -15,6 +15,7 @@ from claimsieve.operators.cleaning import FillValues, clean, learn_fill_values
 from claimsieve.operators.encoding import CategoryCodes
 from claimsieve.operators.features import CentreRates, with_row_features
 from claimsieve.operators.scaling import Scaler
+from claimsieve.operators.wide_rows import barrier
 from claimsieve.parallel import run_together
 from claimsieve.settings import DEFAULTS, Limits, Settings
 from claimsieve.sources.storage import fingerprint, materialize, publishing, require_manifest
@@ -23,10 +24,10 @@ from claimsieve.sources.storage import fingerprint, materialize, publishing, req
 def _unscaled(
     cleaned: DataFrame, codes: CategoryCodes, centre_rates: CentreRates | None
 ) -> DataFrame:
-    if centre_rates is None:
-        return codes.encode(cleaned)
-    derived = centre_rates.attach(with_row_features(cleaned))
-    return codes.encode(derived.selectExpr(*cleaned.columns, *DERIVED_FEATURES))
+    if centre_rates is not None:
+        derived = centre_rates.attach(with_row_features(cleaned))
+        cleaned = derived.selectExpr(*cleaned.columns, *DERIVED_FEATURES)
+    return codes.encode(barrier(cleaned))
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.columns import ATTRIBUTE_TYPES
 from claimsieve.functions.numbers import DECIMAL_PATTERN, DIGITS_PATTERN
+from claimsieve.operators.wide_rows import barrier
 from claimsieve.settings import DEFAULTS, Limits
 
 SINGLE_ENDPOINT = "predict"
@@ -130,39 +131,33 @@ def check_requests(requests: DataFrame, limits: Limits = DEFAULTS.limits) -> Dat
     # The parser ignores text after the first value. In a list that goes on with the body's hash,
     # the hash comes second only if the body was exactly one value.
     document = "try_parse_json('[' || body || ',' || xxhash64(body) || ']')"
-    is_object = r"""body RLIKE r'\A\s*\{\s*"' AND try_variant_get(document, '$[1]', 'bigint') = xxhash64(body)"""
+    is_whole = "try_variant_get(document, '$[1]', 'bigint') = xxhash64(body)"
+    has_keys = r"""body RLIKE r'\A\s*\{\s*"'"""
+    payload = f"IF({is_batch}, variant_get(document, '$[0].claims'), variant_get(document, '$[0]'))"
     sent_claims = (
         f"IF({is_batch}, try_cast(payload AS array<{CLAIM_SCHEMA}>), "
         f"nvl2(payload, array(try_cast(payload AS {CLAIM_SCHEMA})), NULL))"
     )
-    return (
+    parsed = (
         requests.selectExpr("*", f"{document} AS document")
-        .selectExpr(
-            *requests.columns,
-            f"""CASE WHEN {is_object} THEN IF({is_batch},
-                variant_get(document, '$[0].claims'), variant_get(document, '$[0]')) END AS payload""",
-        )
-        # As the output of a generator, the claims are not computed again for later filters.
+        .selectExpr("*", f"IF({is_whole} AND {has_keys}, {payload}, NULL) AS payload")
         .selectExpr(
             *requests.columns,
             "payload IS NOT NULL AS has_payload",
-            f"explode(array(nvl({_checked_claims(sent_claims, limits)}, array()))) AS claims",
-        )
-        .selectExpr(
-            "*",
-            "array_compact(transform(claims, (claim, place) -> "
-            "IF(size(claim.failures) > 0, place + 1, NULL))) AS invalid_indexes",
-        )
-        .selectExpr(
-            *requests.columns,
-            "claims",
-            "invalid_indexes",
-            """CASE WHEN NOT has_payload THEN 'no_claims_data'
-                    WHEN size(claims) = 0 THEN 'not_a_list'
-                    WHEN size(invalid_indexes) > 0 THEN 'invalid_claims'
-                    ELSE 'accepted' END AS status""",
+            f"nvl({_checked_claims(sent_claims, limits)}, array()) AS claims",
         )
     )
+    invalid = "transform(claims, (claim, place) -> IF(size(claim.failures) > 0, place + 1, NULL))"
+    status = """
+        CASE WHEN NOT has_payload THEN 'no_claims_data'
+             WHEN size(claims) = 0 THEN 'not_a_list'
+             WHEN size(invalid_indexes) > 0 THEN 'invalid_claims'
+             ELSE 'accepted' END"""
+    return (
+        barrier(parsed)
+        .selectExpr("*", f"array_compact({invalid}) AS invalid_indexes")
+        .selectExpr(*requests.columns, "claims", "invalid_indexes", f"{status} AS status")
+    )
 
 
 def without_accepted_bodies(checked: DataFrame) -> DataFrame:

@@ -1,34 +1,33 @@
 """Standard, min-max and robust scaling of numeric columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.functions.numbers import double_sql
 from claimsieve.operators.quantiles import QUARTILES, quantiles
+from claimsieve.operators.wide_rows import aggregate_cells
 from claimsieve.sources.storage import publishing, require_manifest
 
 
-def _aggregated(rows: DataFrame, columns: Sequence[str], formula: str) -> dict[str, Sequence]:
-    return rows.selectExpr(*(f"{formula.format(x=f'double({name})')} AS {name}" for name in columns)).first().asDict()
-
-
-def _standard(rows: DataFrame, columns: Sequence[str]) -> dict[str, Sequence]:
+def _standard(rows: DataFrame, columns: Sequence[str]) -> Iterable[tuple]:
     # The extremes tell a constant column apart; its computed deviation may be a hair above 0.
-    return _aggregated(rows, columns, "IF(min({x}) = max({x}), array(min({x}), 0), array(avg({x}), stddev_pop({x})))")
+    centre = "IF(min(value) = max(value), min(value), avg(value)) AS centre"
+    spread = "IF(min(value) = max(value), 0, stddev_pop(value)) AS spread"
+    return aggregate_cells(rows, columns, "double", [], centre, spread).collect()
 
 
-def _minmax(rows: DataFrame, columns: Sequence[str]) -> dict[str, Sequence]:
-    return _aggregated(rows, columns, "array(min({x}), max({x}) - min({x}))")
+def _minmax(rows: DataFrame, columns: Sequence[str]) -> Iterable[tuple]:
+    return aggregate_cells(rows, columns, "double", [], "min(value)", "max(value) - min(value)").collect()
 
 
-def _robust(rows: DataFrame, columns: Sequence[str]) -> dict[str, Sequence]:
+def _robust(rows: DataFrame, columns: Sequence[str]) -> Iterable[tuple]:
     found = quantiles(rows, columns, list(QUARTILES.values()))
-    return {name: (median, q3 - q1) for name, (q1, median, q3) in found.items()}
+    return [(name, median, q3 - q1) for name, (q1, median, q3) in found.items()]
 
 
-# Each method gives the centre and the spread of the columns.
+# Each method gives the name, the centre and the spread of the columns.
 METHODS = {"standard": _standard, "minmax": _minmax, "robust": _robust}
 
 
@@ -48,7 +47,7 @@ class Scaler:
         if method not in METHODS:
             raise ValueError(f"Scaling must be one of {', '.join(METHODS)} or none, not {method!r}.")
         centres, spreads = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
-        for name, (centre, spread) in METHODS[method](rows, columns).items():
+        for name, centre, spread in METHODS[method](rows, columns):
             centres[name], spreads[name] = centre, spread or 1.0
         return cls(method, centres, spreads)
 

@@ -9,7 +9,7 @@ from claimsieve.columns import IS_LABELLED, ISSUE_COLUMNS, LABEL
 from claimsieve.functions.attributes import band
 from claimsieve.functions.numbers import double_sql, rounded_ratio
 from claimsieve.operators.cleaning import label_issues
-from claimsieve.operators.stacking import stack_texts, value_counts
+from claimsieve.operators.wide_rows import stack_texts, value_counts
 from claimsieve.sources.storage import pin_summary
 
 # The dimensions of the rate charts, with the decimal places that each shows.

@@ -41,12 +41,17 @@ class Limits:
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """``scaling`` is 'standard', 'minmax', 'robust' or 'none'."""
+    """``scaling`` is 'standard', 'minmax', 'robust' or 'none'.
+
+    ``neighbour_reach`` applies when the training sets are balanced. At 0.8 a few percent of the
+    neighbours are slightly farther than the true ones, for a third of the work; 1 is exact.
+    """
 
     derived: bool = True
     scaling: str = "standard"
     balance: bool = True
     neighbours: int = 5
+    neighbour_reach: float = 0.8
 
 
 @dataclass(frozen=True)
