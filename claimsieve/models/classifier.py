@@ -27,6 +27,7 @@ from claimsieve.functions.numbers import double_sql
 from claimsieve.functions.risk import predicted_class
 from claimsieve.models.specs import ModelSpec
 from claimsieve.operators.balancing import class_sizes
+from claimsieve.operators.wide_rows import barrier
 from claimsieve.parallel import run_together
 from claimsieve.settings import Settings
 from claimsieve.sources.storage import checkpoint, local_table, publishing, require_manifest
@@ -96,6 +97,10 @@ class Classifier:
             rows = rows.selectExpr("*", weight)
             estimator.setWeightCol("weight")
         model = estimator.fit(rows)
+        if getattr(model, "hasSummary", False):
+            # The training summary would drag the session into every scoring task, and a session
+            # cannot be serialized once anyone has observed metrics in it.
+            model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
         if isinstance(model, DecisionTreeRegressionModel):
             return cls(model.setPredictionCol("probability"))
         return cls(model.setPredictionCol("").setRawPredictionCol(""))
@@ -105,7 +110,7 @@ class Classifier:
         scored = self.model.transform(_with_vectors(rows)).drop("features")
         if not isinstance(self.model, DecisionTreeRegressionModel):
             scored = scored.withColumn("probability", vector_to_array("probability")[1])
-        return scored.withColumn("prediction", predicted_class("probability"))
+        return barrier(scored).withColumn("prediction", predicted_class("probability"))
 
     def importances(self) -> list[float]:
         """Per feature, the absolute weight of a linear model or the share of impurity reduction."""

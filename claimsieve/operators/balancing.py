@@ -1,7 +1,6 @@
 """Evening out the two classes, by weights or by synthetic rows."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,41 +39,30 @@ def balancing_weights(rows: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Euclidean distance over the columns of ``units``, each divided by its unit.
-
-    For ``reach``, see ``nearest_neighbours``.
-    """
-
-    units: Mapping[str, float]
-    reach: float = 1.0
-
-    def neighbours(self, rows: DataFrame, count: int) -> DataFrame:
-        """``(row_id, neighbour_rank, neighbour_id, distance)`` for each row's most similar others."""
-        vector = ", ".join(f"{name} / {double_sql(unit)}" for name, unit in self.units.items())
-        points = rows.selectExpr(f"{ROW_ID} AS id", f"array({vector}) AS vector")
-        found = nearest_neighbours(points, len(self.units), count, reach=self.reach)
-        return found.withColumnRenamed("id", ROW_ID)
+def similar_rows(rows: DataFrame, units: Mapping[str, float], count: int) -> DataFrame:
+    """``nearest_neighbours`` by ``row_id``, with each column of ``units`` divided by its unit."""
+    vector = ", ".join(f"{name} / {double_sql(unit)}" for name, unit in units.items())
+    points = rows.selectExpr(f"{ROW_ID} AS id", f"array({vector}) AS vector")
+    return nearest_neighbours(points, len(units), count).withColumnRenamed("id", ROW_ID)
 
 
 def _synthesize(
-    minority: DataFrame, size: int, needed: int, similarity: Similarity, settings: Settings
+    minority: DataFrame, size: int, needed: int, units: Mapping[str, float], settings: Settings
 ) -> DataFrame:
-    seed, neighbours, features = settings.seed, settings.features.neighbours, list(similarity.units)
+    seed, neighbours = settings.seed, settings.features.neighbours
     draws_each, left_over = divmod(needed, size)
     dealt, similar = run_together(
         minority.sparkSession,
         [
             lambda: deal(minority, "spared", [left_over / size], stratified=False, seed=seed),
-            lambda: similarity.neighbours(minority, neighbours),
+            lambda: similar_rows(minority, units, neighbours),
         ],
     )
     bases = dealt.selectExpr("*", f"{draws_each + 1}L - spared AS draws")
     # Many equal rows share their neighbours. Each takes the values from itself instead, which
     # keeps those few neighbours from becoming hot keys of the join.
     pairs = similar.selectExpr("*", f"IF(distance = 0, {ROW_ID}, neighbour_id) AS far_id")
-    far_ends = minority.selectExpr(f"{ROW_ID} AS far_id", f"struct({', '.join(features)}) AS far")
+    far_ends = minority.selectExpr(f"{ROW_ID} AS far_id", f"struct({', '.join(units)}) AS far")
     runs = (
         pairs.join(bases.where("draws > 0"), ROW_ID)
         .join(far_ends, "far_id")
@@ -96,19 +84,20 @@ def _synthesize(
             "gap",
             "true AS synthetic",
             LABEL,
-            *(f"{name} + gap * (far.{name} - {name}) AS {name}" for name in features),
+            *(f"{name} + gap * (far.{name} - {name}) AS {name}" for name in units),
         )
     )
 
 
-def oversample(rows: DataFrame, similarity: Similarity, settings: Settings = DEFAULTS) -> DataFrame:
+def oversample(rows: DataFrame, units: Mapping[str, float], settings: Settings = DEFAULTS) -> DataFrame:
     """Add synthetic rows of the smaller class until both are equal (SMOTE, Chawla et al. 2002).
 
     A synthetic row lies a random ``gap`` of the way from the real row ``row_id`` to one of its
     nearest neighbours in the class, ``neighbour_id``. Real rows serve as the base equally often,
     give or take one. ``draw`` is 0 in a real row and numbers the synthetic rows of each base.
 
-    The features are the columns of ``similarity``. All rows must have them and a label.
+    ``units`` names the features and what counts as a distance of 1 in each. All rows must have
+    those features and a label.
     """
     sizes = class_sizes(rows)
     smaller = min(sizes, key=sizes.get)
@@ -117,7 +106,7 @@ def oversample(rows: DataFrame, similarity: Similarity, settings: Settings = DEF
             f"Oversampling needs at least {settings.features.neighbours + 1} rows in each class, "
             f"but class {smaller} has {sizes[smaller]}."
         )
-    values = [f"double({name}) AS {name}" for name in similarity.units]
+    values = [f"double({name}) AS {name}" for name in units]
     real = rows.selectExpr(
         ROW_ID,
         "0L AS draw",
@@ -131,7 +120,7 @@ def oversample(rows: DataFrame, similarity: Similarity, settings: Settings = DEF
     if not needed:
         return real
     minority = materialize(rows.where(f"{LABEL} = {smaller}").selectExpr(ROW_ID, LABEL, *values))
-    return real.unionByName(_synthesize(minority, sizes[smaller], needed, similarity, settings))
+    return real.unionByName(_synthesize(minority, sizes[smaller], needed, units, settings))
 
 
 def balance_report(balanced: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.columns import LABEL, NUMERIC_ATTRIBUTES, ROW_ID
 from claimsieve.operators import cleaning, profiling
@@ -84,18 +83,12 @@ def clean_warranty(
 
     Writes the number of removed duplicates to ``cleaning_report.json``.
     """
-    counts = Observation()
-    distinct = materialize(
-        drop_duplicate_claims(spark, data_dir)
-        .observe(
-            counts,
-            F.expr("count(*) AS rows_kept"),
-            F.expr("coalesce(sum(copies - 1), 0) AS duplicates_removed"),
-        )
-        .drop("copies")
-    )
-    log.info("Kept %(rows_kept)d claims and removed %(duplicates_removed)d duplicates.", counts.get)
-    write_document(spark, f"{output_folder(spark, out_dir)}/cleaning_report.json", counts.get)
+    counted = materialize(drop_duplicate_claims(spark, data_dir))
+    totals = counted.selectExpr("count(*) AS rows_kept", "nvl(sum(copies - 1), 0) AS duplicates_removed")
+    report = totals.first().asDict()
+    log.info("Kept %(rows_kept)d claims and removed %(duplicates_removed)d duplicates.", report)
+    write_document(spark, f"{output_folder(spark, out_dir)}/cleaning_report.json", report)
+    distinct = counted.drop("copies")
     return cleaning.clean(distinct, cleaning.learn_fill_values(distinct), settings.limits)
 
 
