@@ -1,10 +1,13 @@
-"""Comparing Spark results with their SQL definitions."""
+"""Reading results and comparing them with independent computations."""
 
-import math
+import json
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from claimsieve.plans.definitions import sql_definition
 from claimsieve.sources.tables import SCHEMAS, table_path
@@ -21,31 +24,42 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    inexact = [-math.inf if value is None else value for value in row if isinstance(value, float | None)]
-    return exact, inexact
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)])
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables hold the same columns, types and rows, in any order; doubles may differ slightly."""
     assert sorted(actual.column_names) == sorted(expected.column_names)
-    expected = expected.select(actual.column_names)
-    for own, other in zip(actual.schema, expected.schema, strict=True):
-        assert own.type == other.type or pa.types.is_nested(own.type), own.name
     assert actual.num_rows == expected.num_rows
-    own_rows, other_rows = (
-        sorted(zip(*table.to_pydict().values(), strict=True), key=_sort_key) for table in (actual, expected)
-    )
-    for own, other in zip(own_rows, other_rows, strict=True):
-        assert all(map(_same, own, other)), f"{own} differs from {other}"
+    actual, expected = _sorted(actual), _sorted(expected.select(actual.column_names))
+    for name in actual.column_names:
+        own, other = actual[name], expected[name]
+        assert own.type == other.type or pa.types.is_nested(own.type), name
+        if pa.types.is_floating(own.type):
+            assert own.is_null().equals(other.is_null()), name
+            np.testing.assert_allclose(own.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        else:
+            pairs = zip(own.to_pylist(), other.to_pylist(), strict=True)
+            assert not [(left, right) for left, right in pairs if left != right][:5], name
 
 
 def assert_matches_definition(actual: pa.Table, name: str, data_dir: str) -> None:
     assert_same_rows(actual, run_sql(sql_definition(name), data_dir))
+
+
+def stored(path: str | Path) -> pa.Table:
+    """The content of a written Parquet table."""
+    return SparkSession.active().read.parquet(str(path)).toArrow()
+
+
+def stored_json(folder: str | Path) -> list[dict]:
+    """The records of a written JSON table."""
+    return [json.loads(line) for part in Path(folder).glob("*.json") for line in part.read_text().splitlines()]
+
+
+def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The ROC area by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2)
