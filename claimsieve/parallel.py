@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,10 +12,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable], limit: int =
     """Run up to ``limit`` actions at a time and return their results in order.
 
     One job's tail then overlaps the next job's start instead of leaving executors idle. The
-    threads inherit the caller's job group, so cancelling that group cancels their jobs too.
+    threads inherit the caller's context and job group, so cancelling that cancels their jobs too.
     """
     with ThreadPoolExecutor(max_workers=limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]
         finally:

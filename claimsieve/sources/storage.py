@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from claimsieve.parallel import run_together
 
 MANIFEST = "_manifest.json"
 
+_scratch_name: ContextVar[str] = ContextVar("scratch_name", default=f"scratch-{uuid.uuid4().hex}")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``."""
@@ -71,10 +74,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table on shared storage and read them from there.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer true sizes
-    and column pruning. The application's scratch folder is removed when the application ends.
+    and column pruning. The table lasts until the enclosing ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
-    scratch = f"{session_folder(spark)}/scratch"
+    scratch = f"{session_folder(spark)}/{_scratch_name.get()}"
     path = f"{scratch}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     file_system, location = locate(spark, scratch)
@@ -82,6 +85,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder of its own, and remove that folder when the block ends."""
+    name = f"scratch-{uuid.uuid4().hex}"
+    outer = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(outer)
+        file_system, location = locate(spark, f"{session_folder(spark)}/{name}")
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage on shared storage like ``materialize``, but keep partitions and row order."""
     context = rows.sparkSession.sparkContext

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimsieve.settings import StreamSettings
-from claimsieve.sources.storage import exists, locate, materialize, write_table
+from claimsieve.sources.storage import exists, locate, materialize, scratch_scope, write_table
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -20,9 +20,14 @@ def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, settings: StreamSettings
 ) -> None:
     """Pass each micro-batch and its id to ``handle`` until the stream ends or is stopped."""
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_tidy_up)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .start()

@@ -14,7 +14,6 @@ def spark():
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # No result may depend on the time zone; this one is not even a whole hour from UTC.
         "spark.sql.session.timeZone": "Asia/Kolkata",
-        "spark.driver.memory": "6g",
     }
     session = create_session("claimsieve tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

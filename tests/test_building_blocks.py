@@ -96,6 +96,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in name for name in files)
 
 
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    outer = storage.materialize(spark.range(3))
+    with storage.scratch_scope(spark):
+        (inner,) = run_together(spark, [lambda: storage.materialize(spark.range(5))])
+        assert inner.count() == 5
+    assert outer.count() == 3 and not storage.exists(spark, inner.inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
