@@ -34,10 +34,10 @@ from claimsieve.sources.storage import checkpoint, local_table, publishing, requ
 
 log = logging.getLogger(__name__)
 
-# Partitions of training rows stay between these sizes. A fit takes hundreds of short stages, so
-# smaller ones would cost more in scheduling than they gain in parallelism.
-SMALLEST_PARTITION = 5_000
-LARGEST_PARTITION = 500_000
+# Bounds on the rows in a partition. A fit takes hundreds of short stages, so small partitions cost
+# more in scheduling than they gain, and the more so when other fits already keep the cores busy.
+LEAST_ROWS_PER_FIT = 5_000
+MOST_ROWS = 500_000
 
 _MODEL_TYPES = {
     kind.__name__: kind
@@ -65,8 +65,9 @@ def training_rows(rows: DataFrame, key: str, concurrent_fits: int = 1) -> Iterat
     ``key`` and checkpointing them fixes those positions, also when an executor is lost.
     """
     count = rows.count()
-    cores_per_fit = ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    partitions = max(1, ceil(count / LARGEST_PARTITION), min(cores_per_fit, count // SMALLEST_PARTITION))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, ceil(count / (LEAST_ROWS_PER_FIT * concurrent_fits)))
+    partitions = max(1, worthwhile, ceil(count / MOST_ROWS))
     arranged = _with_vectors(rows.repartition(partitions, key).sortWithinPartitions(key))
     cached = checkpoint(arranged).cache()
     try:
@@ -121,7 +122,7 @@ class Classifier:
     def save(self, spark: SparkSession, folder: str) -> None:
         with publishing(spark, folder) as manifest:
             self.model.write().overwrite().save(f"{folder}/model")
-            manifest["type"] = type(self.model).__name__
+            manifest["type"] = next(name for name, kind in _MODEL_TYPES.items() if isinstance(self.model, kind))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":

@@ -5,14 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from claimsieve.models.ensembles import BoostingEstimator, ForestEstimator
+
 Grid = Mapping[str, Sequence]
 
 
@@ -109,7 +106,7 @@ class Forest(TreeBased):
     row_share: float = 1.0
 
     def estimator(self, total_weight: float, seed: int) -> Estimator:
-        return RandomForestClassifier(
+        return ForestEstimator(
             numTrees=self.tree_count,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -132,7 +129,7 @@ class Boosting(TreeBased):
     feature_share: float = 1.0
 
     def estimator(self, total_weight: float, seed: int) -> Estimator:
-        return GBTClassifier(
+        return BoostingEstimator(
             maxIter=self.tree_count,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,

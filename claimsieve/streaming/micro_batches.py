@@ -8,10 +8,9 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from claimsieve.settings import StreamSettings
-from claimsieve.sources.storage import exists, locate, materialize, scratch_scope, write_table
+from claimsieve.sources.storage import exists, local_table, locate, materialize, scratch_scope, write_table
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -43,9 +42,9 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     return write_table(rows, f"{table}/batch_id={batch_id}")
 
 
-def read_or_empty(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The columns of ``schema`` from a table that no batch may have written yet."""
-    empty = spark.createDataFrame([], schema).limit(0)
+    empty = local_table(spark, [], schema)
     if not exists(spark, table):
         return empty
     return spark.read.schema(schema).parquet(table).select(*empty.columns)
