@@ -20,13 +20,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def look_up(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
     """Left-join ``table``, which has one row per ``key`` and a measured size of ``table_bytes``.
 
-    A small table is broadcast. Otherwise the rows of each key are salted over all partitions, and
-    a table row is copied once for each salt that its key really has: rare keys are hardly copied,
-    and no task gets all the rows of a frequent one.
+    A small table is broadcast. Of a large one, only the entries of the rows' frequent keys are: a
+    key qualifies if its share of the rows is at least its share of the broadcast limit, so together
+    they fit. Just the rows with rare keys are then shuffled, and none of those keys can be hot.
     """
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
-    salted = materialize(rows.withColumn("_salt", salt))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    rows = materialize(rows)
+    share_of_limit = f"(octet_length(string({key})) + {ROW_BYTES}) / {BROADCAST_BYTES}"
+    frequent_keys = rows.groupBy(key).count().where(f"count >= {rows.count()} * ({share_of_limit})")
+    frequent = materialize(frequent_keys.select(key).join(table, key, "left"))
+    rare_rows = rows.where(f"{key} IS NOT NULL").join(F.broadcast(frequent.select(key)), key, "anti")
+    return (
+        rows.join(F.broadcast(frequent), key)
+        .unionByName(rare_rows.join(table, key, "left"))
+        .unionByName(rows.where(f"{key} IS NULL"), allowMissingColumns=True)
+    )

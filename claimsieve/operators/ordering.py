@@ -17,43 +17,44 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<measure>``, which includes the row itself, and the group's ``total_<measure>``.
 
-    A plain window would sort each group in one task. Here the rows are cut into consecutive
-    slices of even size, whatever the sizes of the groups. Each slice is summed up on its own and
-    shifted by the sums of the slices before it, and only those sums, one row per slice, meet in
-    one task. The slices are stored because their sampled edges could differ if computed twice.
+    A plain window would sort each group in one task. Here the rows are cut into consecutive slices
+    of even size, whatever the sizes of the groups. Only the slices' sums meet in one task, which
+    gives each slice an opening row with all that came before it. The slices are stored because
+    their sampled edges could differ if they were computed twice.
 
-    ``order_by`` must be unique within a group; groups and measures must not be null.
+    ``order_by`` must be unique within a group.
     """
     sliced = materialize(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
     )
     slice_key = ["_slice", *group_by]
-    slice_sums = sliced.groupBy(*slice_key).agg(*(F.sum(name).alias(name) for name in measures))
+    slice_sums = sliced.groupBy(*slice_key).agg(*(F.sum(name).alias(f"_{name}") for name in measures))
 
     slices = Window.partitionBy(*group_by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = slice_sums.select(
+    openings = slice_sums.select(
         *slice_key,
-        *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in measures),
-        *(F.sum(name).over(every).alias(f"total_{name}") for name in measures),
+        F.lit(True).alias("_opening"),
+        *(F.sum(f"_{name}").over(earlier).alias(name) for name in measures),
+        *(F.sum(f"_{name}").over(every).alias(f"total_{name}") for name in measures),
     )
 
     so_far = (
         Window.partitionBy(*slice_key)
-        .orderBy(*order_by)
+        .orderBy(F.asc_nulls_last("_opening"), *order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # There is a file for each slice. Hashing the slice numbers would give some tasks several.
     return (
-        sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
-        .withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in measures})
-        .join(offsets, slice_key)
-        .selectExpr(
-            *rows.columns,
-            *(f"coalesce(_before_{name}, 0) + _within_{name} AS running_{name}" for name in measures),
-            *(f"total_{name}" for name in measures),
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+        .withColumns(
+            {f"running_{name}": F.sum(name).over(so_far) for name in measures}
+            | {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in measures}
         )
+        .where("_opening IS NULL")
+        .drop("_slice", "_opening")
     )
 
 

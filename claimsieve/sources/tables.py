@@ -3,12 +3,9 @@
 A table ``name`` lies at ``<data_dir>/<name>.parquet``, either as one file or as a folder of files.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.columns import ATTRIBUTE_TYPES
-from claimsieve.sources.storage import locate
 
 # Spark gives a task of its own only to about this much input.
 BYTES_PER_TASK = 4 * 2**20
@@ -46,12 +43,8 @@ def fill_cores(stored: DataFrame, *key: str) -> DataFrame:
 
     This pays before costly work on each row, such as parsing. Larger tables are left as they are.
     """
-    spark, files = stored.sparkSession, stored.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return stored
-    located = (locate(spark, unquote(name)) for name in files)
-    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return stored.repartition(cores, *key) if size < cores * BYTES_PER_TASK else stored
 
 

@@ -46,9 +46,9 @@ def out_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def without_broadcasts(spark, monkeypatch):
-    """Treat every lookup table as too large to broadcast."""
-    monkeypatch.setattr("claimsieve.operators.lookups.BROADCAST_BYTES", -1)
+def large_lookups(spark, monkeypatch):
+    """Leave room in a broadcast for just three entries, so that lookup tables count as large."""
+    monkeypatch.setattr("claimsieve.operators.lookups.BROADCAST_BYTES", 250)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -38,7 +38,7 @@ def complete_rows(data_dir: str, condition: str) -> pd.DataFrame:
     return rows.to_pandas().dropna().set_index("row_id").sort_index()
 
 
-def test_search_is_exact_through_several_levels_with_ties_and_crowds(spark, without_broadcasts):
+def test_search_is_exact_through_several_levels_with_ties_and_crowds(spark, large_lookups):
     rng = np.random.default_rng(3)
     cloud, lattice = rng.normal(size=(400, 3)), rng.integers(0, 5, (300, 3))
     crowd, far_off = np.zeros((350, 3)), rng.normal(1e6, 1, (3, 3))

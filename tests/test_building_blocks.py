@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import rounded_ratio
-from claimsieve.operators.lookups import look_up
+from claimsieve.operators.lookups import ROW_BYTES, look_up
 from claimsieve.operators.ordering import running_totals, top_ranked
 from claimsieve.operators.quantiles import Quartiles, quantiles, quartiles, values_at_ranks
 from claimsieve.parallel import run_together
@@ -75,10 +75,11 @@ def test_values_on_a_fence_are_no_outliers(spark):
     assert [row[0] for row in found] == [False, True, False, True, False]
 
 
-def test_large_lookup_keeps_every_row_and_spreads_a_hot_key(spark, without_broadcasts):
-    rows = spark.range(8000).selectExpr("id", "IF(id % 4 > 0, 0, nullif(id % 1000, 8)) AS key")
+@pytest.mark.parametrize("hot_key", ["0", "777", "NULL"])
+def test_large_lookup_keeps_every_row_and_spreads_a_hot_key(spark, large_lookups, hot_key):
+    rows = spark.range(0, 8000, 1, 8).selectExpr("id", f"IF(id % 4 > 0, {hot_key}, nullif(id % 1000, 8)) AS key")
     table = spark.range(500).selectExpr("id AS key", "id + 1 AS found")
-    joined = look_up(rows, table, "key", 1).withColumn("task", F.spark_partition_id()).toPandas()
+    joined = look_up(rows, table, "key", 500 * ROW_BYTES).withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(joined.id) == list(range(8000))
     assert joined.found.equals((joined.key + 1).where(joined.key < 500))
     assert joined.task.value_counts().max() < 3500

@@ -59,7 +59,7 @@ def test_saved_preprocessing_reproduces_the_training_features(spark, odd_dir, bu
     assert_same_rows(Preprocessor.load(spark, f"{folder}/preprocessing").transform(claims).toArrow(), matrix.toArrow())
 
 
-def test_new_claims_need_only_the_saved_preprocessing(spark, odd_dir, built, tmp_path, without_broadcasts):
+def test_new_claims_need_only_the_saved_preprocessing(spark, odd_dir, built, tmp_path, large_lookups):
     only_new = write_tables(tmp_path, new_claims=odd_tables()["new_claims"])
     prepared = features.prepare_new_claims(spark, only_new, out_dir=built[1])
     assert prepared.columns[1:] == built[0].columns[1:-1]

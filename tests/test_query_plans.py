@@ -43,7 +43,7 @@ def test_rows_are_not_shuffled_to_apply_what_was_learned(plan, name):
 
 @pytest.mark.parametrize("name", ["investigation_savings_curve", "precision_recall_points"])
 def test_running_sums_over_rows_stay_within_slices(plan, name):
-    windows = re.findall(r"windowspecdefinition\((\w+)[^\]]*? AS _within_", plan(name))
+    windows = re.findall(r"windowspecdefinition\((\w+)[^\]]*? AS running_", plan(name))
     assert windows and set(windows) == {"_slice"}
 
 
@@ -54,5 +54,7 @@ def test_no_cross_joins_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan(name))
 
 
-def test_a_lookup_table_beyond_the_size_limit_is_not_broadcast(plan, without_broadcasts):
-    assert "Broadcast" not in plan("centre_risk_lookup")
+def test_a_lookup_table_beyond_the_size_limit_is_joined_by_shuffle(plan, request):
+    assert "SortMergeJoin" not in plan("centre_risk_lookup")
+    request.getfixturevalue("large_lookups")
+    assert "SortMergeJoin" in plan("centre_risk_lookup")
