@@ -35,6 +35,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
     parser.add_argument("--data", help="folder of the input tables")
     parser.add_argument("--out", help="folder for everything that the job writes")
+    parser.add_argument(
+        "--save-result",
+        action="store_true",
+        help="write the result to <out>/results/<job>; always done for jobs that write nothing themselves",
+    )
     parser.add_argument("--csv", help="CSV exports to read in place of the table of labelled claims")
     parser.add_argument("--config", help="TOML file with [paths], [spark] options and any settings")
     parser.add_argument(
@@ -81,6 +86,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{arguments.job} does not read CSV exports")
     if not data_dir and not (csv_path and "csv_path" in accepted):
         parser.error("name the folder of the input tables with --data or under [paths]")
+    if arguments.save_result and not out_dir:
+        parser.error("--save-result needs an output folder")
     options = {"out_dir": out_dir, "csv_path": csv_path, "settings": settings}
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -88,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         spark = create_session(f"claimsieve {arguments.job}", arguments.master, spark_options)
         result = job(spark, data_dir, **{name: options[name] for name in options if name in accepted})
-        if out_dir:
+        if out_dir and (arguments.save_result or "out_dir" not in accepted):
             result = write_table(result, f"{out_dir}/results/{arguments.job}")
         result.show(PREVIEW_ROWS, truncate=40)
     except Exception:

@@ -51,7 +51,7 @@ def _named_split(
     rows: DataFrame, held_out: dict[str, float], key: str, stratified: bool, seed: int
 ) -> DataFrame:
     if min(held_out.values()) < 0 or sum(held_out.values()) >= 1:
-        raise ValueError(f"The held-out shares {held_out} must be positive and leave rows to train on.")
+        raise ValueError(f"The held-out shares {held_out} must not be negative and must leave rows to train on.")
     fractions = list(accumulate(held_out.values()))
     dealt = deal(rows, "split_name", fractions, key=key, stratified=stratified, seed=seed)
     names = ", ".join(f"'{name}'" for name in (*held_out, "train"))

@@ -36,9 +36,10 @@ def load_warranty_csv(
     return write_tables(spark, tables, output_folder(spark, out_dir))["csv_claims"]
 
 
-def write_quality_report(claims: DataFrame, folder: str) -> DataFrame:
+def write_quality_report(claims: DataFrame, folder: str, distinct: DataFrame | None = None) -> DataFrame:
     """Write ``quality_report`` for labelled claims, including each column's type."""
-    return write_table(profiling.quality_report(claims.drop(ROW_ID), LABEL), f"{folder}/quality_report")
+    report = profiling.quality_report(claims.drop(ROW_ID), LABEL, distinct)
+    return write_table(report, f"{folder}/quality_report")
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
