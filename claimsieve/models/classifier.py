@@ -132,13 +132,16 @@ class Classifier:
 def attempt_each(spark: SparkSession, actions: Mapping[object, Callable], limit: int) -> dict:
     """Run the actions side by side and return the results of those that succeed, by their keys.
 
-    One model that cannot be fitted or applied must not cost the work done for the others.
+    One model that cannot be fitted or applied must not cost the work done for the others. A
+    cancelled Spark job is no fault of its model, though, and ends the whole attempt.
     """
 
     def attempt(key: object):
         try:
             return [(key, actions[key]())]
-        except Exception:
+        except Exception as error:
+            if "SPARK_JOB_CANCELLED" in str(error):
+                raise
             log.exception("Skipping %s, which failed.", key)
             return []
 

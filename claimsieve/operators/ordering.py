@@ -54,6 +54,7 @@ def running_totals(
             | {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in measures}
         )
         .where("_opening IS NULL")
+        .withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in measures})
         .drop("_slice", "_opening")
     )
 

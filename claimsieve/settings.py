@@ -21,6 +21,8 @@ class RiskThresholds:
 
 @dataclass(frozen=True)
 class LedgerSettings:
+    """``as_of`` is the day from which the monthly trend looks back; it does not follow the clock."""
+
     early_failure_days: int = 14
     top_k: int = 500
     min_group_claims: int = 10
@@ -51,10 +53,13 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class SplitSettings:
+    """``before_balancing`` makes the training jobs use ``preprocess_split_first`` for their sets."""
+
     test_share: float = 0.2
     validation_share: float = 0.2
     holdout_share: float = 0.3
     folds: int = 5
+    before_balancing: bool = False
 
 
 @dataclass(frozen=True)

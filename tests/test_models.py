@@ -1,6 +1,7 @@
 """Single models with their default settings, judged on held-out claims."""
 
 from functools import partial
+from threading import Event
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimsieve.jobs import JOBS
-from claimsieve.models.classifier import Classifier, training_rows
+from claimsieve.models.classifier import Classifier, attempt_each, training_rows
 from claimsieve.models.fraud_model import FraudModel
 from claimsieve.models.specs import Boosting, Forest, Logistic
 from claimsieve.parallel import run_together
@@ -101,6 +102,40 @@ def test_models_score_in_a_session_that_has_observed_metrics(spark, spec):
     assert scored.where("prediction = fraud").count() == 40
 
 
+@pytest.mark.parametrize("spec", [Forest(tree_count=4, max_depth=6), Boosting(tree_count=3, row_share=0.7)])
+def test_losing_cached_blocks_while_fitting_does_not_change_the_model(spark, spec):
+    rows = spark.range(12000).selectExpr(
+        "id", "int(sin(id) + cos(7 * id) > 1) AS fraud", "array(sin(id), cos(3 * id), tan(id)) AS features"
+    )
+    finished = Event()
+
+    def fit() -> list[float]:
+        try:
+            with training_rows(rows, "id") as cached:
+                return Classifier.fit(spec, cached, seed=1).importances()
+        finally:
+            finished.set()
+
+    def keep_dropping_caches() -> None:
+        while not finished.wait(0.1):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist()
+
+    disturbed, _ = run_together(spark, [fit, keep_dropping_caches])
+    assert disturbed == pytest.approx(fit())
+
+
+def test_failed_attempts_are_skipped_but_cancelled_ones_are_not(spark):
+    def cancelled() -> int:
+        spark.sparkContext.setJobGroup("called off", "a group that is cancelled from the start")
+        spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("called off")
+        return spark.range(5).count()
+
+    assert attempt_each(spark, {"works": spark.range(5).count, "fails": lambda: 1 / 0}, 2) == {"works": 5}
+    with pytest.raises(Exception, match="cancelled"):
+        attempt_each(spark, {"cancelled": cancelled}, 1)
+
+
 def test_class_weights_of_the_settings():
     assert Forest(balanced=True).class_weights({0: 80, 1: 20}) == (0.625, 2.5)
     assert Boosting(fraud_weight=10).class_weights({0: 80, 1: 20}) == (1, 10)
