@@ -77,6 +77,12 @@ def fill_report(claims: DataFrame) -> DataFrame:
     )
 
 
+def reported_fill_values(report: DataFrame) -> FillValues:
+    """The fill values that a saved ``fill_report`` holds, ready for ``clean``."""
+    rows = report.select("column_name", "fill_number", "fill_text").collect()
+    return {name: value for name, *values in rows for value in values if value is not None}
+
+
 def fill_gaps(claims: DataFrame, fills: FillValues) -> DataFrame:
     """Replace nulls. The numeric attributes become doubles, since a median may be a fraction."""
     widened = claims.withColumns({name: F.expr(f"double({name})") for name in NUMERIC_ATTRIBUTES})

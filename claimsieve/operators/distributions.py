@@ -10,6 +10,7 @@ from claimsieve.functions.randomness import uniform
 from claimsieve.operators.quantiles import QUARTILES, quartiles
 from claimsieve.sources.storage import local_table, pin_summary
 
+# The charted columns with their number of bins, and the length of a density curve.
 HISTOGRAM_BINS = {"claim_value": 30, "product_age": 20, "call_details": 30}
 DENSITY_POINTS = 100
 # Values this close, as a fraction of the bandwidth, enter the density as one lump at their mean.

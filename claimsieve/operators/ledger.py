@@ -15,6 +15,13 @@ from claimsieve.settings import DEFAULTS, LedgerSettings, Settings
 # The review labels that confirm fraud.
 FRAUD_LABELS = ("Yes", "1", "TRUE", "true")
 
+# A centre's risk score: the weights of its three kinds of points, and how those are earned.
+RISK_WEIGHTS = {"early": 0.4, "repeats": 0.3, "amounts": 0.3}
+POINTS_PER_REPEAT = 20
+MOST_REPEAT_POINTS = 40
+USUAL_AMOUNT = 1000
+AMOUNT_PER_POINT = 100
+
 
 def is_confirmed_fraud(ledger: LedgerSettings) -> Column:
     if ledger.ignore_label_case:
@@ -72,17 +79,22 @@ def invalid_dates_by_source(claims: DataFrame) -> DataFrame:
 
 
 def _centre_risk_score() -> Column:
-    """0.4 E + 0.3 min(20 (C - 1), 40) + 0.3 max(0, (A - 1000) / 100) as one exact fraction.
+    """The weighted sum of a centre's points, computed as one exact fraction.
 
-    E is the percentage of early failures, C the claims per customer and A the mean amount. The
-    common denominator is 100000 * total_claims * customers.
+    Points come from the percentage of early failures, from the claims per customer beyond the
+    first, and from the mean amount beyond the usual one.
     """
-    claims = "CAST(total_claims AS DECIMAL(20, 0))"
-    customers = "CAST(customers AS DECIMAL(20, 0))"
-    early = f"4000000 * {customers} * early_failures"
-    repeats = f"600000 * {claims} * least(total_claims - customers, 2 * customers)"
-    amounts = f"3 * {customers} * greatest(0, cents - 100000 * {claims})"
-    return rounded_ratio(f"{early} + {repeats} + {amounts}", f"100000 * {claims} * {customers}", 14, 2)
+    claims, customers = "CAST(total_claims AS DECIMAL(20, 0))", "CAST(customers AS DECIMAL(20, 0))"
+    cents_per_point = 100 * AMOUNT_PER_POINT
+    repeats = f"least({POINTS_PER_REPEAT} * (total_claims - customers), {MOST_REPEAT_POINTS} * customers)"
+    denominator = f"{cents_per_point} * {claims} * {customers}"
+    numerators = {
+        "early": f"{cents_per_point} * {customers} * 100 * early_failures",
+        "repeats": f"{cents_per_point} * {claims} * {repeats}",
+        "amounts": f"{customers} * greatest(0, cents - {100 * USUAL_AMOUNT} * {claims})",
+    }
+    hundredths = " + ".join(f"{numerators[kind]} * {round(100 * weight)}" for kind, weight in RISK_WEIGHTS.items())
+    return rounded_ratio(hundredths, f"{denominator} * 100", 14, 2)
 
 
 def centre_risk(claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger) -> DataFrame:

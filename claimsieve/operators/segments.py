@@ -14,6 +14,7 @@ from claimsieve.sources.storage import pin_summary
 
 # The dimensions of the rate charts, with the decimal places that each shows.
 RATE_PLACES = {"region": 3, "area": 2, "service_centre": 3}
+# The columns whose categories are charted by class.
 SHARE_COLUMNS = (
     "region",
     "state",

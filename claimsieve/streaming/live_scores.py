@@ -74,6 +74,8 @@ def stream_investigation_queue(
         )
 
     try:
+        # Only a filled cache tells the planner how it is partitioned.
+        candidates.count()
         updates = read_stream(spark, data_dir, "score_updates", settings.streams.batch_bytes)
         run_stream(updates, handle, folder, settings.streams)
         if not exists(spark, f"{folder}/queue"):

@@ -51,6 +51,18 @@ def write_tables(folder: Path, **tables: Sequence) -> str:
     return str(folder)
 
 
+def corrupted(texts: Sequence[str], pieces: Sequence[str], count: int) -> list[str]:
+    """Copies of the texts in which a few random stretches are replaced by random ``pieces``."""
+    rng, copies = random.Random(9), []
+    for _ in range(count):
+        text = rng.choice(texts)
+        for _ in range(rng.randint(1, 2)):
+            start = rng.randrange(len(text) + 1)
+            text = text[:start] + rng.choice(pieces) + text[start + rng.randrange(3) :]
+        copies.append(text)
+    return copies
+
+
 def _mostly(rng: random.Random, usual: Sequence, odd: Sequence):
     return rng.choice(odd if rng.random() < 0.2 else usual)
 

@@ -10,10 +10,11 @@ from claimsieve.operators.encoding import CategoryCodes
 from claimsieve.operators.preprocessing import Preprocessor
 from claimsieve.operators.scaling import Scaler
 from claimsieve.plans import features, quality
+from claimsieve.plans.definitions import sql_definition
 from claimsieve.settings import DEFAULTS
 from claimsieve.sources.storage import local_table
 from claimsieve.sources.tables import read_table
-from tests.comparing import assert_matches_definition, assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows, run_sql
 from tests.tables import odd_tables, write_tables
 
 
@@ -41,6 +42,14 @@ def test_cleaning_by_hand(spark, tmp_path, out_dir):
     assert json.loads(Path(out_dir, "cleaning_report.json").read_text()) == {"rows_kept": 3, "duplicates_removed": 1}
 
 
+def test_saved_fill_values_clean_other_claims(spark, odd_dir, out_dir):
+    quality.fit_fill_values(spark, odd_dir, out_dir=out_dir)
+    fills = cleaning.reported_fill_values(spark.read.parquet(f"{out_dir}/fill_values"))
+    cleaned = cleaning.clean(read_table(spark, odd_dir, "new_claims"), fills)
+    expected = f"SELECT * EXCLUDE (row_id, fraud) FROM ({sql_definition('cleaned_claims')}) WHERE row_id IS NULL"
+    assert_same_rows(cleaned.toArrow(), run_sql(expected, odd_dir))
+
+
 def test_dropping_duplicates_again_removes_nothing(spark, odd_dir):
     once = quality.drop_duplicate_claims(spark, odd_dir).drop("copies")
     assert cleaning.distinct_claims(once).where("copies > 1").isEmpty()

@@ -9,7 +9,7 @@ from claimsieve.plans import intake
 from claimsieve.sources.storage import local_table
 from claimsieve.sources.tables import SCHEMAS
 from tests.comparing import run_sql, stored
-from tests.tables import NOON, VALID_CLAIM
+from tests.tables import NOON, VALID_CLAIM, corrupted
 
 VALID = json.dumps(VALID_CLAIM)
 
@@ -102,6 +102,33 @@ def test_body_is_unpacked_strictly(checked_bodies, number):
     assert request.invalid_indexes == [place for place, count in enumerate(failures, start=1) if count]
 
 
+def claims_in_python(body: str) -> list[dict]:
+    """The claims of a batch by Python's JSON parser; an element that is no object has no keys."""
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return []
+    claims = document.get("claims") if isinstance(document, dict) else None
+    return [each if isinstance(each, dict) else {} for each in claims] if isinstance(claims, list) else []
+
+
+def test_corrupted_bodies_are_read_as_python_reads_them(spark):
+    short = '{"claims":[{"City":"a\\tb","Claim_Value":-1.5},[2],{"Claim_Value":10,"City":"c"}],"x":{}}'
+    pieces = ["", *'"\\,:{}[] \t\n\f0-+.e/é', "null", '"City":"d",', "\\u00e9", "//", "/**/"]
+    bodies = corrupted([f'{{"claims": [{VALID}]}}', short], pieces, 5000)
+    checked = check(spark, [("predict_batch", body) for body in bodies])
+    assert 500 < sum(bool(request.claims) for request in checked) < 4500
+    for request in checked:
+        expected = claims_in_python(request.body)
+        assert len(request.claims) == len(expected), request.body
+        for claim, sent in zip(request.claims, expected, strict=True):
+            city, value = sent.get("City"), sent.get("Claim_Value")
+            missing = {each.request_key for each in claim.failures if each.problem == "missing"}
+            assert missing == VALID_CLAIM.keys() - sent.keys(), request.body
+            assert claim.city == (city if isinstance(city, str) else None), request.body
+            assert isinstance(value, str) or claim.claim_value == (value if type(value) in (int, float) else None)
+
+
 def test_values_are_checked_only_when_no_key_is_missing(spark):
     claim = {key: value for key, value in VALID_CLAIM.items() if key != "City"} | {"Area": "Moon"}
     (request,) = check(spark, [("predict", json.dumps(claim))])
