@@ -89,6 +89,7 @@ def _check(key: str, limits: Limits) -> str | None:
     low, high = getattr(limits, key.lower())
     noun = "number"
     if _kind(key) == "int":
+        # Truncated toward zero; an infinite value has no remainder and stays as it is.
         noun, value = "whole number", f"nanvl({value} - {value} % 1, {value})"
     return f"""
         CASE WHEN claim.{key} IS NULL THEN {_failure(key, "not_a_number", f"is not a {noun}")}

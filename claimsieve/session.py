@@ -9,6 +9,7 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Joins whose partitions prove this small use a hash table instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression slows down plan building.
