@@ -38,11 +38,6 @@ class ModelSpec:
         """Of equally good settings of one kind, the one for which this is least wins."""
         raise NotImplementedError
 
-    @property
-    def boosted_levels(self) -> int:
-        """Tree levels that must be grown one after another, which is what makes a fit take long."""
-        return 0
-
     def candidates(self, grid: Grid) -> list["ModelSpec"]:
         """These settings with every combination of the grid's values; the last name varies fastest."""
         combinations = itertools.product(*grid.values())
@@ -133,10 +128,6 @@ class Boosting(TreeBased):
     row_share: float = 1.0
     feature_share: float = 1.0
 
-    @property
-    def boosted_levels(self) -> int:
-        return self.tree_count * self.max_depth
-
     def estimator(self, total_weight: float, seed: int) -> Estimator:
         return BoostingEstimator(
             maxIter=self.tree_count,
