@@ -11,7 +11,7 @@ from claimsieve.sources.tables import fill_cores, read_table
 def checked_requests(spark: SparkSession, data_dir: str, settings: Settings, *endpoints: str) -> DataFrame:
     """The distinct requests with their checked claims; only refused ones keep their body."""
     logged = requests.sent_to(read_table(spark, data_dir, "claim_requests"), *endpoints)
-    distinct = fill_cores(logged, "request_id").distinct()
+    distinct = fill_cores(logged.distinct())
     return requests.without_accepted_bodies(requests.check_requests(distinct, settings.limits))
 
 

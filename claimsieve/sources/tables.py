@@ -38,14 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def fill_cores(stored: DataFrame, *key: str) -> DataFrame:
-    """Spread a stored table over all cores if it is so small that Spark would read it with fewer.
+def fill_cores(stored: DataFrame) -> DataFrame:
+    """Spread rows from a stored table over all cores if they are so few that Spark would use fewer.
 
     This pays before costly work on each row, such as parsing. Larger tables are left as they are.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
     size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stored.repartition(cores, *key) if size < cores * BYTES_PER_TASK else stored
+    return stored.repartition(cores) if size < cores * BYTES_PER_TASK else stored
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
