@@ -70,18 +70,24 @@ def fingerprint(*values: object) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()[:32]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table on shared storage and read them from there.
+def scratch_path(spark: SparkSession) -> str:
+    """A new path on shared storage that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    scratch = f"{session_folder(spark)}/{_scratch_name.get()}"
+    file_system, location = locate(spark, scratch)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{scratch}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table, by default at a ``scratch_path``, and read them from there.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer true sizes
-    and column pruning. The table lasts until the enclosing ``scratch_scope`` or the application ends.
+    and column pruning.
     """
     spark = rows.sparkSession
-    scratch = f"{session_folder(spark)}/{_scratch_name.get()}"
-    path = f"{scratch}/{uuid.uuid4().hex}"
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
-    file_system, location = locate(spark, scratch)
-    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
