@@ -4,11 +4,23 @@ The tables lie at ``<data_dir>/<name>.parquet``: ``documents`` (doc_id, text, la
 ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import decontamination, packing, repetition, sharding, token_cache
-from claimsieve.llm.staging import or_empty
+from claimsieve.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    repeated_passages,
+    repetition,
+    sharding,
+    token_cache,
+    warc_reader,
+    warc_writer,
+)
+from claimsieve.llm.staging import or_empty, store
 from claimsieve.llm.tokenizing import Tokenizer
 from claimsieve.sources.storage import output_folder
 from claimsieve.sources.tables import fill_cores, table_path
@@ -27,6 +39,27 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_cores(read_table(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's base spans of personal data, and list them with those that the classifier adds."""
+    docs = _documents(spark, data_dir)
+    found = docs.select("doc_id", pii.PiiModel.fit(docs).spans("text").alias("found"))
+    found = found.withColumn("base", F.filter("found", lambda span: span["base"]))
+
+    def of_kind(spans: str, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: str) -> Column:
+        ordered = F.concat(*(of_kind(spans, kind) for kind in pii.KIND_NAMES))
+        return F.array_join(F.transform(ordered, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind("base", kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
     """Pack each text's tokens, and one that marks its end, into sequences of the permitted lengths."""
     n_tokens = Tokenizer.from_file(tokenizer_file).count("text") + 1
@@ -75,6 +108,37 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages, read the archives back, and describe each page's record as it was read."""
+    pages = fill_cores(read_table(spark, data_dir, "pages"))
+    files = warc_writer.write_archives(pages, f"{output_folder(spark, out_dir)}/archives")
+    headers = F.col("headers")
+    records = store(
+        warc_reader.read_archives(files).select(
+            headers[warc_writer.PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            F.sha1("payload").alias("payload_digest"),
+            headers["warc-type"].alias("record_type"),
+            F.coalesce(headers["warc-refers-to"], headers["warc-record-id"]).alias("response"),
+        )
+    )
+    responses = records.where("record_type = 'response'")
+    payloads = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "response")
+    return responses.unionByName(revisits.join(payloads, "response", "left"), allowMissingColumns=True).drop("response")
+
+
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each document goes when all repeated strings of 200 bytes are removed."""
+    return repeated_passages.remove_repeated_passages(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(remaining) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(remaining, 256) AS kept_sha256",
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shard_count: int = SHARD_COUNT) -> DataFrame:
     """Give each document its place in shards of nearly equal bytes that follow the order of the ids."""
     sized = read_table(spark, data_dir, "documents").select(
@@ -85,3 +149,13 @@ def balanced_shards(spark: SparkSession, data_dir: str, shard_count: int = SHARD
     placed = sharding.assign_shards(sized, F.col("size"), ["doc_id", "size", "text_crc32"], shard_count)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its group of near copies, of which the first is kept."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its perplexity under a model of the well-labelled ones, and the verdict on it."""
+    return quality.classify(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
