@@ -41,7 +41,8 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
 def broadcast_if_small(stored: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
     """Mark a stored table for broadcast if it is measured to fit; otherwise joins shuffle it.
 
-    ``extra_bytes`` is what a row holds beyond a few numbers.
+    ``extra_bytes`` is what a row holds beyond a few numbers. Storing also matters for large tables: Spark
+    splits the hot keys of a join with a stored table, but not of one with an aggregate by the same key.
     """
     row_bytes = F.lit(lookups.ROW_BYTES) if extra_bytes is None else F.zeroifnull(extra_bytes) + lookups.ROW_BYTES
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0

@@ -54,7 +54,8 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """The ``key`` of each revisit and that of its ``response``. Only digests are shuffled to find them."""
     large = captures.where(F.octet_length("html") >= min_bytes)
     digests = store(large.select("key", "page_id", F.unhex(F.sha2("html", 256)).alias("digest")))
-    responses = digests.groupBy("digest").agg(F.max(F.struct("page_id", "key"))["key"].alias("response"))
+    groups = digests.groupBy("digest").agg(F.expr("max((page_id, key)).key AS response"), F.count("*").alias("copies"))
+    responses = broadcast_if_small(store(groups.where("copies > 1")), F.octet_length("digest"))
     return digests.join(responses, "digest").where("key != response").select("key", "response")
 
 
