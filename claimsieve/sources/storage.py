@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimsieve.parallel import run_together
+from claimsieve.sources.tables import CATALOG
 
 MANIFEST = "_manifest.json"
 
@@ -32,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
+    located = (locate(spark, path) for path in (one, other))
+    first, second = (file_system.makeQualified(location) for file_system, location in located)
+    return first.equals(second)
+
+
 def session_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``, which every executor sees.
 
@@ -60,6 +67,8 @@ def fitted_folder(spark: SparkSession, out_dir: str | None, source: str, *varian
     """
     if out_dir:
         return out_dir
+    if source.startswith(CATALOG):
+        raise ValueError("Name an output folder for what is learned from catalog tables.")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     state = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
     return f"{session_folder(spark)}/fitted/{fingerprint(state, *variant)}"
@@ -128,7 +137,8 @@ def pin_summary(summary: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its new content."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quoted = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def write_tables(
@@ -198,3 +208,9 @@ def require_manifest(spark: SparkSession, folder: str) -> dict:
     if manifest is None:
         raise FileNotFoundError(f"Nothing has been completely saved in {folder}.")
     return manifest
+
+
+def require_row_count(table: str, found: int, saved: int) -> None:
+    """Refuse a lookup table that has changed, since joining it would silently repeat or mislabel rows."""
+    if found != saved:
+        raise ValueError(f"{table} has {found} rows, but was saved with {saved}.")

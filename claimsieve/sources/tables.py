@@ -1,12 +1,16 @@
 """The input tables and their declared schemas.
 
-A table ``name`` lies at ``<data_dir>/<name>.parquet``, either as one file or as a folder of files.
+A table ``name`` lies at ``<data_dir>/<name>.parquet``, either as one file or as a folder of files. If
+``data_dir`` is ``catalog:`` or ``catalog:<database>``, it is the session's table or view of that name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimsieve.columns import ATTRIBUTE_TYPES
 
+CATALOG = "catalog:"
 # Spark gives a task of its own only to about this much input.
 BYTES_PER_TASK = 4 * 2**20
 
@@ -33,8 +37,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _catalog_name(data_dir: str, name: str) -> str:
+    database = data_dir.removeprefix(CATALOG)
+    return f"{database}.{name}" if database else name
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
+
+
+def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as it is stored, also with columns beyond the declared ones."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(_catalog_name(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. Its files are listed once, so every use of the result sees the same state."""
+    if data_dir.startswith(CATALOG):
+        return _as_declared(read_all_columns(spark, data_dir, name), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -50,6 +72,9 @@ def fill_cores(stored: DataFrame) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """Read a table as a stream of its files, about ``batch_bytes`` per micro-batch."""
+    if data_dir.startswith(CATALOG):
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return _as_declared(reader.table(_catalog_name(data_dir, name)), name)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
