@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -34,9 +34,9 @@ from claimsieve.sources.storage import checkpoint, local_table, publishing, requ
 
 log = logging.getLogger(__name__)
 
-# Bounds on the rows in a partition. A fit takes hundreds of short stages, so small partitions cost
-# more in scheduling than they gain, and the more so when other fits already keep the cores busy.
-LEAST_ROWS_PER_FIT = 5_000
+# A fit takes hundreds of short stages, so small partitions cost more in scheduling than they gain. With
+# n partitions, each has at least n times the first number of rows, and never more than the second.
+ROWS_PER_STEP = 4_000
 MOST_ROWS = 500_000
 
 _MODEL_TYPES = {
@@ -58,16 +58,15 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def training_rows(rows: DataFrame, key: str, concurrent_fits: int = 1) -> Iterator[DataFrame]:
+def training_rows(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Keep feature rows cached for the many passes of fitting.
 
     MLlib draws its samples by position within a partition. Arranging the rows by their unique
-    ``key`` and checkpointing them fixes those positions, also when an executor is lost.
+    ``key`` and checkpointing them fixes those positions, also when an executor is lost. The layout
+    follows from the rows alone, so the model is the same on any number of cores.
     """
     count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, ceil(count / (LEAST_ROWS_PER_FIT * concurrent_fits)))
-    partitions = max(1, worthwhile, ceil(count / MOST_ROWS))
+    partitions = max(1, isqrt(count // ROWS_PER_STEP), ceil(count / MOST_ROWS))
     arranged = _with_vectors(rows.repartition(partitions, key).sortWithinPartitions(key))
     cached = checkpoint(arranged).cache()
     try:
@@ -129,6 +128,11 @@ class Classifier:
         return cls(_MODEL_TYPES[require_manifest(spark, folder)["type"]].load(f"{folder}/model"))
 
 
+def run_each(spark: SparkSession, actions: Mapping[object, Callable], limit: int) -> dict:
+    """Run the actions side by side and return their results by their keys. Any failure is raised."""
+    return dict(zip(actions, run_together(spark, actions.values(), limit), strict=True))
+
+
 def attempt_each(spark: SparkSession, actions: Mapping[object, Callable], limit: int) -> dict:
     """Run the actions side by side and return the results of those that succeed, by their keys.
 
@@ -149,11 +153,13 @@ def attempt_each(spark: SparkSession, actions: Mapping[object, Callable], limit:
     return dict(entry for outcome in outcomes for entry in outcome)
 
 
-def fit_each(specs: Mapping[str, ModelSpec], rows: DataFrame, settings: Settings) -> dict[str, Classifier]:
-    """Fit the named models on the same ``training_rows``, leaving out those that fail."""
+def fit_each(
+    specs: Mapping[str, ModelSpec], rows: DataFrame, settings: Settings, *, skip_failed: bool = False
+) -> dict[str, Classifier]:
+    """Fit the named models on the same ``training_rows``. Only on request is one that fails left out."""
     sizes = class_sizes(rows)
     fits = {name: partial(Classifier.fit, spec, rows, settings.seed, sizes) for name, spec in specs.items()}
-    fitted = attempt_each(rows.sparkSession, fits, settings.parallel_fits)
+    fitted = (attempt_each if skip_failed else run_each)(rows.sparkSession, fits, settings.parallel_fits)
     if not fitted:
         raise RuntimeError(f"No model could be fitted on classes of sizes {sizes}; see the log.")
     return fitted

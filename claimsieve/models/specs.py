@@ -100,8 +100,8 @@ class Tree(TreeBased):
 class Forest(TreeBased):
     """A random forest on bootstrap samples."""
 
-    tree_count: int = 30
-    max_depth: int = 7
+    tree_count: int = 100
+    max_depth: int = 10
     criterion: str = "gini"
     row_share: float = 1.0
 
@@ -122,9 +122,9 @@ class Forest(TreeBased):
 class Boosting(TreeBased):
     """Gradient-boosted trees on log loss. Rows are drawn for each tree, features for each node."""
 
-    tree_count: int = 20
+    tree_count: int = 100
     max_depth: int = 3
-    learning_rate: float = 0.2
+    learning_rate: float = 0.1
     row_share: float = 1.0
     feature_share: float = 1.0
 

@@ -95,7 +95,7 @@ def _compare_models(encoded: DataFrame, folder: str, settings: Settings) -> Data
     specs = {name: search.default for name, search in settings.study.searches.items()}
     specs["logistic_regression"] = settings.study.logistic_regression
     train = assign_folds(split.where("split_name = 'train'"), settings.splits.folds, settings.seed)
-    with training_rows(train, ROW_ID, settings.parallel_fits) as rows:
+    with training_rows(train, ROW_ID) as rows:
         classifiers, search_report = run_together(
             spark, [lambda: fit_each(specs, rows, settings), lambda: _search_report(rows, settings)]
         )

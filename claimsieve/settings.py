@@ -4,6 +4,7 @@ Settings are immutable. ``DEFAULTS.updated({"ledger": {"top_k": 100}})`` gives a
 configuration file holds the same nested names.
 """
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import date
@@ -21,15 +22,20 @@ class RiskThresholds:
 
 @dataclass(frozen=True)
 class LedgerSettings:
-    """``as_of`` is the day from which the monthly trend looks back; it does not follow the clock."""
+    """``as_of`` fixes the day from which the monthly trend looks back."""
 
     early_failure_days: int = 14
     top_k: int = 500
     min_group_claims: int = 10
-    as_of: date = date(2026, 12, 15)
+    as_of: date | None = None
     trend_months: int = 24
     ignore_label_case: bool = False
 
+    def report_day(self) -> date:
+        """``as_of``, else the day in ``$CLAIMSIEVE_AS_OF``, as a scheduler sets it for a backfill, else today."""
+        scheduled = os.environ.get("CLAIMSIEVE_AS_OF")
+        return self.as_of or (date.fromisoformat(scheduled) if scheduled else date.today())
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -93,11 +99,11 @@ class TrainingSettings(SearchGroup):
     """The models that compete in the training job, and the validation score that decides."""
 
     logistic_regression: Search = Search(Logistic(), {"c": (0.01, 1.0)})
-    random_forest: Search = Search(Forest(balanced=True), {"max_depth": (5, 7)})
+    random_forest: Search = Search(Forest(balanced=True), {"max_depth": (5, 10)})
     weighted_boosting: Search = Search(
-        Boosting(row_share=0.8, feature_share=0.8, fraud_weight=2.0), {"fraud_weight": (2.0, 5.0)}
+        Boosting(row_share=0.8, feature_share=0.8, fraud_weight=2.0), {"max_depth": (3, 5)}
     )
-    gradient_boosting: Search = Search(Boosting(), {"learning_rate": (0.1, 0.2)})
+    gradient_boosting: Search = Search(Boosting(), {"max_depth": (3, 5)})
     primary_metric: str = "weighted_f1"
 
 
@@ -132,7 +138,7 @@ class SingleModels:
 
     logistic_regression: Logistic = Logistic()
     decision_tree: Tree = Tree()
-    random_forest: Forest = Forest(tree_count=100, max_depth=10, balanced=True)
+    random_forest: Forest = Forest(balanced=True)
     gradient_boosting: Boosting = Boosting(tree_count=50, learning_rate=0.1, row_share=0.8)
     weighted_boosting: Boosting = Boosting(
         tree_count=50,
@@ -146,10 +152,14 @@ class SingleModels:
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """``detection_rate`` is the share of fraudulent value that detection is assumed to save."""
+    """``detection_rate`` is the share of fraudulent value that detection is assumed to save.
+
+    An attribute has drifted once its population stability index reaches ``drift_threshold``.
+    """
 
     scatter_fraction: float = 0.1
     detection_rate: float = 0.8
+    drift_threshold: float = 0.1
     top_features: int = 20
     learning_curve_model: str = "logistic_regression"
     learning_curve_steps: int = 10
@@ -197,8 +207,8 @@ def _updated(current, change, name: str):
             for key, value in change.items()
         }
         return replace(current, **values)
-    if isinstance(current, date) and isinstance(change, str):
-        return date.fromisoformat(change)
+    if isinstance(current, date | None) and isinstance(change, date | str):
+        return date.fromisoformat(str(change))
     if (type(change), type(current)) in {(int, float), (list, tuple)}:
         return type(current)(change)
     if type(change) is not type(current):

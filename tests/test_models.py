@@ -6,11 +6,12 @@ from threading import Event
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimsieve.jobs import JOBS
-from claimsieve.models.classifier import Classifier, attempt_each, training_rows
+from claimsieve.models.classifier import Classifier, attempt_each, fit_each, training_rows
 from claimsieve.models.fraud_model import FraudModel
 from claimsieve.models.specs import Boosting, Forest, Logistic
 from claimsieve.parallel import run_together
@@ -18,7 +19,7 @@ from claimsieve.plans import single_models
 from claimsieve.plans.definitions import sql_definition
 from claimsieve.sources.tables import read_table
 from tests.comparing import roc_area, run_sql
-from tests.quick_settings import QUICK
+from tests.quick_settings import QUICK, TOO_DEEP
 
 # The ROC area that each model must reach on held-out claims.
 LEAST_AREA = {"decision_tree": 0.65, "random_forest": 0.8, "gradient_boosting": 0.8, "weighted_boosting": 0.8}
@@ -125,6 +126,27 @@ def test_losing_cached_blocks_while_fitting_does_not_change_the_model(spark, spe
     assert disturbed == pytest.approx(fit())
 
 
+def test_neither_cores_nor_parallel_fits_change_a_model(spark, monkeypatch):
+    specs = {"forest": Forest(tree_count=5, max_depth=5), "boosting": Boosting(tree_count=3, row_share=0.7)}
+
+    def probabilities(cores: int, parallel_fits: int) -> np.ndarray:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(40_000, numPartitions=cores).selectExpr(
+            "id", "int(sin(id) + cos(7 * id) > 1) AS fraud", "array(sin(id), cos(3 * id), tan(id)) AS features"
+        )
+        with training_rows(rows, "id") as cached:
+            fitted = fit_each(specs, cached, QUICK.updated({"parallel_fits": parallel_fits}))
+        return np.array([each.score(rows).toPandas().probability for each in fitted.values()])
+
+    np.testing.assert_allclose(probabilities(cores=2, parallel_fits=1), probabilities(16, 10), rtol=1e-12)
+
+
+def test_a_failed_fit_does_not_shorten_the_importances(spark, small_dir):
+    settings = QUICK.updated({"training": {"random_forest": {"default": {"max_depth": TOO_DEEP}}}})
+    with pytest.raises(Exception, match="maxDepth"):
+        single_models.top_feature_importances(spark, small_dir, settings=settings)
+
+
 def test_failed_attempts_are_skipped_but_cancelled_ones_are_not(spark):
     def cancelled() -> int:
         spark.sparkContext.setJobGroup("called off", "a group that is cancelled from the start")
