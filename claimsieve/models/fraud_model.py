@@ -14,19 +14,21 @@ from claimsieve.models.specs import ModelSpec
 from claimsieve.operators.preprocessing import Preprocessor
 from claimsieve.parallel import run_together
 from claimsieve.settings import DEFAULTS, RiskThresholds
-from claimsieve.sources.storage import publishing, require_manifest
+from claimsieve.sources.storage import publishing, read_manifest
+from claimsieve.sources.versions import current_version, new_version
 
 VERDICT_COLUMNS = ("is_fraud", "fraud_probability", "confidence", "risk_level")
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """``details`` is whatever should be saved alongside, such as settings and scores."""
+    """``details`` is saved alongside, such as settings and scores; ``version`` is where a model was loaded from."""
 
     name: str
     preprocessor: Preprocessor
     classifier: Classifier
     details: Mapping[str, object] = field(default_factory=dict)
+    version: str | None = None
 
     @classmethod
     def fit(
@@ -48,7 +50,7 @@ class FraudModel:
         return self.classifier.score(self.preprocessor.assemble(matrix))
 
     def verdicts(self, claims: DataFrame, risk: RiskThresholds = DEFAULTS.risk) -> DataFrame:
-        """Like ``score``, giving the ``VERDICT_COLUMNS``. Class and level use unrounded probabilities."""
+        """Like ``score``, giving ``VERDICT_COLUMNS`` and ``model_version``; rounding changes no class or level."""
         return (
             self.score(claims)
             .withColumns(
@@ -57,17 +59,19 @@ class FraudModel:
                     "fraud_probability": F.expr("round(probability, 4)"),
                     "confidence": F.expr("round(greatest(probability, 1 - probability), 4)"),
                     "risk_level": risk_level("probability", risk),
+                    "model_version": F.lit(self.version).cast("string"),
                 }
             )
             .drop("probability", "prediction")
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        parts = [
-            lambda: self.preprocessor.save(f"{folder}/preprocessing"),
-            lambda: self.classifier.save(spark, f"{folder}/classifier"),
-        ]
-        with publishing(spark, folder) as manifest:
+        """Add the model to ``folder`` as its newest version."""
+        with new_version(spark, folder) as version, publishing(spark, version) as manifest:
+            parts = [
+                lambda: self.preprocessor.save(f"{version}/preprocessing"),
+                lambda: self.classifier.save(spark, f"{version}/classifier"),
+            ]
             run_together(spark, parts)
             manifest.update(
                 model_name=self.name,
@@ -77,9 +81,13 @@ class FraudModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
-        manifest = require_manifest(spark, folder)
+        """Load the newest version in ``folder``, which may also be that of one particular version."""
+        folder = current_version(spark, folder)
+        manifest = read_manifest(spark, folder)
+        if not manifest or "model_name" not in manifest:
+            raise FileNotFoundError(f"No model has been completely saved in {folder}.")
         parts = [
             lambda: Preprocessor.load(spark, f"{folder}/preprocessing"),
             lambda: Classifier.load(spark, f"{folder}/classifier"),
         ]
-        return cls(manifest["model_name"], *run_together(spark, parts), manifest["details"])
+        return cls(manifest["model_name"], *run_together(spark, parts), manifest["details"], folder)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from claimsieve.operators.lookups import ROW_BYTES, look_up
 from claimsieve.operators.ordering import running_totals
 from claimsieve.operators.wide_rows import value_counts
-from claimsieve.sources.storage import materialize, publishing, require_manifest, write_table
+from claimsieve.sources.storage import materialize, publishing, require_manifest, require_row_count, write_table
+from claimsieve.sources.versions import current_version
 
 # The text that a null counts as.
 MISSING_CATEGORY = "nan"
@@ -43,15 +44,20 @@ class CategoryCodes:
 
     @cached_property
     def _vocabularies(self) -> dict[str, Row]:
-        """For each feature, its size in ``bytes`` and, if it is tiny, all its ``categories``."""
+        """For each feature, its size in ``rows`` and ``bytes`` and, if it is tiny, all its ``categories``."""
         tiny = f"code < {INLINE_CATEGORIES} AND octet_length(category) <= {INLINE_BYTES}"
         listed = f"sort_array(collect_list(IF({tiny}, category, NULL)))"
         sizes = self.table.groupBy("feature").agg(
+            F.expr("count(*) AS rows"),
             F.expr(f"sum(octet_length(category) + {ROW_BYTES}L) AS bytes"),
             F.expr(f"IF(every({tiny}), {listed}, NULL) AS categories"),
         )
         found = {row.feature: row for row in sizes.collect()}
-        return {name: found.get(name, Row(bytes=0, categories=[])) for name in self.features}
+        return {name: found.get(name, Row(rows=0, bytes=0, categories=[])) for name in self.features}
+
+    @property
+    def row_count(self) -> int:
+        return sum(vocabulary.rows for vocabulary in self._vocabularies.values())
 
     def encode(self, claims: DataFrame, unseen_count: str | None = None) -> DataFrame:
         """Replace each feature by its code, or by 0 if the category was never seen.
@@ -83,9 +89,12 @@ class CategoryCodes:
     def save(self, folder: str) -> None:
         with publishing(self.table.sparkSession, folder) as manifest:
             write_table(self.table, f"{folder}/codes")
-            manifest["features"] = self.features
+            manifest.update(features=self.features, row_count=self.row_count)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CategoryCodes":
-        features = require_manifest(spark, folder)["features"]
-        return cls(tuple(features), spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/codes"))
+        folder = current_version(spark, folder)
+        manifest = require_manifest(spark, folder)
+        codes = cls(tuple(manifest["features"]), spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/codes"))
+        require_row_count(f"{folder}/codes", codes.row_count, manifest["row_count"])
+        return codes

@@ -10,7 +10,7 @@ from claimsieve.columns import IS_LABELLED
 from claimsieve.functions.attributes import band
 from claimsieve.functions.numbers import double_sql
 from claimsieve.operators.lookups import ROW_BYTES, look_up
-from claimsieve.sources.storage import materialize, publishing, require_manifest, write_table
+from claimsieve.sources.storage import materialize, publishing, require_manifest, require_row_count, write_table
 
 # Bands of claim value and of product age in days, by inclusive upper edge.
 VALUE_BANDS = {"Low": 5000, "Medium": 15000, "High": 30000, "Very_High": inf}
@@ -72,4 +72,5 @@ class CentreRates:
     def load(cls, spark: SparkSession, folder: str) -> "CentreRates":
         manifest = require_manifest(spark, folder)
         table = spark.read.parquet(f"{folder}/rates")
+        require_row_count(f"{folder}/rates", table.count(), manifest["centre_count"])
         return cls(table, manifest["centre_count"], manifest["overall_rate"])

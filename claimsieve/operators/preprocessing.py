@@ -19,6 +19,7 @@ from claimsieve.operators.wide_rows import barrier
 from claimsieve.parallel import run_together
 from claimsieve.settings import DEFAULTS, Limits, Settings
 from claimsieve.sources.storage import fingerprint, materialize, publishing, require_manifest
+from claimsieve.sources.versions import current_version
 
 
 def _unscaled(
@@ -92,9 +93,8 @@ class Preprocessor:
 
     @property
     def fingerprint(self) -> str:
-        """A name for what was learned that ignores the last digits, which vary with summing order."""
-        numbers = (*self.scaler.centres.values(), *self.scaler.spreads.values())
-        return fingerprint(self.feature_order, self.fills, self.limits, [f"{x or 0:.8g}" for x in numbers])
+        """A name for what was learned."""
+        return fingerprint(self.feature_order, self.fills, self.limits, self.scaler)
 
     def save(self, folder: str) -> None:
         spark = self.codes.table.sparkSession
@@ -112,6 +112,7 @@ class Preprocessor:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
+        folder = current_version(spark, folder)
         manifest = require_manifest(spark, folder)
         derived = "service_centre_risk" in manifest["feature_order"]
         return cls(

@@ -15,8 +15,9 @@ from claimsieve.operators.features import CentreRates, with_row_features
 from claimsieve.operators.preprocessing import Preprocessor
 from claimsieve.operators.scaling import Scaler
 from claimsieve.settings import DEFAULTS, Settings
-from claimsieve.sources.storage import fitted_folder, output_folder, read_manifest
+from claimsieve.sources.storage import fitted_folder, output_folder
 from claimsieve.sources.tables import read_table, table_path
+from claimsieve.sources.versions import folder_lock, is_saved, new_version
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def centre_risk_lookup(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 def _learn_codes(spark: SparkSession, data_dir: str, folder: str) -> CategoryCodes:
     claims = label_issues(read_table(spark, data_dir, "warranty"))
     codes = CategoryCodes.fit(claims, CATEGORICAL_ATTRIBUTES)
-    codes.save(folder)
+    with new_version(spark, folder) as version:
+        codes.save(version)
     return codes
 
 
@@ -58,8 +60,9 @@ def fit_category_codes(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 def encode_new_claims(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Encode new claims with the saved ``category_codes``, learning those first if there are none."""
     folder = f"{fitted_folder(spark, out_dir, table_path(data_dir, 'warranty'))}/category_codes"
-    if not read_manifest(spark, folder):
-        _learn_codes(spark, data_dir, folder)
+    with folder_lock(folder):
+        if not is_saved(spark, folder):
+            _learn_codes(spark, data_dir, folder)
     new_claims = read_table(spark, data_dir, "new_claims").select("intake_id", *CATEGORICAL_ATTRIBUTES)
     return CategoryCodes.load(spark, folder).encode(label_issues(new_claims), "unseen_count")
 
@@ -99,7 +102,8 @@ def build_model_matrix(
     Writes ``preprocessing``: fill values, centre rates, category codes, scaling and feature order.
     """
     preprocessor, matrix = learn_matrix(spark, data_dir, settings)
-    preprocessor.save(f"{output_folder(spark, out_dir)}/preprocessing")
+    with new_version(spark, f"{output_folder(spark, out_dir)}/preprocessing") as version:
+        preprocessor.save(version)
     return matrix.selectExpr(ROW_ID, *preprocessor.feature_order, LABEL)
 
 
@@ -107,10 +111,11 @@ def prepare_new_claims(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give new claims their features by the saved ``preprocessing``, learning it first if absent."""
-    source = table_path(data_dir, "warranty")
-    folder = f"{fitted_folder(spark, out_dir, source, settings)}/preprocessing"
-    if not read_manifest(spark, folder):
-        learn_matrix(spark, data_dir, settings)[0].save(folder)
+    out_dir = fitted_folder(spark, out_dir, table_path(data_dir, "warranty"), settings)
+    folder = f"{out_dir}/preprocessing"
+    with folder_lock(folder):
+        if not is_saved(spark, folder):
+            build_model_matrix(spark, data_dir, out_dir=out_dir, settings=settings)
     preprocessor = Preprocessor.load(spark, folder)
     matrix = preprocessor.transform(read_table(spark, data_dir, "new_claims"))
     return matrix.selectExpr("intake_id", *preprocessor.feature_order)
