@@ -1,6 +1,7 @@
 """Evening out the two classes, by weights or by synthetic rows."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from claimsieve.columns import CLASSES, IS_LABELLED, LABEL, ROW_ID
 from claimsieve.functions.numbers import double_sql
 from claimsieve.functions.randomness import random_bits, uniform
 from claimsieve.operators.lookups import shuffle_partitions
-from claimsieve.operators.neighbours import nearest_neighbours
+from claimsieve.operators.neighbours import Layout, nearest_neighbours
 from claimsieve.operators.splitting import deal
 from claimsieve.parallel import run_together
 from claimsieve.settings import DEFAULTS, Settings
@@ -17,6 +18,15 @@ from claimsieve.sources.storage import materialize
 
 # A row's draws are made in runs of this length, so that even a tiny class keeps all tasks busy.
 DRAWS_PER_RUN = 64
+# Synthetic rows do not need the very nearest neighbours, so their search does a fixed amount of work per row.
+OVERSAMPLING_LAYOUT = Layout(max_visits=24)
+
+
+class Balanced(NamedTuple):
+    """Real and synthetic ``rows``, and their ``row_id``, ``draw`` and label as ``keys``, which need no neighbours."""
+
+    rows: DataFrame
+    keys: DataFrame
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
@@ -39,23 +49,32 @@ def balancing_weights(rows: DataFrame) -> DataFrame:
     )
 
 
-def similar_rows(rows: DataFrame, units: Mapping[str, float], count: int) -> DataFrame:
+def similar_rows(rows: DataFrame, units: Mapping[str, float], count: int, layout: Layout = Layout()) -> DataFrame:
     """``nearest_neighbours`` by ``row_id``, with each column of ``units`` divided by its unit."""
     vector = ", ".join(f"{name} / {double_sql(unit)}" for name, unit in units.items())
     points = rows.selectExpr(f"{ROW_ID} AS id", f"array({vector}) AS vector")
-    return nearest_neighbours(points, len(units), count).withColumnRenamed("id", ROW_ID)
+    return nearest_neighbours(points, len(units), count, layout).withColumnRenamed("id", ROW_ID)
+
+
+def _runs(bases: DataFrame) -> DataFrame:
+    return bases.where("draws > 0").selectExpr("*", f"explode(sequence(1L, draws, {DRAWS_PER_RUN})) AS first_draw")
+
+
+def _draws(runs: DataFrame) -> DataFrame:
+    last_draw = f"least(first_draw + {DRAWS_PER_RUN - 1}, draws)"
+    return runs.selectExpr("*", f"explode(sequence(first_draw, {last_draw})) AS draw")
 
 
 def _synthesize(
     minority: DataFrame, size: int, needed: int, units: Mapping[str, float], settings: Settings
-) -> DataFrame:
+) -> Balanced:
     seed, neighbours = settings.seed, settings.features.neighbours
     draws_each, left_over = divmod(needed, size)
     dealt, similar = run_together(
         minority.sparkSession,
         [
             lambda: deal(minority, "spared", [left_over / size], stratified=False, seed=seed),
-            lambda: similar_rows(minority, units, neighbours),
+            lambda: similar_rows(minority, units, neighbours, OVERSAMPLING_LAYOUT),
         ],
     )
     bases = dealt.selectExpr("*", f"{draws_each + 1}L - spared AS draws")
@@ -63,18 +82,12 @@ def _synthesize(
     # keeps those few neighbours from becoming hot keys of the join.
     pairs = similar.selectExpr("*", f"IF(distance = 0, {ROW_ID}, neighbour_id) AS far_id")
     far_ends = minority.selectExpr(f"{ROW_ID} AS far_id", f"struct({', '.join(units)}) AS far")
-    runs = (
-        pairs.join(bases.where("draws > 0"), ROW_ID)
-        .join(far_ends, "far_id")
-        .selectExpr("*", f"explode(sequence(1L, draws, {DRAWS_PER_RUN})) AS first_draw")
-    )
+    runs = _runs(pairs.join(bases, ROW_ID).join(far_ends, "far_id"))
     if draws_each >= DRAWS_PER_RUN:
         runs = runs.repartition(shuffle_partitions(runs), ROW_ID, "first_draw")
     chosen_rank = random_bits(32, seed, "neighbour", ROW_ID, "draw") % neighbours + 1
-    return (
-        runs.selectExpr(
-            "*", f"explode(sequence(first_draw, least(first_draw + {DRAWS_PER_RUN - 1}, draws))) AS draw"
-        )
+    made = (
+        _draws(runs)
         .where(F.col("neighbour_rank") == chosen_rank)
         .withColumn("gap", uniform(seed, "gap", ROW_ID, "draw"))
         .selectExpr(
@@ -87,9 +100,15 @@ def _synthesize(
             *(f"{name} + gap * (far.{name} - {name}) AS {name}" for name in units),
         )
     )
+    return Balanced(made, _draws(_runs(bases)).select(ROW_ID, "draw", LABEL))
 
 
 def oversample(rows: DataFrame, units: Mapping[str, float], settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of ``balance``."""
+    return balance(rows, units, settings).rows
+
+
+def balance(rows: DataFrame, units: Mapping[str, float], settings: Settings = DEFAULTS) -> Balanced:
     """Add synthetic rows of the smaller class until both are equal (SMOTE, Chawla et al. 2002).
 
     A synthetic row lies a random ``gap`` of the way from the real row ``row_id`` to one of its
@@ -116,11 +135,12 @@ def oversample(rows: DataFrame, units: Mapping[str, float], settings: Settings =
         LABEL,
         *values,
     )
-    needed = max(sizes.values()) - sizes[smaller]
+    needed, real_keys = max(sizes.values()) - sizes[smaller], real.select(ROW_ID, "draw", LABEL)
     if not needed:
-        return real
+        return Balanced(real, real_keys)
     minority = materialize(rows.where(f"{LABEL} = {smaller}").selectExpr(ROW_ID, LABEL, *values))
-    return real.unionByName(_synthesize(minority, sizes[smaller], needed, units, settings))
+    made = _synthesize(minority, sizes[smaller], needed, units, settings)
+    return Balanced(real.unionByName(made.rows), real_keys.unionByName(made.keys))
 
 
 def balance_report(balanced: DataFrame) -> DataFrame:

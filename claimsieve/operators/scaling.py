@@ -2,24 +2,46 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from math import frexp, ldexp, sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.functions.numbers import double_sql
 from claimsieve.operators.quantiles import QUARTILES, quantiles
-from claimsieve.operators.wide_rows import aggregate_cells
 from claimsieve.sources.storage import publishing, require_manifest
 
-
-def _standard(rows: DataFrame, columns: Sequence[str]) -> Iterable[tuple]:
-    # The extremes tell a constant column apart; its computed deviation may be a hair above 0.
-    centre = "IF(min(value) = max(value), min(value), avg(value)) AS centre"
-    spread = "IF(min(value) = max(value), 0, stddev_pop(value)) AS spread"
-    return aggregate_cells(rows, columns, "double", [], centre, spread).collect()
+# A value from 0 to 1 is summed as whole numbers: three limbs of this many bits, which leaves room for
+# trillions of rows.
+_LIMB_BITS = 20
 
 
 def _minmax(rows: DataFrame, columns: Sequence[str]) -> Iterable[tuple]:
-    return aggregate_cells(rows, columns, "double", [], "min(value)", "max(value) - min(value)").collect()
+    extremes = rows.selectExpr(*(f"array(min(double({name})), max(double({name})))" for name in columns)).first()
+    return [(name, low, high - low) for name, (low, high) in zip(columns, extremes, strict=True) if low is not None]
+
+
+def _limb_sums(unit_value: str) -> str:
+    fixed, mask = f"bigint({unit_value} * {double_sql(2 ** (3 * _LIMB_BITS))})", 2**_LIMB_BITS - 1
+    limbs = f"{fixed} & {mask}", f"shiftright({fixed}, {_LIMB_BITS}) & {mask}", f"shiftright({fixed}, {2 * _LIMB_BITS})"
+    return f"array({', '.join(f'sum({limb})' for limb in limbs)})"
+
+
+def _standard(rows: DataFrame, columns: Sequence[str]) -> Iterable[tuple]:
+    """Mean and deviation from sums of whole numbers, so that not even a last digit follows the row order."""
+    ranges = [(name, low, ldexp(1, frexp(width)[1])) for name, low, width in _minmax(rows, columns)]
+    if not ranges:
+        return
+    units = rows.selectExpr(
+        *(f"({name} - {double_sql(low)}) / {double_sql(unit)} AS {name}" for name, low, unit in ranges)
+    )
+    sums = [f"struct(count({name}), {_limb_sums(name)}, {_limb_sums(f'{name} * {name}')})" for name in units.columns]
+    for (name, low, unit), (count, *moments) in zip(ranges, units.selectExpr(*sums).first(), strict=True):
+        mean, mean_square = (
+            Fraction(sum(limb << place * _LIMB_BITS for place, limb in enumerate(limbs)), count << 3 * _LIMB_BITS)
+            for limbs in moments
+        )
+        yield name, float(Fraction(low) + Fraction(unit) * mean), unit * sqrt(max(mean_square - mean**2, 0))
 
 
 def _robust(rows: DataFrame, columns: Sequence[str]) -> Iterable[tuple]:

@@ -26,11 +26,13 @@ def deal(
     key: str = ROW_ID,
     stratified: bool,
     seed: int,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Deal the rows into parts that end at the cumulative ``fractions``, numbered from 0.
 
     ``key`` must be unique. If ``stratified``, every row must have a class, and each class is dealt
-    on its own. Deals into differently named columns are independent of each other.
+    on its own. Deals into differently named columns are independent of each other. If the rows are
+    costly to compute, ``keys`` can give just their keys and classes for the counting passes.
     """
 
     def part_ends(count: int) -> list[int]:
@@ -38,7 +40,8 @@ def deal(
 
     drawn = rows.withColumn(into, uniform(seed, into, key))
     strata = [f"{LABEL} = {value}" for value in CLASSES] if stratified else ["true"]
-    cuts = values_at_ranks(drawn, [f"IF({stratum}, {into}, NULL)" for stratum in strata], part_ends)
+    counted = drawn if keys is None else keys.withColumn(into, uniform(seed, into, key))
+    cuts = values_at_ranks(counted, [f"IF({stratum}, {into}, NULL)" for stratum in strata], part_ends)
     branches = " ".join(
         f"WHEN {stratum} AND {into} < {double_sql(ranked.at.get(end, 1))} THEN {part}"
         for stratum, ranked in zip(strata, cuts, strict=True)
@@ -48,20 +51,22 @@ def deal(
 
 
 def _named_split(
-    rows: DataFrame, held_out: dict[str, float], key: str, stratified: bool, seed: int
+    rows: DataFrame, held_out: dict[str, float], key: str, stratified: bool, seed: int, keys: DataFrame | None = None
 ) -> DataFrame:
     if min(held_out.values()) < 0 or sum(held_out.values()) >= 1:
         raise ValueError(f"The held-out shares {held_out} must not be negative and must leave rows to train on.")
     fractions = list(accumulate(held_out.values()))
-    dealt = deal(rows, "split_name", fractions, key=key, stratified=stratified, seed=seed)
+    dealt = deal(rows, "split_name", fractions, key=key, stratified=stratified, seed=seed, keys=keys)
     names = ", ".join(f"'{name}'" for name in (*held_out, "train"))
     return dealt.withColumn("split_name", F.expr(f"elt(split_name + 1, {names})"))
 
 
-def three_way_split(rows: DataFrame, settings: Settings = DEFAULTS, key: str = ROW_ID) -> DataFrame:
+def three_way_split(
+    rows: DataFrame, settings: Settings = DEFAULTS, key: str = ROW_ID, keys: DataFrame | None = None
+) -> DataFrame:
     """Add ``split_name``: 'train', 'validation' or 'test', with the same shares in each class."""
     shares = {"test": settings.splits.test_share, "validation": settings.splits.validation_share}
-    return _named_split(rows, shares, key, True, settings.seed)
+    return _named_split(rows, shares, key, True, settings.seed, keys)
 
 
 def hold_out(

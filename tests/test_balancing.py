@@ -1,16 +1,19 @@
 """Neighbour search and oversampling against distances between all pairs."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from claimsieve.columns import NUMERIC_ATTRIBUTES
-from claimsieve.operators.balancing import oversample
+from claimsieve.operators.balancing import OVERSAMPLING_LAYOUT, oversample
 from claimsieve.operators.neighbours import Layout, nearest_neighbours
 from claimsieve.plans import sampling
+from claimsieve.plans.definitions import sql_definition
 from claimsieve.sources.storage import local_table
 from tests.comparing import assert_same_rows, run_sql
 
@@ -52,6 +55,33 @@ def test_search_is_exact_when_most_neighbours_lie_in_other_cells(spark):
     assert_exact_search(spark, vectors, Layout(cell_points=64))
 
 
+@pytest.mark.parametrize("data", ["model matrix", "mostly discrete"])
+def test_bounded_search_finds_nine_in_ten_true_neighbours(spark, medium_dir, data):
+    if data == "model matrix":
+        matrix = run_sql(sql_definition("build_model_matrix"), medium_dir).to_pandas().sort_values("row_id")
+        vectors = matrix.drop(columns=["row_id", "fraud"]).to_numpy()
+    else:
+        rng = np.random.default_rng(5)
+        vectors = np.hstack([rng.normal(size=(10_000, 4)), 2.0 * rng.integers(0, 2, (10_000, 20))])
+    points = local_table(spark, list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    # Small cells on two levels, so that a point can visit only a small part of them.
+    found = nearest_neighbours(points, 24, 5, replace(OVERSAMPLING_LAYOUT, cell_points=128, max_pieces=16)).toPandas()
+    squares = np.square(vectors).sum(axis=1)
+    fifth = np.partition(squares[:1000, None] + squares - 2 * vectors[:1000] @ vectors.T, 5)[:, 5]
+    probed = found[found.id < 1000]
+    assert len(found) == 5 * len(vectors)
+    assert np.mean(np.square(probed.distance) <= fifth[probed.id] + 1e-9) >= 0.9
+
+
+def test_one_file_and_seven_give_the_same_synthetic_rows(spark, medium_dir, tmp_path):
+    claims = pq.read_table(f"{medium_dir}/warranty.parquet")
+    (tmp_path / "warranty.parquet").mkdir()
+    for number, rows in enumerate(np.array_split(np.random.default_rng(6).permutation(len(claims)), 7)):
+        pq.write_table(claims.take(rows), tmp_path / "warranty.parquet" / f"{number}.parquet")
+    one, seven = (set(sampling.oversample_minority(spark, each).collect()) for each in (medium_dir, str(tmp_path)))
+    assert one == seven
+
+
 @pytest.mark.parametrize("count", [0, 1, 4])
 def test_few_points_get_all_the_others(spark, count):
     assert_exact_search(spark, np.arange(2.0 * count).reshape(count, 2), Layout())
