@@ -1,6 +1,6 @@
 """Choosing the ledger claims to investigate, and measuring what that choice is worth."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import rounded_ratio
@@ -10,7 +10,7 @@ from claimsieve.operators.ordering import running_totals, top_ranked
 from claimsieve.settings import DEFAULTS, Settings
 
 
-def _most_suspect_first() -> list[Column]:
+def most_suspect_first() -> list[Column]:
     return [F.desc("fraud_score"), F.desc("claim_amount"), F.asc("claim_id")]
 
 
@@ -28,7 +28,7 @@ def flagged_claims(claims: DataFrame, scores: DataFrame) -> DataFrame:
 
 def investigation_queue(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The top flagged claims by score and amount, with ``risk_category`` and their rank."""
-    top = top_ranked(flagged, _most_suspect_first(), settings.ledger.top_k, "investigation_rank")
+    top = top_ranked(flagged, most_suspect_first(), settings.ledger.top_k, "investigation_rank")
     return top.withColumn("risk_category", risk_category("fraud_score", settings.risk))
 
 
@@ -46,17 +46,27 @@ def investigation_list(flagged: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
-def summarize_queue(flagged: DataFrame, queue: DataFrame) -> DataFrame:
-    """One row that sets the money and scores of ``queue`` beside the number of flagged claims."""
-    everything = flagged.selectExpr("count(*) AS flagged")
-    return queue.unionByName(everything, allowMissingColumns=True).select(
-        F.expr("max(flagged) AS total_flagged_claims"),
-        F.expr("count(fraud_score) AS recommended_investigations"),
-        F.expr("sum(claim_amount) AS estimated_savings_amount"),
-        rounded_ratio("1000 * sum(fraud_score)", "1000 * count(fraud_score)", 4, 3).alias(
-            "avg_risk_score_top_k"
-        ),
-        F.expr("count_if(risk_category = 'High Risk') AS high_risk_in_top_k"),
+def summarize_queue(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row that sets the money and scores of the queue beside the number of flagged claims.
+
+    Claims that tie in score and amount are interchangeable here. So one count per pair, shuffled once,
+    gives both the total and the top of the queue.
+    """
+    top_k, order = settings.ledger.top_k, most_suspect_first()[:2]
+    tallies = flagged.groupBy("fraud_score", "claim_amount").agg(F.expr("count(*) AS claims"))
+    ahead = F.sum("claims").over(Window.orderBy(*order)) - F.col("claims")
+    queue = tallies.orderBy(*order).limit(top_k).withColumn("taken", F.least("claims", top_k - ahead))
+    everything = tallies.selectExpr("coalesce(sum(claims), 0) AS flagged")
+    return (
+        queue.where("taken > 0")
+        .unionByName(everything, allowMissingColumns=True)
+        .select(
+            F.expr("max(flagged) AS total_flagged_claims"),
+            F.expr("coalesce(sum(taken), 0) AS recommended_investigations"),
+            F.expr("CAST(sum(taken * claim_amount) AS DECIMAL(22, 2)) AS estimated_savings_amount"),
+            rounded_ratio("1000 * sum(taken * fraud_score)", "1000 * sum(taken)", 4, 3).alias("avg_risk_score_top_k"),
+            F.expr(f"coalesce(sum(taken) FILTER (WHERE fraud_score >= {settings.risk.high}), 0) AS high_risk_in_top_k"),
+        )
     )
 
 
@@ -70,7 +80,7 @@ def savings_curve(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         f"CAST(fraud_score >= {settings.risk.high} AS INT) AS high_risk",
     )
     return running_totals(
-        steps, order_by=_most_suspect_first(), measures=["claims", "claim_amount", "high_risk"]
+        steps, order_by=most_suspect_first(), measures=["claims", "claim_amount", "high_risk"]
     ).selectExpr(
         "claim_id",
         "fraud_score",

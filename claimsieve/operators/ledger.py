@@ -207,11 +207,11 @@ def summarize_customers(profiles: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(claims: DataFrame, scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Volume, money and scores of the recent months, newest first; defective claims count too."""
-    start = F.add_months(F.lit(settings.ledger.as_of.isoformat()), -settings.ledger.trend_months)
+def monthly_trend(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Volume, money and scores of the recent months of claims ``with_scores``, newest first; defective ones too."""
+    start = F.add_months(F.lit(settings.ledger.report_day().isoformat()), -settings.ledger.trend_months)
     return (
-        with_scores(claims.where(F.col("claim_date") >= start), scores)
+        scored.where(F.col("claim_date") >= start)
         .groupBy(F.year("claim_date").alias("claim_year"), F.month("claim_date").alias("claim_month"))
         .agg(
             F.expr("count(*) AS total_claims"),

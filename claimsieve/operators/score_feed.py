@@ -37,23 +37,28 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_scores(scores: DataFrame, updates: DataFrame) -> DataFrame:
+def compacted(updates: DataFrame) -> DataFrame:
+    """The part of a feed that can still matter: each claim's latest update, and each rejected one once."""
+    return rejected_updates(updates).drop("reason").unionByName(latest_updates(updates))
+
+
+def merge_scores(scores: DataFrame, latest: DataFrame) -> DataFrame:
     """One current score per claim, with a ``change_type`` of 'inserted', 'updated' or 'kept'.
 
-    The result remembers the time and id of each winning update. Passing it back in as ``scores``
-    with a further piece of the feed therefore never lets a late update replace a newer score.
+    ``latest`` has at most one usable update per claim. The result remembers the time and id of each
+    winner, so passing it back in as ``scores`` never lets a late update replace a newer score.
     """
     if "scored_at" not in scores.columns:
         scores = scores.selectExpr("*", "timestamp(NULL) AS scored_at", "bigint(NULL) AS update_id")
     version = "struct(scored_at, update_id, score)"
     stored = scores.selectExpr("claim_id", f"{version} AS stored")
-    offered = latest_updates(updates).selectExpr("claim_id", f"{version} AS offered")
+    offered = latest.dropna(subset=REQUIRED_FIELDS).selectExpr("claim_id", f"{version} AS offered")
     return (
         stored.join(offered, "claim_id", "full")
         .selectExpr(
             "claim_id",
             "greatest(stored, offered) AS winner",
-            "CASE WHEN stored IS NULL THEN 'inserted' WHEN offered > stored THEN 'updated' "
+            "CASE WHEN stored IS NULL THEN 'inserted' WHEN offered IS NOT NULL THEN 'updated' "
             "ELSE 'kept' END AS change_type",
         )
         .select("claim_id", "winner.score", "winner.scored_at", "winner.update_id", "change_type")

@@ -5,17 +5,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.operators import investigations, ledger, score_feed
+from claimsieve.operators import investigations, ledger, refilings, score_feed
 from claimsieve.parallel import run_together
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.storage import (
+    is_same_path,
     local_table,
-    materialize,
     output_folder,
+    scratch_scope,
     write_table,
     write_tables,
 )
-from claimsieve.sources.tables import read_table
+from claimsieve.sources.tables import CATALOG, read_all_columns, read_table, table_path
+from claimsieve.sources.versions import AlternatingTable
 
 STATUS_SCHEMA = (
     "report_name string, report_no int, row_count bigint, status string, executed_at timestamp"
@@ -71,7 +73,7 @@ def monthly_risk_trend(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Follow claim volume, money and scores through the recent months."""
-    return ledger.monthly_trend(*_claims_and_scores(spark, data_dir), settings)
+    return ledger.monthly_trend(ledger.with_scores(*_claims_and_scores(spark, data_dir)), settings)
 
 
 def top_investigations(
@@ -87,9 +89,7 @@ def investigation_summary(
 ) -> DataFrame:
     """Put a value on investigating the top of the queue."""
     flagged = investigations.flagged_claims(*_claims_and_scores(spark, data_dir))
-    flagged = materialize(flagged.select("claim_id", "fraud_score", "claim_amount"))
-    queue = investigations.investigation_queue(flagged, settings)
-    return investigations.summarize_queue(flagged, queue)
+    return investigations.summarize_queue(flagged, settings)
 
 
 def investigation_savings_curve(
@@ -131,13 +131,35 @@ def upsert_claim_scores(
 ) -> DataFrame:
     """Bring the score table up to date with the feed, one current score per claim.
 
-    Writes ``merged_scores`` and ``rejected_updates``; the input tables stay as they are.
+    Writes ``merged_scores`` and ``rejected_updates``; the input tables stay as they are. What matters
+    of all pieces of the feed that were applied in ``out_dir`` is remembered in ``applied_updates``, so
+    pieces may come in any order and any number of times. ``change_type`` compares with ``claim_scores``.
     """
+    folder = output_folder(spark, out_dir)
     updates = read_table(spark, data_dir, "score_updates")
-    merged = score_feed.merge_scores(read_table(spark, data_dir, "claim_scores"), updates)
-    tables = {"merged_scores": merged, "rejected_updates": score_feed.rejected_updates(updates)}
-    written = write_tables(spark, tables, output_folder(spark, out_dir))
-    return written["merged_scores"].drop("update_id")
+    applied = AlternatingTable(spark, f"{folder}/applied_updates")
+    if earlier := applied.latest():
+        updates = updates.unionByName(earlier.rows)
+    feed = applied.write(score_feed.compacted(updates), earlier.number + 1 if earlier else 0)
+    merged = score_feed.merge_scores(read_all_columns(spark, data_dir, "claim_scores"), feed)
+    tables = {"merged_scores": merged, "rejected_updates": score_feed.rejected_updates(feed)}
+    return write_tables(spark, tables, folder)["merged_scores"].drop("update_id")
+
+
+def refiled_claims(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Find the claims that were filed again under a new id, and so count twice in every report.
+
+    Writes ``refiled_claims``, and the ledger without them as the ``claims`` table of the data folder
+    ``filed_once``, which the ledger reports can be pointed at.
+    """
+    folder = output_folder(spark, out_dir)
+    if not data_dir.startswith(CATALOG) and is_same_path(spark, data_dir, f"{folder}/filed_once"):
+        raise ValueError("The cleaned ledger would replace the input; name another output folder.")
+    with scratch_scope(spark):
+        later = write_table(refilings.later_filings(read_table(spark, data_dir, "claims")), f"{folder}/refiled_claims")
+    filed_once = read_all_columns(spark, data_dir, "claims").join(later.select("claim_id"), "claim_id", "anti")
+    write_table(filed_once, table_path(f"{folder}/filed_once", "claims"))
+    return later
 
 
 def claims_analysis_run(
@@ -153,23 +175,27 @@ def claims_analysis_run(
     write_table(local_table(spark, [], STATUS_SCHEMA), f"{folder}/status")
 
     claims, scores = _claims_and_scores(spark, data_dir)
-    unused = ["customer_id", "purchase_date", "claim_date", "fraud_label"]
-    flagged = materialize(investigations.flagged_claims(claims, scores).drop(*unused))
-    queue = investigations.investigation_list(flagged, settings)
+    # Three reports share the join with the scores, and only claims with a date appear in any of them.
+    dated = claims.where("claim_date IS NOT NULL").drop("customer_id", "fraud_label")
+    scored = ledger.with_scores(dated, scores).persist()
+    flagged = ledger.valid_claims(scored).where("fraud_score > 0")
     reports = {
         "claims_quality_summary": ledger.quality_summary(claims),
         "invalid_date_breakdown": ledger.invalid_dates_by_source(claims),
         "service_center_risk": ledger.centre_risk(claims, settings.ledger),
         "product_fraud_loss": ledger.product_losses(claims, settings.ledger),
-        "investigation_summary": investigations.summarize_queue(flagged, queue),
-        "top_investigations": queue,
+        "investigation_summary": investigations.summarize_queue(flagged, settings),
+        "top_investigations": investigations.investigation_list(flagged, settings),
         "repeat_customer_summary": ledger.summarize_customers(ledger.repeat_customers(claims)),
-        "monthly_risk_trend": ledger.monthly_trend(claims, scores, settings),
+        "monthly_risk_trend": ledger.monthly_trend(scored, settings),
     }
 
     def publish(number: int, name: str) -> tuple:
         row_count = write_table(reports[name], f"{folder}/{name}").count()
         return name, number, row_count, "Analysis Complete", executed_at
 
-    status = run_together(spark, [partial(publish, *entry) for entry in enumerate(reports, start=1)])
+    try:
+        status = run_together(spark, [partial(publish, *entry) for entry in enumerate(reports, start=1)])
+    finally:
+        scored.unpersist()
     return write_table(local_table(spark, status, STATUS_SCHEMA).coalesce(1), f"{folder}/status")

@@ -6,9 +6,18 @@ from claimsieve.session import create_session
 from tests.tables import odd_tables, write_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def report_day():
+    """The sample ledger ends in 2026, so its reports are made as of then."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("CLAIMSIEVE_AS_OF", "2026-12-15")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     options = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # Even tiny tables then pass through many partitions, as large ones would.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -21,13 +30,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples) -> str:
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_dir(samples) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -1,15 +1,14 @@
+import shutil
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from claimsieve.operators import score_feed
 from claimsieve.plans import ledger
 from claimsieve.settings import DEFAULTS
-from claimsieve.sources.tables import read_table
 from tests.comparing import assert_matches_definition, assert_same_rows, run_sql, stored
-from tests.tables import write_tables
+from tests.tables import odd_tables, write_tables
 
 BOUGHT = date(2026, 1, 1)
 
@@ -97,12 +96,48 @@ def test_estimated_reach_is_close_to_the_exact_counts(spark, request, folder):
         assert (row.claims_per_customer is None) == (centre["customers"] == 0)
 
 
-def test_feed_can_be_merged_twice_or_in_pieces(spark, odd_dir):
-    scores, updates = (read_table(spark, odd_dir, name) for name in ("claim_scores", "score_updates"))
-    at_once = score_feed.merge_scores(scores, updates)
-    for piece in ("update_id % 2 = 1", "update_id % 2 = 0", "update_id < 100"):
-        scores = score_feed.merge_scores(scores, updates.where(piece))
-    assert_same_rows(scores.drop("change_type").toArrow(), at_once.drop("change_type").toArrow())
+@pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 0, 1, 2)])
+def test_upsert_takes_the_feed_in_pieces_in_any_order_and_again(spark, odd_dir, tmp_path, out_dir, order):
+    tables = odd_tables()
+    for piece in order:
+        feed = tables["score_updates"][piece::3]
+        data_dir = write_tables(tmp_path, claim_scores=tables["claim_scores"], score_updates=feed)
+        merged = ledger.upsert_claim_scores(spark, data_dir, out_dir=out_dir)
+    assert_matches_definition(merged.toArrow(), "upsert_claim_scores", odd_dir)
+
+
+def test_merged_scores_can_be_the_next_input(spark, odd_dir, tmp_path, out_dir):
+    tables = odd_tables()
+    feed = tables["score_updates"]
+    first = write_tables(tmp_path / "a", claim_scores=tables["claim_scores"], score_updates=feed[::2])
+    ledger.upsert_claim_scores(spark, first, out_dir=out_dir)
+    second = write_tables(tmp_path / "b", score_updates=feed[1::2])
+    shutil.copytree(f"{out_dir}/merged_scores", f"{second}/claim_scores.parquet")
+    in_two, at_once = (ledger.upsert_claim_scores(spark, each).drop("change_type") for each in (second, odd_dir))
+    assert_same_rows(in_two.toArrow(), at_once.toArrow())
+
+
+def test_the_trend_looks_back_from_today_by_default(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("CLAIMSIEVE_AS_OF")
+    claims = [{"claim_id": str(days), "claim_date": date.today() - timedelta(days)} for days in (0, 725, 735)]
+    trend = ledger.monthly_risk_trend(spark, write_tables(tmp_path, claims=claims, claim_scores=[]))
+    assert sum(row.total_claims for row in trend.collect()) == 2
+
+
+def test_refiled_claims_are_found_in_a_view_and_leave_a_ledger_without_any(spark, tmp_path, out_dir):
+    centres = {"c3": "Hub", "c1": "Hub", "C2": "Hub", "c4": "hub", "c5": "", "c6": None, "c7": None}
+    claims = [{"claim_id": key, "service_center": centre, "fraud_label": key} for key, centre in centres.items()]
+    table = spark.read.parquet(f"{write_tables(tmp_path, claims=claims)}/claims.parquet")
+    table.selectExpr("*", "'kept' AS remark").createOrReplaceGlobalTempView("claims")
+    refiled = ledger.refiled_claims(spark, "catalog:global_temp", out_dir=out_dir).collect()
+    assert sorted(row[:4] for row in refiled) == [("c1", "C2", 2, 3), ("c3", "C2", 3, 3), ("c7", "c6", 2, 2)]
+
+    filed_once = stored(f"{out_dir}/filed_once/claims.parquet")
+    assert sorted(filed_once["claim_id"].to_pylist()) == ["C2", "c4", "c5", "c6"]
+    assert "remark" in filed_once.column_names
+    assert ledger.refiled_claims(spark, f"{out_dir}/filed_once").count() == 0
+    with pytest.raises(ValueError, match="replace the input"):
+        ledger.refiled_claims(spark, f"{out_dir}/filed_once/", out_dir=out_dir)
 
 
 def test_upsert_quarantines_each_unusable_update_once(spark, odd_dir, out_dir):
