@@ -3,9 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal digits with an optional minus sign, with and without an optional fraction.
+# Decimal digits with an optional minus sign and an optional fraction.
 DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
-DIGITS_PATTERN = r"\A-?[0-9]+\z"
 
 
 def double_sql(value: float | None) -> str:

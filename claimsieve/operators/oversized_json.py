@@ -1,0 +1,88 @@
+"""Rescuing request bodies that are valid JSON, but exceed the limits of Spark's parser.
+
+That parser refuses numbers of over 1,000 digits, over 1,000 levels of nesting, keys of over 50,000
+characters and strings of over 20 million. Such a body is read here instead, and rewritten with just the
+values that validation looks at.
+"""
+
+import json
+import math
+import re
+import sys
+from collections.abc import Collection
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# No shorter body can exceed any of the limits.
+SHORTEST_OVERSIZED = 1000
+
+# The body, its list of claims and a claim; of anything deeper only well-formedness matters.
+_KEPT_DEPTH = 3
+_PIECES = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]|[^][{}"]++', re.DOTALL)
+_BEYOND_ANY_DOUBLE = "9" * 400
+
+
+def reduced_body(body: Column, keys: Collection[str], numeric_keys: Collection[str]) -> Column:
+    """A short JSON object that says the same about ``keys`` and ``claims``; null unless ``body`` is a valid one."""
+
+    def claim(sent: object) -> dict | None:
+        if not isinstance(sent, dict):
+            return None
+        return {key: _plain(sent[key], key in numeric_keys) for key in keys if key in sent}
+
+    def reduce(text: str) -> str | None:
+        try:
+            document = _load(_flattened(text))
+        except ValueError:
+            return None
+        if (reduced := claim(document)) is None:
+            return None
+        if "claims" in document:
+            listed = document["claims"]
+            reduced["claims"] = [claim(each) for each in listed] if isinstance(listed, list) else None
+        return json.dumps(reduced)
+
+    @F.arrow_udf("string")
+    def reduce_bodies(bodies: pa.Array) -> pa.Array:
+        return pa.array([text and reduce(text) for text in bodies.to_numpy(zero_copy_only=False)], pa.string())
+
+    return reduce_bodies(F.make_valid_utf8(body))
+
+
+def _plain(value: object, numeric: bool) -> object:
+    """The value as it matters to validation: containers fail like null, and a huge number stays huge."""
+    if isinstance(value, float) and math.isinf(value):
+        return "-" * (value < 0) + _BEYOND_ANY_DOUBLE if numeric else None
+    return None if isinstance(value, dict | list) else value
+
+
+def _load(text: str) -> object:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON.")
+
+    return json.loads(text, parse_int=float, parse_constant=refuse)
+
+
+def _flattened(text: str) -> str:
+    """The text with its deep containers checked and emptied from the inside out, which needs no recursion."""
+    open_parts: list[list[str]] = [[]]
+    for piece in _PIECES.findall(text):
+        if piece in ("[", "{"):
+            open_parts.append([])
+        open_parts[-1].append(piece)
+        if piece in ("]", "}") and len(open_parts) > 1:
+            container = "".join(open_parts.pop())
+            if len(open_parts) > _KEPT_DEPTH:
+                _load(container)
+                container = "[]"
+            open_parts[-1].append(container)
+    if len(open_parts) > 1:
+        raise ValueError("A list or an object is not closed.")
+    return "".join(open_parts[0])
+
+
+# The functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.columns import ATTRIBUTE_TYPES
-from claimsieve.functions.numbers import DECIMAL_PATTERN, DIGITS_PATTERN
+from claimsieve.operators.oversized_json import SHORTEST_OVERSIZED, reduced_body
 from claimsieve.operators.wide_rows import barrier
 from claimsieve.settings import DEFAULTS, Limits
 
@@ -45,6 +45,12 @@ ALLOWED_VALUES = {
     "Purpose": ("Claim", "Complaint", "Inquiry"),
 }
 
+# How a number may be written in a string, by the type of its attribute. White space may surround it.
+NUMBER_FORMS = {
+    "int": r"[+-]?[0-9]++",
+    "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+}
+
 CLAIM_SCHEMA = f"struct<{', '.join(f'{key}: variant' for key in REQUEST_KEYS)}>"
 
 
@@ -58,9 +64,9 @@ def _reading(key: str) -> str:
     text, number = f"string({value})", f"try_cast({value} AS DOUBLE)"
     if _kind(key) == "string":
         return f"IF(schema_of_variant({value}) = 'STRING', {text}, NULL)"
-    pattern = DIGITS_PATTERN if _kind(key) == "int" else DECIMAL_PATTERN
-    is_numeric = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') OR {text} RLIKE r'{pattern}'"
-    return f"IF({is_numeric}, {number}, NULL)"
+    pattern = rf"\A\p{{IsWhite_Space}}*+({NUMBER_FORMS[_kind(key)]})\p{{IsWhite_Space}}*+\z"
+    written = f"try_cast(regexp_extract({text}, r'{pattern}', 1) AS DOUBLE)"
+    return f"CASE schema_of_variant({value}) WHEN 'STRING' THEN {written} WHEN 'BOOLEAN' THEN NULL ELSE {number} END"
 
 
 def _typed(key: str) -> str:
@@ -119,31 +125,53 @@ def sent_to(requests: DataFrame, *endpoints: str) -> DataFrame:
     return requests.where(F.col("endpoint").isin(*(endpoints or (SINGLE_ENDPOINT, BATCH_ENDPOINT))))
 
 
-def check_requests(requests: DataFrame, limits: Limits = DEFAULTS.limits) -> DataFrame:
-    """Add each request's ``claims``, the ``invalid_indexes`` among them (from 1) and a ``status``.
+def _with_document(requests: DataFrame) -> DataFrame:
+    """Add ``document``, the body as a variant if it is one well-formed value, and ``too_large``.
 
-    A claim holds its typed attributes and its ``failures``. Values are checked only if no key is
-    missing. The status is 'no_claims_data' for a body without a usable object, 'not_a_list' if a
-    batch's claims are no list or an empty one, 'invalid_claims' or 'accepted'.
+    The few long bodies that Spark's parser refuses get a second chance, since it also refuses valid
+    JSON beyond its limits. They are ``too_large`` if even the values of the request keys exceed those.
     """
     # JSON lets a key repeat, with the last value counting; by default variants refuse that.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_batch = f"endpoint = '{BATCH_ENDPOINT}'"
     # The parser ignores text after the first value. In a list that goes on with the body's hash,
     # the hash comes second only if the body was exactly one value.
-    document = "try_parse_json('[' || body || ',' || xxhash64(body) || ']')"
-    is_whole = "try_variant_get(document, '$[1]', 'bigint') = xxhash64(body)"
+    wrapped = "try_parse_json('[' || body || ',' || xxhash64(body) || ']')"
+    whole = "IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(body), variant_get(wrapped, '$[0]'), NULL)"
+    refused_body = F.expr(f"IF(wrapped IS NULL AND octet_length(body) >= {SHORTEST_OVERSIZED}, body, NULL)")
+    numeric_keys = [key for key in REQUEST_KEYS if _kind(key) != "string"]
+    return (
+        barrier(requests.selectExpr("*", f"{wrapped} AS wrapped"))
+        .withColumn("reduced", reduced_body(refused_body, REQUEST_KEYS, numeric_keys))
+        .selectExpr(
+            *requests.columns,
+            f"coalesce({whole}, try_parse_json(reduced)) AS document",
+            "reduced IS NOT NULL AND try_parse_json(reduced) IS NULL AS too_large",
+        )
+    )
+
+
+def check_requests(requests: DataFrame, limits: Limits = DEFAULTS.limits) -> DataFrame:
+    """Add each request's ``claims``, the ``invalid_indexes`` among them (from 1) and a ``status``.
+
+    A claim holds its typed attributes and its ``failures``. Values are checked only if no key is
+    missing. The status is 'no_claims_data' for a body without a usable object, 'not_a_list' if a
+    batch's claims are no list or an empty one, 'invalid_claims' or 'accepted'. Without an ``endpoint``
+    column, a body is a batch if it has the key 'claims'.
+    """
+    has_claims = "variant_get(document, '$.claims') IS NOT NULL"
+    is_batch = f"endpoint = '{BATCH_ENDPOINT}'" if "endpoint" in requests.columns else has_claims
     has_keys = r"""body RLIKE r'\A\s*\{\s*"'"""
-    payload = f"IF({is_batch}, variant_get(document, '$[0].claims'), variant_get(document, '$[0]'))"
+    payload = f"IF({is_batch}, variant_get(document, '$.claims'), document)"
     sent_claims = (
         f"IF({is_batch}, try_cast(payload AS array<{CLAIM_SCHEMA}>), "
         f"nvl2(payload, array(try_cast(payload AS {CLAIM_SCHEMA})), NULL))"
     )
     parsed = (
-        requests.selectExpr("*", f"{document} AS document")
-        .selectExpr("*", f"IF({is_whole} AND {has_keys}, {payload}, NULL) AS payload")
+        _with_document(requests)
+        .selectExpr("*", f"IF({has_keys}, {payload}, NULL) AS payload")
         .selectExpr(
             *requests.columns,
+            "too_large",
             "payload IS NOT NULL AS has_payload",
             f"nvl({_checked_claims(sent_claims, limits)}, array()) AS claims",
         )
@@ -157,7 +185,7 @@ def check_requests(requests: DataFrame, limits: Limits = DEFAULTS.limits) -> Dat
     return (
         barrier(parsed)
         .selectExpr("*", f"array_compact({invalid}) AS invalid_indexes")
-        .selectExpr(*requests.columns, "claims", "invalid_indexes", f"{status} AS status")
+        .selectExpr(*requests.columns, "claims", "invalid_indexes", f"{status} AS status", "too_large")
     )
 
 
@@ -205,6 +233,7 @@ def refused(checked: DataFrame) -> DataFrame:
         F.expr("IF(status = 'invalid_claims', status, 'no_data') AS reason"),
         F.expr("size(invalid_indexes) AS invalid_count"),
         "status",
+        "too_large",
         _errors().alias("errors"),
         "body",
     )

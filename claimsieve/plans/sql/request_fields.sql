@@ -20,8 +20,8 @@ SELECT * EXCLUDE (claim),
        json_extract_string(claim, '/' || request_key) AS raw,
        request_key IN ('Service_Centre', 'Product_Age') AS whole,
        if(kind = 'VARCHAR', raw, NULL) AS word,
-       CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-              OR regexp_full_match(word, '-?\d+')
-              OR (NOT whole AND regexp_full_match(word, '-?\d+\.\d+'))
-            THEN if(whole, trunc(raw::DOUBLE), raw::DOUBLE) END AS number
+       regexp_extract(word, '^[\t-\r\x85\pZ]*(.*?)[\t-\r\x85\pZ]*$$', 1) AS trimmed,
+       CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN if(whole, trunc(raw::DOUBLE), raw::DOUBLE)
+            WHEN regexp_full_match(trimmed, if(whole, '[+-]?\d+', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+            THEN trimmed::DOUBLE END AS number
 FROM keyed

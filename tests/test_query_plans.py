@@ -47,13 +47,26 @@ def test_running_sums_over_rows_stay_within_slices(plan, name):
     assert windows and set(windows) == {"_slice"}
 
 
-@pytest.mark.parametrize(
-    "name", ["derive_features", "encode_new_claims", "validation_failure_counts", "roc_points", "high_risk_centres"]
-)
+@pytest.mark.parametrize("name", ["derive_features", "encode_new_claims", "roc_points", "high_risk_centres"])
 def test_no_cross_joins_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan(name))
 
 
+def test_python_sees_only_the_long_bodies_that_spark_could_not_parse(plan):
+    counts = plan("validation_failure_counts")
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", counts)
+    (argument,) = re.findall(r"Arguments: \[reduce_bodies\((.*)", counts)
+    assert "isnull(wrapped" in argument and ">= 1000" in argument
+
+
+def test_the_investigation_summary_joins_once_and_stores_nothing(spark, small_dir, capsys):
+    summary = JOBS["investigation_summary"](spark, small_dir)
+    summary.collect()
+    summary.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+    assert all(small_dir in file for file in summary.inputFiles())
+
+
 def test_a_lookup_table_beyond_the_size_limit_is_joined_by_shuffle(plan, request):
     assert "SortMergeJoin" not in plan("centre_risk_lookup")
     request.getfixturevalue("large_lookups")

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsieve.operators import requests
 from claimsieve.plans import intake
@@ -12,6 +13,7 @@ from tests.comparing import run_sql, stored
 from tests.tables import NOON, VALID_CLAIM, corrupted
 
 VALID = json.dumps(VALID_CLAIM)
+HUGE_VALUE = VALID.replace("12000.5", "9" * 1001)
 
 # A key, its value as JSON text, the attribute that results, and the problem if there is one.
 VALUES = [
@@ -22,9 +24,16 @@ VALUES = [
     ("Claim_Value", "100000.01", 100000.01, "out_of_range"),
     ("Claim_Value", "1e400", None, "out_of_range"),
     ("Claim_Value", f'"{"9" * 400}"', None, "out_of_range"),
-    ("Claim_Value", '"1e3"', None, "not_a_number"),
+    ("Claim_Value", "9" * 1001, None, "out_of_range"),
+    ("Claim_Value", f"12.5{'0' * 1001}", 12.5, None),
+    ("Claim_Value", '"1e3"', 1000.0, None),
+    ("Claim_Value", '"+2.5E-1"', 0.25, None),
+    ("Claim_Value", '".5"', 0.5, None),
+    ("Claim_Value", '"5."', 5.0, None),
+    ("Claim_Value", '"1e999"', None, "out_of_range"),
+    *(("Claim_Value", f'"{text}"', None, "not_a_number") for text in ("", ".", "1e", "1 2", "5d", "0x10", "1_0")),
     ("Claim_Value", '"NaN"', None, "not_a_number"),
-    ("Claim_Value", '"12\\n"', None, "not_a_number"),
+    ("Claim_Value", '"\\u00a0\\u2003 12\\n"', 12.0, None),
     ("Claim_Value", "true", None, "not_a_number"),
     ("Claim_Value", "null", None, "not_a_number"),
     ("Claim_Value", "[5]", None, "not_a_number"),
@@ -32,6 +41,9 @@ VALUES = [
     ("Product_Age", "-0.9", 0, None),
     ("Product_Age", "3650.9", 3650, None),
     ("Product_Age", '"0045"', 45, None),
+    ("Product_Age", '" +45 "', 45, None),
+    ("Product_Age", '"1e2"', None, "not_a_number"),
+    ("Product_Age", "-" + "9" * 5000, None, "out_of_range"),
     ("Product_Age", '"-1"', -1, "out_of_range"),
     ("Product_Age", "2147483647.5", 2**31 - 1, "out_of_range"),
     ("Product_Age", "2147483648", None, "out_of_range"),
@@ -47,6 +59,7 @@ VALUES = [
     ("Region", "null", None, "not_allowed"),
     ("City", "null", None, None),
     ("City", "12", None, None),
+    ("City", "9" * 1001, None, None),
     ("City", '" a \\"b\\" "', ' a "b" ', None),
 ]
 
@@ -65,6 +78,11 @@ BODIES = [
     *(("predict_batch", f'{{"claims": {x}}}', "not_a_list", []) for x in ("null", "[]", '"[1]"', VALID)),
     ("predict_batch", f'{{"claims": 1, "claims": [{VALID}, {VALID}]}}', "accepted", [0, 0]),
     ("predict_batch", json.dumps({"claims": [None, VALID_CLAIM, VALID, []]}), "invalid_claims", [13, 0, 13, 13]),
+    # Valid JSON beyond the limits of Spark's parser, and invalid JSON of the same size.
+    ("predict_batch", f'{{"claims": [{VALID}, {HUGE_VALUE}, 7]}}', "invalid_claims", [0, 1, 13]),
+    ("predict", f'{VALID[:-1]}, "deep": {"[" * 50_000}{"]" * 50_000}}}', "accepted", [0]),
+    ("predict", f'{VALID[:-1]}, "deep": {"[" * 2000},{"]" * 2000}}}', "no_claims_data", []),
+    ("predict", f'{VALID[:-1]}, "{"k" * 50_001}": 1}}', "accepted", [0]),
 ]
 
 
@@ -129,6 +147,14 @@ def test_corrupted_bodies_are_read_as_python_reads_them(spark):
             assert isinstance(value, str) or claim.claim_value == (value if type(value) in (int, float) else None)
 
 
+def test_a_huge_remark_is_ignored_and_a_huge_city_is_reported(spark):
+    body = F.format_string(f'{VALID[:-1]}, "%s": "%s"}}', "key", F.expr("repeat('x', length)"))
+    table = local_table(spark, [("remark", 21_000_000), ("City", 21_000_000)], "key string, length int").coalesce(1)
+    table = table.select(body.alias("body"))
+    outcomes = requests.check_requests(table).select("status", "too_large").collect()
+    assert outcomes == [("accepted", False), ("no_claims_data", True)]
+
+
 def test_values_are_checked_only_when_no_key_is_missing(spark):
     claim = {key: value for key, value in VALID_CLAIM.items() if key != "City"} | {"Area": "Moon"}
     (request,) = check(spark, [("predict", json.dumps(claim))])
