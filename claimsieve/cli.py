@@ -14,6 +14,8 @@ from claimsieve.sources.storage import write_table
 log = logging.getLogger("claimsieve")
 
 PREVIEW_ROWS = 20
+# Flags that name a further input, and the parameter by which a job takes it.
+INPUTS = {"csv": "csv_path", "json": "json_path", "model": "model_path"}
 # Short flags for the parameters of the ledger analysis: group of settings, name and type.
 SHORTCUTS = {
     "--early-failure-days": ("ledger", "early_failure_days", int),
@@ -33,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
-    parser.add_argument("--data", help="folder of the input tables")
+    parser.add_argument("--data", help="folder of the input tables, or catalog:<database>")
     parser.add_argument("--out", help="folder for everything that the job writes")
     parser.add_argument(
         "--save-result",
@@ -41,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
         help="write the result to <out>/results/<job>; always done for jobs that write nothing themselves",
     )
     parser.add_argument("--csv", help="CSV exports to read in place of the table of labelled claims")
+    parser.add_argument("--json", help="JSON files of claims to score")
+    parser.add_argument("--model", help="folder of the saved model to score with")
     parser.add_argument("--config", help="TOML file with [paths], [spark] options and any settings")
     parser.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="one setting, as a line of TOML"
@@ -81,20 +85,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
-    data_dir, out_dir, csv_path = (getattr(arguments, name) or paths.get(name) for name in ("data", "out", "csv"))
-    if arguments.csv and "csv_path" not in accepted:
-        parser.error(f"{arguments.job} does not read CSV exports")
-    if not data_dir and not (csv_path and "csv_path" in accepted):
+    data_dir, out_dir = (getattr(arguments, name) or paths.get(name) for name in ("data", "out"))
+    for flag, parameter in INPUTS.items():
+        if getattr(arguments, flag) and parameter not in accepted:
+            parser.error(f"{arguments.job} has no use for --{flag}")
+    inputs = {name: getattr(arguments, flag) or paths.get(flag) for flag, name in INPUTS.items() if name in accepted}
+    if not (data_dir or inputs.get("csv_path") or inputs.get("json_path")):
         parser.error("name the folder of the input tables with --data or under [paths]")
     if arguments.save_result and not out_dir:
         parser.error("--save-result needs an output folder")
-    options = {"out_dir": out_dir, "csv_path": csv_path, "settings": settings}
+    options = {"out_dir": out_dir, "settings": settings} | inputs
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
         spark = create_session(f"claimsieve {arguments.job}", arguments.master, spark_options)
-        result = job(spark, data_dir, **{name: options[name] for name in options if name in accepted})
+        result = job(spark, data_dir or "", **{name: options[name] for name in options if name in accepted})
         if out_dir and (arguments.save_result or "out_dir" not in accepted):
             result = write_table(result, f"{out_dir}/results/{arguments.job}")
         result.show(PREVIEW_ROWS, truncate=40)

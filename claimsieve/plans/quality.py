@@ -4,13 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.columns import LABEL, NUMERIC_ATTRIBUTES, ROW_ID
+from claimsieve.columns import LABEL, LABELLED_TYPES, NUMERIC_ATTRIBUTES, ROW_ID
 from claimsieve.operators import cleaning, profiling
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources import csv_exports
 from claimsieve.sources.storage import (
     materialize,
     output_folder,
+    scratch_scope,
     write_document,
     write_table,
     write_tables,
@@ -25,15 +26,20 @@ def load_warranty_csv(
 ) -> DataFrame:
     """Turn CSV exports into typed claims: the files at ``csv_path``, or else the table of their lines.
 
-    Writes ``csv_claims``, and ``csv_quarantine`` with file, line number and reason of each bad line.
+    The table has the columns in their usual order. Files may have them in any, and are read by the
+    names in their headers, in any case. Writes ``csv_claims``, and ``csv_quarantine`` with file, line
+    number and reason of each bad line.
     """
-    if csv_path:
-        lines = csv_exports.read_lines(spark, csv_path)
-    else:
-        lines = read_table(spark, data_dir, "warranty_csv")
-    claims, malformed = csv_exports.load_claims(fill_cores(lines))
-    tables = {"csv_claims": claims, "csv_quarantine": malformed}
-    return write_tables(spark, tables, output_folder(spark, out_dir))["csv_claims"]
+    folder = output_folder(spark, out_dir)
+    with scratch_scope(spark):
+        if csv_path:
+            lines = fill_cores(csv_exports.read_lines(spark, csv_path))
+            parsed = csv_exports.parse_by_header(lines, LABELLED_TYPES, ignore_case=True)
+        else:
+            parsed = csv_exports.parse_lines(fill_cores(read_table(spark, data_dir, "warranty_csv")))
+        claims, malformed = csv_exports.sort_out(parsed)
+        tables = {"csv_claims": claims.select("line_id", *LABELLED_TYPES), "csv_quarantine": malformed}
+        return write_tables(spark, tables, folder)["csv_claims"]
 
 
 def write_quality_report(claims: DataFrame, folder: str, distinct: DataFrame | None = None) -> DataFrame:
