@@ -9,7 +9,7 @@ from claimsieve.operators import requests
 from claimsieve.parallel import run_together
 from claimsieve.plans.scoring import serving_model
 from claimsieve.settings import DEFAULTS, Settings
-from claimsieve.sources.storage import materialize, output_folder
+from claimsieve.sources.storage import materialize, output_folder, read_document, write_document
 from claimsieve.sources.tables import fill_cores, read_stream
 from claimsieve.streaming.micro_batches import DeliveryLog, append_batch, read_or_empty, run_stream
 
@@ -57,7 +57,7 @@ def stream_rejected_requests(
 
     def route(checked: DataFrame) -> dict[str, DataFrame]:
         return {
-            "accepted": requests.accepted(checked).drop("invalid_indexes", "status"),
+            "accepted": requests.accepted(checked).drop("invalid_indexes", "status", "too_large"),
             "rejected": requests.refused(checked),
         }
 
@@ -66,14 +66,22 @@ def stream_rejected_requests(
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Score incoming single-claim requests with the saved model, and return all predictions so far.
 
-    Appends to ``predictions``, which keeps each body as sent, and ``rejected`` below ``live_scoring``.
+    Appends to ``predictions``, which keeps each body as sent, and ``rejected`` below ``live_scoring``. A
+    resumed stream keeps the model version that it began with, until ``model_path`` names another.
     """
-    model = serving_model(spark, data_dir, out_dir, settings)
     folder = f"{output_folder(spark, out_dir)}/live_scoring"
+    model_path = model_path or read_document(spark, f"{folder}/model.json")
+    model = serving_model(spark, data_dir, out_dir, settings, model_path)
+    write_document(spark, f"{folder}/model.json", model.version)
 
     def route(checked: DataFrame) -> dict[str, DataFrame]:
         claims = requests.request_claims(requests.accepted(checked), "received_at", "body")

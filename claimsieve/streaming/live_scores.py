@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.operators import investigations, ledger, score_feed
-from claimsieve.operators.lookups import shuffle_partitions
+from claimsieve.operators import investigations, score_feed
 from claimsieve.parallel import run_together
 from claimsieve.settings import DEFAULTS, Settings
-from claimsieve.sources.storage import exists, output_folder, write_table
+from claimsieve.sources.storage import exists, materialize, output_folder, write_table
 from claimsieve.sources.tables import read_stream, read_table
-from claimsieve.streaming.micro_batches import DeliveryLog, RunningTable, read_or_empty, run_stream
+from claimsieve.sources.versions import AlternatingTable
+from claimsieve.streaming.micro_batches import DeliveryLog, read_or_empty, run_stream
+from claimsieve.streaming.queue_state import CurrentScores, Reserve
 
 SUMMARY_SCHEMA = (
     "hour_start timestamp, total_scores bigint, fraud_detected bigint, high_risk_scores bigint, "
@@ -26,13 +27,16 @@ def stream_hourly_score_summary(
     """
     folder = f"{output_folder(spark, out_dir)}/live_hourly"
     deliveries = DeliveryLog(f"{folder}/delivered", "update_id", "scored_at")
-    totals = RunningTable(f"{folder}/totals")
+    totals = AlternatingTable(spark, f"{folder}/totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = deliveries.unseen(batch, batch_id)
 
         def refresh() -> None:
-            hours = totals.fold_in(score_feed.hourly_counts(fresh, settings.risk), batch_id, score_feed.add_up_hours)
+            counts = score_feed.hourly_counts(fresh, settings.risk)
+            if earlier := totals.latest(before=batch_id):
+                counts = score_feed.add_up_hours(counts.unionByName(earlier.rows))
+            hours = totals.write(counts, batch_id)
             write_table(score_feed.hourly_summary(hours), f"{folder}/summary")
 
         run_together(batch.sparkSession, [refresh, lambda: deliveries.record(fresh, batch_id)])
@@ -47,39 +51,25 @@ def stream_investigation_queue(
 ) -> DataFrame:
     """Keep the list of the most suspect claims in step with the score feed.
 
-    Below ``live_queue``, ``current_scores`` has one row per rescored claim, which overrides the
-    score table, and ``queue`` is the list. A lowered score can admit any other claim, so all valid
-    claims stay candidates. They are partitioned once and cached, and a batch shuffles scores only.
+    Below ``live_queue``, ``queue`` is the list, and ``CurrentScores`` reads ``current_scores`` as one row
+    per claim. A batch costs about as much as its own rows: it looks up just the claims that it names,
+    and merges them into a ``Reserve`` of the leading claims.
     """
     folder = f"{output_folder(spark, out_dir)}/live_queue"
-    current_scores = RunningTable(f"{folder}/current_scores")
-    claims = ledger.valid_claims(read_table(spark, data_dir, "claims")).select("claim_id", "claim_amount")
-    by_claim = claims.repartition(shuffle_partitions(claims), "claim_id")
-    candidates = (
-        ledger.with_scores(by_claim, read_table(spark, data_dir, "claim_scores"))
-        .sortWithinPartitions("claim_id")
-        .cache()
-    )
-
-    def publish(scored: DataFrame) -> None:
-        queue = investigations.investigation_queue(scored.where("fraud_score > 0"), settings)
+    scores = CurrentScores(spark, f"{folder}/current_scores")
+    scores.begin_with(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "claim_scores"))
+    reserve = Reserve(AlternatingTable(spark, f"{folder}/reserve"), settings.ledger.top_k)
+
+    def publish(leading: DataFrame) -> None:
+        queue = investigations.investigation_queue(leading, settings)
         write_table(queue.select(*QUEUE_COLUMNS), f"{folder}/queue")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rescored = current_scores.fold_in(batch, batch_id, score_feed.latest_updates)
-        publish(
-            candidates.join(rescored, "claim_id", "left").selectExpr(
-                "claim_id", "claim_amount", "coalesce(score, fraud_score) AS fraud_score"
-            )
-        )
-
-    try:
-        # Only a filled cache tells the planner how it is partitioned.
-        candidates.count()
-        updates = read_stream(spark, data_dir, "score_updates", settings.streams.batch_bytes)
-        run_stream(updates, handle, folder, settings.streams)
-        if not exists(spark, f"{folder}/queue"):
-            publish(candidates)
-    finally:
-        candidates.unpersist()
+        changed = scores.apply(materialize(score_feed.latest_updates(batch)), batch_id)
+        publish(reserve.update(changed, batch_id, scores.flagged))
+
+    updates = read_stream(spark, data_dir, "score_updates", settings.streams.batch_bytes)
+    run_stream(updates, handle, folder, settings.streams)
+    if not exists(spark, f"{folder}/queue"):
+        publish(scores.flagged())
     return spark.read.parquet(f"{folder}/queue")

@@ -4,15 +4,20 @@ After a stop, Spark repeats the unfinished batch with the same id and the same r
 here depends on earlier batches only and replaces what its own batch wrote before.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+import operator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsieve.settings import StreamSettings
-from claimsieve.sources.storage import exists, local_table, locate, materialize, scratch_scope, write_table
+from claimsieve.sources.storage import exists, local_table, materialize, scratch_scope, write_table
 
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+# The event times of a batch are covered by at most this many ranges.
+TIME_RANGES = 37
 
 
 def run_stream(
@@ -50,57 +55,76 @@ def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*empty.columns)
 
 
+@dataclass(frozen=True)
+class LevelledLog:
+    """Rows that every batch adds to, kept in a logarithmic number of sorted tables.
+
+    After n batches, the table ``level=k`` is live if bit k of n is set, and holds 2**k of them. A batch
+    thus merges the levels below the lowest free one into that. It never writes to a live level, so
+    it can be repeated, and since the levels are reused, nothing needs deleting.
+    """
+
+    folder: str
+    schema: str
+    order_by: Sequence[str]
+
+    def _read(self, spark: SparkSession, levels: Sequence[int]) -> DataFrame:
+        paths = [f"{self.folder}/level={level}" for level in levels]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else local_table(spark, [], self.schema)
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches. Filters on the leading sort column skip most of each level."""
+        return self._read(spark, [level for level in range(batch_id.bit_length()) if batch_id >> level & 1])
+
+    def add(self, rows: DataFrame, batch_id: int, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add a batch's rows; ``compact`` may drop those that later ones have made obsolete."""
+        level = (~batch_id & (batch_id + 1)).bit_length() - 1
+        lower = self._read(rows.sparkSession, range(level))
+        merged = lower.unionByName(rows.select(*lower.columns))
+        if compact and level:
+            merged = compact(merged)
+        write_table(merged.orderBy(*self.order_by), f"{self.folder}/level={level}")
+
+
 @dataclass(frozen=True)
 class DeliveryLog:
-    """The ids that a stream has delivered, partitioned by the day of their event time.
+    """The ids that a stream has delivered, sorted by their event time.
 
-    A redelivery has the same event time as the original, so a batch is compared only with the days
-    that it touches, not with the whole history.
+    A redelivery has the same event time as the original, so a batch is compared only with the
+    stretches of time that it touches, not with the whole history.
     """
 
-    table: str
+    folder: str
     id_column: str
     time_column: str
 
     @property
-    def _day(self) -> str:
-        return f"unix_micros({self.time_column}) DIV {MICROS_PER_DAY} AS day"
+    def _log(self) -> LevelledLog:
+        schema = f"{self.time_column} bigint, {self.id_column} bigint"
+        return LevelledLog(self.folder, schema, [self.time_column, self.id_column])
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's rows that no earlier batch delivered, each once, as a stored table."""
-        spark = batch.sparkSession
         rows = materialize(batch.distinct())
         if batch_id == 0:
             return rows
-        days = [f"{self.table}/day={row.day}" for row in rows.selectExpr(self._day).distinct().collect()]
-        known_days = [folder for folder in days if exists(spark, folder)]
-        if not known_days:
-            return rows
-        earlier = spark.read.parquet(*known_days).where(f"batch_id < {batch_id}")
-        return materialize(rows.join(earlier, self.id_column, "anti"))
+        return materialize(rows.join(self.possible_originals(rows, batch_id), self.id_column, "anti"))
+
+    def possible_originals(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier deliveries within the times and ids of the rows. A late row gets a range of its own."""
+        entries = self._entries(rows)
+        extremes = [extreme(name) for name in entries.columns for extreme in (F.min, F.max)]
+        stretches = entries.groupBy(F.expr(f"pmod({self.time_column} DIV {MICROS_PER_HOUR}, {TIME_RANGES})"))
+        within = [
+            F.col(self.time_column).between(first, last) & F.col(self.id_column).between(least, greatest)
+            for _, first, last, least, greatest in stretches.agg(*extremes).collect()
+        ]
+        return self._log.before(rows.sparkSession, batch_id).where(reduce(operator.or_, within, F.lit(False)))
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """Note the rows as delivered. Doing so twice for a batch does no harm."""
-        entries = rows.selectExpr(self.id_column, f"{batch_id}L AS batch_id", self._day)
-        entries.hint("rebalance", "day").write.parquet(self.table, mode="append", partitionBy="day")
+        self._log.add(self._entries(rows), batch_id)
 
-
-@dataclass
-class RunningTable:
-    """A table that every batch folds its rows into, stored as one version per batch."""
-
-    folder: str
-    _written: list[int] = field(default_factory=list)
-
-    def fold_in(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write and return ``combine`` of the previous version together with ``rows``."""
-        spark = rows.sparkSession
-        if batch_id > 0:
-            rows = rows.unionByName(spark.read.parquet(f"{self.folder}/batch_id={batch_id - 1}"))
-        current = append_batch(combine(rows), self.folder, batch_id)
-        # A repeated batch needs its predecessor. Versions before that go, if this run wrote them.
-        self._written.append(batch_id)
-        while self._written[0] < batch_id - 1:
-            file_system, outdated = locate(spark, f"{self.folder}/batch_id={self._written.pop(0)}")
-            file_system.delete(outdated, True)
-        return current
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        # Parquet keeps statistics for whole numbers, but not for Spark's default timestamps.
+        return rows.select(F.unix_micros(self.time_column).alias(self.time_column), self.id_column)

@@ -1,14 +1,18 @@
 """The live jobs end with the same result however the rows arrive and wherever they stop."""
 
 import random
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimsieve.settings import DEFAULTS
-from claimsieve.streaming import live_requests, live_scores, micro_batches
+from claimsieve.sources.storage import local_table
+from claimsieve.streaming import live_requests, live_scores, micro_batches, queue_state
+from claimsieve.streaming.queue_state import CurrentScores
 from tests.comparing import assert_matches_definition, stored
 from tests.tables import NOON, odd_tables, write_file, write_tables
 
@@ -76,11 +80,48 @@ def test_queue_follows_lowered_scores_but_not_late_ones(spark, tmp_path, out_dir
     assert queue() == ["b", "c"]
 
 
-def test_running_table_removes_only_old_versions_of_its_own_run(spark, tmp_path):
-    ones = spark.range(1).selectExpr("1L AS total")
-    for run in ([0], [1, 2, 3, 4]):
-        table = micro_batches.RunningTable(str(tmp_path))
-        for batch_id in run:
-            current = table.fold_in(ones, batch_id, lambda rows: rows.selectExpr("sum(total) AS total"))
-    assert current.first().total == 5
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["batch_id=0", "batch_id=3", "batch_id=4"]
+def test_queue_is_kept_by_small_steps_and_survives_an_exhausted_reserve(spark, tmp_path, out_dir, monkeypatch):
+    ids = [f"C{number:04d}" for number in range(5000)]
+    claims = [(key, 1, "Hub", "TV", NOON.date(), NOON.date(), Decimal(1 + int(key[-1]) % 3), None) for key in ids]
+    scores = [(key, Decimal(900 - number // 50) / 1000) for number, key in enumerate(ids)]
+    data_dir = write_tables(tmp_path, claims=claims, claim_scores=scores)
+    full_rankings = []
+    flagged = CurrentScores.flagged
+    monkeypatch.setattr(CurrentScores, "flagged", lambda self: full_rankings.append(self) or flagged(self))
+
+    def rescore(number: int, keys: list[str], score: str) -> int:
+        """Resume with one more delivery, and tell how many rows of scores were written for it."""
+        folder = Path(out_dir, "live_queue", "current_scores")
+        before = set(folder.rglob("*.parquet"))
+        updates = [(10_000 * number + place, key, Decimal(score), NOON) for place, key in enumerate(keys)]
+        deliver(tmp_path, "score_updates", number, updates)
+        queue = live_scores.stream_investigation_queue(spark, data_dir, out_dir=out_dir)
+        assert_matches_definition(queue.toArrow(), "stream_investigation_queue", data_dir)
+        return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+    rescore(0, ids[:1], "0")
+    assert rescore(1, ids[-1:], "1") == 2
+    assert len(full_rankings) == 1
+    rescore(2, ids[: 500 * queue_state.RESERVE_FACTOR - 100], "0.001")
+    assert len(full_rankings) == 2
+    rescore(3, [ids[7], "unknown"], "0.95")
+    assert len(full_rankings) == 2
+    current = CurrentScores(spark, f"{out_dir}/live_queue/current_scores").read().collect()
+    assert sorted(row.claim_id for row in current) == [*ids, "unknown"]
+    assert len(list(Path(out_dir, "live_queue", "reserve").iterdir())) == 2
+
+
+def test_delivery_log_stays_in_few_files_and_knows_very_late_repeats(spark, tmp_path):
+    log = micro_batches.DeliveryLog(str(tmp_path), "id", "sent_at")
+
+    def deliveries(*numbers: int):
+        return local_table(spark, [(n, NOON + timedelta(hours=n)) for n in numbers], "id bigint, sent_at timestamp")
+
+    for batch_id in range(50):
+        log.record(deliveries(batch_id), batch_id)
+    log.record(deliveries(49), 49)
+    assert [row.id for row in log.unseen(deliveries(0, 31, 49, 50, 50), 50).collect()] == [50]
+    assert [row.id for row in log.possible_originals(deliveries(0, 50), 50).collect()] == [0]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(log.possible_originals(deliveries(0), 50).inputFiles()) <= (50).bit_count() * partitions
+    assert len(list(tmp_path.iterdir())) == (50).bit_length()
