@@ -54,7 +54,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = MATCH_BYTES, batches
 def repeated_spans(suspects: DataFrame, texts: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """The ``spans`` of each ``key`` that are truly repeated, given suspects from ``SuffixIndex.add``."""
     wanted = suspects.groupBy("key").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("wanted"))
-    cut_out = "transform(sort_array(wanted), it -> (it.anchor, it.start, substring(bytes, it.start + 1, it.end - it.start)))"
+    cut_out = """transform(
+        sort_array(wanted), it -> (it.anchor, it.start, substring(bytes, it.start + 1, it.end - it.start))
+    )"""
     occurrences = store(
         texts.join(wanted.hint("shuffle_hash"), "key")
         .selectExpr("key", f"inline({_with_bytes(cut_out)}) AS (anchor, start, passage)")

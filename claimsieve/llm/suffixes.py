@@ -37,7 +37,8 @@ _POSITION_BITS = np.uint64(2**32 - 1)
 
 def entry_batch(entries: np.ndarray) -> pa.RecordBatch:
     """Entries as one binary column, whose byte order is the order of the suffix array."""
-    return pa.record_batch({"entry": binary_array(entries.view(np.uint8), ENTRY.itemsize * np.arange(len(entries) + 1))})
+    bounds = ENTRY.itemsize * np.arange(len(entries) + 1)
+    return pa.record_batch({"entry": binary_array(entries.view(np.uint8), bounds)})
 
 
 def sample_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,8 @@ def test_odd_rows(spark):
     rows = [(1, 3), (1, 3), (None, 2), (2, None), (3, 0), (4, -5)]
     table = local_table(spark, rows, LENGTH_SCHEMA).withColumns({"piece": F.lit(9), "key": F.lit(9)})
     placements = packing.pack(table, COSTS).collect()
-    assert sorted((row.doc_id, row.n_tokens) for row in placements if row.sequence_id is None) == [(2, 0), (3, 0), (4, 0)]
+    unplaced = [(row.doc_id, row.n_tokens) for row in placements if row.sequence_id is None]
+    assert sorted(unplaced) == [(2, 0), (3, 0), (4, 0)]
     assert assert_tight([row for row in placements if row.n_tokens], COSTS) == 1
     assert packing.pack(table.limit(0), COSTS).count() == 0
 

@@ -40,7 +40,7 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_base_spans_equal_plain_regex_matches(spark):
     draw = random.Random(8)
-    parts = ["a@b.c", "@", ".", ".", " ", "-", "_", "+", "(", "1", "25", "256", "0007", "1.2.3", "4111111111111111", "🙂"]
+    parts = ["a@b.c", *"@.. -_+(1", "25", "256", "0007", "1.2.3", "4111111111111111", "🙂"]
     texts = [
         *ODD_TEXTS[:-1],
         *("".join(draw.choices(parts, k=size % 30)) for size in range(1500)),
@@ -65,7 +65,8 @@ def test_redaction_adds_supported_spans_and_leaves_clean_text_alone(spark):
         'password=n0tAreal0ne and token = "0123456789abcdef0123"': 'password=[SECRET] and token = "[SECRET]"',
         "Dear Maria Example, as Mr. Quill Madeupson said": "Dear [NAME], as Mr. [NAME] said",
     }
-    clean = [*ODD_TEXTS, filler, "the Apache License, Version 2.0", "order 1234567 of 2026-01-02", "commit 0a1b2c3d4e5f"]
+    look_alikes = ["the Apache License, Version 2.0", "order 1234567 of 2026-01-02", "commit 0a1b2c3d4e5f"]
+    clean = [*ODD_TEXTS, filler, *look_alikes]
     docs = documents(spark, [*redactions, *clean, *redactions], ids=[*range(len(redactions) + len(clean)), *[None] * 7])
     redacted = pii.redact_documents(docs)
     assert redacted.columns == docs.columns

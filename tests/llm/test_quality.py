@@ -74,7 +74,8 @@ def test_scores_equal_the_recursive_definition(spark, monkeypatch, order, min_co
 def test_held_out_labels_are_predicted(spark, medium_dir):
     labels = jobs.read_table(spark, medium_dir, "labels")
     verdicts = quality.classify(jobs.read_table(spark, medium_dir, "documents"), labels.where("doc_id % 3 != 0"))
-    outcomes = Counter((row.quality, row.kept) for row in verdicts.join(labels.where("doc_id % 3 = 0"), "doc_id").collect())
+    held_out = verdicts.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    outcomes = Counter((row.quality, row.kept) for row in held_out)
     assert outcomes[1, True] >= 0.98 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] >= 0.85 * (outcomes[0, False] + outcomes[0, True]) > 0
 

@@ -36,9 +36,10 @@ def test_removal_equals_counting_every_window(spark, monkeypatch, request, crowd
         monkeypatch.setattr(suffix_index, "ENTRIES_PER_FILE", 400)
     draw, shared = random.Random(4), prose("shared", 120)
     letters = "".join(draw.choices("abcdefgh", k=400))
+    excerpts = [shared[draw.randrange(200) :][: draw.randrange(150, 400)] for _ in range(60)]
     texts = [
         *ODD_TEXTS,
-        *(f"{prose(n, 40)}{shared[draw.randrange(200) :][: draw.randrange(150, 400)]}{prose(-n, 40)}" for n in range(60)),
+        *(f"{prose(seed, 40)}{excerpt}{prose(-seed, 40)}" for seed, excerpt in enumerate(excerpts)),
         *(edited(prose("near", 400), seed, 4) for seed in range(5)),
         *(f"{mark}{letters[:200]}{mark}" for mark in "<>"),
         *(f"{mark}{letters[201:]}{mark}" for mark in "<>"),
@@ -57,7 +58,8 @@ def test_repeated_and_null_ids_are_documents_of_their_own(spark):
     copied, unique = prose(1, 50), prose(2, 50)
     docs = documents(spark, [copied, copied, unique, None], ids=[1, 1, 1, None])
     rows = remove_repeated_passages(docs, batches=1).collect()
-    assert Counter((row.doc_id, row.remaining) for row in rows) == {(1, b""): 2, (1, unique.encode()): 1, (None, b""): 1}
+    remaining = Counter((row.doc_id, row.remaining) for row in rows)
+    assert remaining == {(1, b""): 2, (1, unique.encode()): 1, (None, b""): 1}
 
 
 def test_no_rows(spark):

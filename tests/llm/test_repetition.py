@@ -34,7 +34,8 @@ def plain_measures(text: str | None) -> dict[str, int]:
 
 def test_measures_equal_a_plain_count(spark):
     draw = random.Random(1)
-    noisy = ["".join(draw.choices(["a ", "b ", "é ", "\n", "longer-than-eight "], k=size)) for size in range(0, 400, 7)]
+    parts = ["a ", "b ", "é ", "\n", "longer-than-eight "]
+    noisy = ["".join(draw.choices(parts, k=size)) for size in range(0, 400, 7)]
     texts = [*ODD_TEXTS, *noisy, "same " * 5000, "a b\na b\n\n\n \n \na b \na b", *[prose(1, 300_000)] * 2]
     measured = documents(spark, texts).select("doc_id", repetition.measure("text").alias("measures"))
     assert [row.measures.asDict() for row in by_id(measured)[:-1]] == [plain_measures(text) for text in texts[:-1]]

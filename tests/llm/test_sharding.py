@@ -26,7 +26,7 @@ def test_job_cuts_the_prefix_sums_at_equal_targets(spark, medium_dir):
 def test_repeated_rows_and_null_sizes_are_spread_evenly(spark):
     docs = documents(spark, [None] * 60, ids=[None] * 10 + [7] * 50).withColumn("shard", F.lit("stale"))
     placed = sharding.assign_shards(docs, F.col("n_chars"), ["doc_id"], 4).collect()
-    assert sorted((row.shard, row.slot) for row in placed) == [(shard, slot) for shard in range(4) for slot in range(15)]
+    assert sorted((row.shard, row.slot) for row in placed) == [divmod(rank, 15) for rank in range(60)]
     assert {row.shard for row in placed if row.doc_id is None} == {0}
     assert {row["size"] for row in placed} == {"mine"}
 
