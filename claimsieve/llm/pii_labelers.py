@@ -115,6 +115,13 @@ def _has_digit(text: Column) -> Column:
 _UNITS = "usd eur dollars euros bytes kb mb gb km kg ms people times"
 _REFERENCES = "order invoice isbn issn doi sku serial tracking version"
 _PHONE_CUES = "phone tel telephone mobile cell fax call telefon téléphone teléfono"
+_CARD_LABELERS = (
+    _valid(lambda value: _passes_luhn(value, min_digits=13)),
+    # Every third number starts like some card, so an issuer counts only along with a right check digit.
+    _listed(lambda value: F.when(_passes_luhn(value, min_digits=13), _prefixes(value)), CARD_ISSUER_PREFIXES),
+    _preceded_by("card visa mastercard amex karte kreditkarte carte tarjeta", _REFERENCES),
+    _followed_by("exp expires expiry cvv cvc", _UNITS),
+)
 
 KINDS = (
     Kind(
@@ -145,12 +152,7 @@ KINDS = (
         "card",
         r"[0-9](?:[ -]?[0-9])++",
         hint=_has_digit,
-        labelers=(
-            _valid(lambda value: _passes_luhn(value, min_digits=13)),
-            _listed(lambda value: F.when(F.length(value) >= 13, _prefixes(value)), CARD_ISSUER_PREFIXES),
-            _preceded_by("card visa mastercard amex karte kreditkarte carte tarjeta", _REFERENCES),
-            _followed_by("exp expires expiry cvv cvc", _UNITS),
-        ),
+        labelers=_CARD_LABELERS,
         certain=lambda value: _passes_luhn(value, min_digits=16),
     ),
     Kind(
@@ -159,12 +161,19 @@ KINDS = (
         hint=lambda text: text.contains("+"),
         labelers=(
             _valid(_is_dialable),
-            _listed(lambda value: F.when(F.length(value) >= 8, _prefixes(_digits(value))), CALLING_CODES),
+            _listed(lambda value: F.when(F.length(_digits(value)) >= 8, _prefixes(_digits(value))), CALLING_CODES),
             _preceded_by(_PHONE_CUES, "utc gmt"),
             _followed_by("ext mobile home office", _UNITS),
         ),
         certain=_is_dialable,
     ),
+    # A card number next to further digits, such as its expiry date, which the greedy pattern takes in too.
+    Kind(
+        "payment",
+        r"[0-9](?<![0-9]{2})[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        hint=_has_digit,
+        labelers=_CARD_LABELERS,
+    ),
     Kind(
         "number",
         r"[A-Z(0-9](?<![\w+.-].)[A-Z]?[0-9][ ().0-9-]{5,}[0-9]",

@@ -61,13 +61,14 @@ def test_redaction_adds_supported_spans_and_leaves_clean_text_alone(spark):
         f"🙂 {filler} +1 (202) 555-0143 {filler} 4111-1111-1111-1111": f"🙂 {filler} [PHONE] {filler} [CARD]",
         "root@192.0.2.7 and +12 345 192.0.2.7@example.org!": "[EMAIL] and [PHONE][EMAIL]!",
         "Call me at (202) 555-0199 today": "Call me at [NUMBER] today",
+        "paid by 4111111111111111 12/28": "paid by [PAYMENT] 12/28",
         "Amex card 3782 822463 10005 expires soon": "Amex card [CARD] expires soon",
         'password=n0tAreal0ne and token = "0123456789abcdef0123"': 'password=[SECRET] and token = "[SECRET]"',
         "Dear Maria Example, as Mr. Quill Madeupson said": "Dear [NAME], as Mr. [NAME] said",
     }
     look_alikes = ["the Apache License, Version 2.0", "order 1234567 of 2026-01-02", "commit 0a1b2c3d4e5f"]
-    clean = [*ODD_TEXTS, filler, *look_alikes]
-    docs = documents(spark, [*redactions, *clean, *redactions], ids=[*range(len(redactions) + len(clean)), *[None] * 7])
+    clean = [*ODD_TEXTS, filler, *look_alikes, "with a wrong check digit 4111111111111112"]
+    docs = documents(spark, [*redactions, *clean, *redactions], ids=[*range(len(redactions) + len(clean)), *[None] * 8])
     redacted = pii.redact_documents(docs)
     assert redacted.columns == docs.columns
     assert [row.text for row in by_id(redacted)] == [*redactions.values(), *clean, *redactions.values()]
