@@ -1,8 +1,8 @@
-"""Rescuing request bodies that are valid JSON, but exceed the limits of Spark's parser.
+"""Rescuing request bodies that are valid JSON, but that Spark's parser refuses.
 
-That parser refuses numbers of over 1,000 digits, over 1,000 levels of nesting, keys of over 50,000
+It refuses repeated keys, numbers of over 1,000 digits, over 1,000 levels of nesting, keys of over 50,000
 characters and strings of over 20 million. Such a body is read here instead, and rewritten with just the
-values that validation looks at.
+values that validation looks at. Of a repeated key, the last value counts.
 """
 
 import json
@@ -16,9 +16,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# No shorter body can exceed any of the limits.
-SHORTEST_OVERSIZED = 1000
-
 # The body, its list of claims and a claim; of anything deeper only well-formedness matters.
 _KEPT_DEPTH = 3
 _PIECES = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]|[^][{}"]++', re.DOTALL)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.columns import ATTRIBUTE_TYPES
-from claimsieve.operators.oversized_json import SHORTEST_OVERSIZED, reduced_body
+from claimsieve.operators.json_fallback import reduced_body
 from claimsieve.operators.wide_rows import barrier
 from claimsieve.settings import DEFAULTS, Limits
 
@@ -128,16 +128,14 @@ def sent_to(requests: DataFrame, *endpoints: str) -> DataFrame:
 def _with_document(requests: DataFrame) -> DataFrame:
     """Add ``document``, the body as a variant if it is one well-formed value, and ``too_large``.
 
-    The few long bodies that Spark's parser refuses get a second chance, since it also refuses valid
-    JSON beyond its limits. They are ``too_large`` if even the values of the request keys exceed those.
+    The few bodies that Spark's parser refuses get a second chance, since it refuses some valid JSON
+    too. They are ``too_large`` if even the values of the request keys exceed its limits.
     """
-    # JSON lets a key repeat, with the last value counting; by default variants refuse that.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores text after the first value. In a list that goes on with the body's hash,
     # the hash comes second only if the body was exactly one value.
     wrapped = "try_parse_json('[' || body || ',' || xxhash64(body) || ']')"
     whole = "IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(body), variant_get(wrapped, '$[0]'), NULL)"
-    refused_body = F.expr(f"IF(wrapped IS NULL AND octet_length(body) >= {SHORTEST_OVERSIZED}, body, NULL)")
+    refused_body = F.expr("IF(wrapped IS NULL, body, NULL)")
     numeric_keys = [key for key in REQUEST_KEYS if _kind(key) != "string"]
     return (
         barrier(requests.selectExpr("*", f"{wrapped} AS wrapped"))

@@ -52,11 +52,11 @@ def test_no_cross_joins_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan(name))
 
 
-def test_python_sees_only_the_long_bodies_that_spark_could_not_parse(plan):
+def test_python_sees_only_the_bodies_that_spark_could_not_parse(plan):
     counts = plan("validation_failure_counts")
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", counts)
     (argument,) = re.findall(r"Arguments: \[reduce_bodies\((.*)", counts)
-    assert "isnull(wrapped" in argument and ">= 1000" in argument
+    assert "isnull(wrapped" in argument
 
 
 def test_the_investigation_summary_joins_once_and_stores_nothing(spark, small_dir, capsys):
