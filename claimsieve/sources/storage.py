@@ -42,14 +42,17 @@ def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
 def session_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``, which every executor sees.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="claimsieve-"))
+        temporary = tempfile.mkdtemp(prefix="claimsieve-")
+        file_system, location = locate(spark, temporary)
+        file_system.deleteOnExit(location)
+        context.setCheckpointDir(temporary)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/claimsieve-{context.applicationId}"
 
