@@ -113,13 +113,13 @@ def _has_digit(text: Column) -> Column:
 
 
 _UNITS = "usd eur dollars euros bytes kb mb gb km kg ms people times"
-_REFERENCES = "order invoice isbn issn doi sku serial tracking version"
+_PAPERWORK = "order invoice isbn issn doi sku serial tracking version"
 _PHONE_CUES = "phone tel telephone mobile cell fax call telefon téléphone teléfono"
 _CARD_LABELERS = (
     _valid(lambda value: _passes_luhn(value, min_digits=13)),
     # Every third number starts like some card, so an issuer counts only along with a right check digit.
     _listed(lambda value: F.when(_passes_luhn(value, min_digits=13), _prefixes(value)), CARD_ISSUER_PREFIXES),
-    _preceded_by("card visa mastercard amex karte kreditkarte carte tarjeta", _REFERENCES),
+    _preceded_by("card visa mastercard amex karte kreditkarte carte tarjeta", _PAPERWORK),
     _followed_by("exp expires expiry cvv cvc", _UNITS),
 )
 
@@ -185,7 +185,7 @@ KINDS = (
                 r"\d{4}-\d\d-\d\d.*|\d\d\.\d\d\.\d{4}.*|\d{4}-\d{4}|\d+\.\d+",
             ),
             _listed(_prefixes, IBAN_COUNTRIES),
-            _preceded_by(f"{_PHONE_CUES} ssn security passport account iban konto", _REFERENCES),
+            _preceded_by(f"{_PHONE_CUES} ssn security passport account iban konto", _PAPERWORK),
             _followed_by("ext mobile home office", _UNITS),
         ),
     ),
