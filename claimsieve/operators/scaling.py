@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.functions.numbers import double_sql
 from claimsieve.operators.quantiles import QUARTILES, quantiles
+from claimsieve.operators.wide_rows import aggregate_cells
 from claimsieve.sources.storage import publishing, require_manifest
 
 # A value from 0 to 1 is summed as whole numbers: three limbs of this many bits, which leaves room for
@@ -29,14 +30,16 @@ def _limb_sums(unit_value: str) -> str:
 
 def _standard(rows: DataFrame, columns: Sequence[str]) -> Iterable[tuple]:
     """Mean and deviation from sums of whole numbers, so that not even a last digit follows the row order."""
-    ranges = [(name, low, ldexp(1, frexp(width)[1])) for name, low, width in _minmax(rows, columns)]
+    ranges = {name: (low, ldexp(1, frexp(width)[1])) for name, low, width in _minmax(rows, columns)}
     if not ranges:
         return
     units = rows.selectExpr(
-        *(f"({name} - {double_sql(low)}) / {double_sql(unit)} AS {name}" for name, low, unit in ranges)
+        *(f"({name} - {double_sql(low)}) / {double_sql(unit)} AS {name}" for name, (low, unit) in ranges.items())
     )
-    sums = [f"struct(count({name}), {_limb_sums(name)}, {_limb_sums(f'{name} * {name}')})" for name in units.columns]
-    for (name, low, unit), (count, *moments) in zip(ranges, units.selectExpr(*sums).first(), strict=True):
+    # Seven sums for each column side by side would be too many for Spark to compile into one fast loop.
+    sums = "count(value) AS cells", f"{_limb_sums('value')} AS sums", f"{_limb_sums('value * value')} AS squares"
+    for name, count, *moments in aggregate_cells(units, list(ranges), "double", [], *sums).collect():
+        low, unit = ranges[name]
         mean, mean_square = (
             Fraction(sum(limb << place * _LIMB_BITS for place, limb in enumerate(limbs)), count << 3 * _LIMB_BITS)
             for limbs in moments
