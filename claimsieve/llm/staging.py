@@ -74,9 +74,9 @@ class Corpus:
 
     @classmethod
     def of(cls, docs: DataFrame, id_column: str = "doc_id") -> "Corpus":
-        """Take the ids as keys. Only if some are null or repeated is a numbered copy stored."""
+        """Take the ids as keys. Only if some are null, repeated or no numbers is a numbered copy stored."""
         packed = docs.select(F.struct("*").alias("document"))
-        keyed = packed.withColumn("key", F.col("document")[id_column].cast("long"))
+        keyed = packed.withColumn("key", F.col("document")[id_column].try_cast("long"))
         if keyed.groupBy("key").count().where("count > 1 OR key IS NULL").count() == 0:
             return cls(keyed)
         return cls(store(packed.withColumn("key", F.monotonically_increasing_id())))
