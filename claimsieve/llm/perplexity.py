@@ -1,7 +1,7 @@
 """Scoring documents against a language model that is too large for any one machine.
 
 The model's n-grams are sharded by hash. Documents send theirs to the same shards in packed blocks,
-and each shard answers with one partial sum per document. The n-grams that are frequent in the corpus
+and each shard answers a block with a block of partial sums. The n-grams that are frequent in the corpus
 would be hot keys, so their weights go to every task instead.
 """
 
@@ -27,9 +27,13 @@ MAX_FREQUENT_GRAMS = 2_000_000
 PROBE_ONE_IN = 50
 
 # A block holds part of the model (grams, weights), or asks for the grams of some documents (docs with
-# the sizes of their runs in grams), or carries what is known of documents (sizes in tokens, weights).
-_MODEL, _REQUEST, _KNOWN = range(3)
-_BLOCK_SCHEMA = "shard int, kind int, docs array<bigint>, sizes array<int>, grams array<bigint>, weights array<bigint>"
+# the sizes of their runs in grams), or carries partial sums (docs, sizes in tokens, weights). Its origin
+# names the slice of documents that it is about.
+_MODEL, _REQUEST, _SUMS = range(3)
+_BLOCK_SCHEMA = (
+    "shard int, kind int, origin bigint, "
+    "docs array<bigint>, sizes array<int>, grams array<bigint>, weights array<bigint>"
+)
 _BLOCK_TYPES = {"docs": pa.int64(), "sizes": pa.int32(), "grams": pa.int64(), "weights": pa.int64()}
 
 
@@ -51,12 +55,13 @@ def cross_entropy(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score_wave(wave: int) -> DataFrame:
         blocks = docs.where(deal(WAVES, "key") == wave).mapInArrow(requests, _BLOCK_SCHEMA).unionByName(model_blocks)
         joined = blocks.repartitionById(shards, "shard").sortWithinPartitions("kind")
-        sums = joined.mapInArrow(_answer_shard, "key bigint, n_tokens bigint, weight bigint")
-        return store(sums.groupBy("key").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("weight").alias("weight")))
+        answers = joined.mapInArrow(_answer_shard, _BLOCK_SCHEMA).repartition("origin").sortWithinPartitions("origin")
+        return store(answers.mapInArrow(_add_up, "key bigint, n_tokens bigint, weight bigint"))
 
+    sums = union_all([score_wave(wave) for wave in range(WAVES)]).groupBy("key")
     return (
         docs.select("key", "language")
-        .join(union_all([score_wave(wave) for wave in range(WAVES)]), "key")
+        .join(sums.agg(F.sum("n_tokens").alias("n_tokens"), F.sum("weight").alias("weight")), "key")
         .join(broadcast_if_small(model.languages), "language", "left")
         .selectExpr("key", "language", "n_tokens", f"unknown_bits - weight / {UNITS_PER_BIT} / n_tokens AS bits")
     )
@@ -90,8 +95,12 @@ class _Weights:
         return self._weights[places], places < 0
 
 
-def _blocks(shards: np.ndarray, kind: int, **lists: pa.Array) -> pa.RecordBatch:
-    columns = {"shard": shards.astype(np.int32), "kind": np.full(len(shards), kind, np.int32)}
+def _blocks(shards: np.ndarray, kind: int, origin: np.ndarray | int = 0, **lists: pa.Array) -> pa.RecordBatch:
+    columns = {
+        "shard": shards.astype(np.int32),
+        "kind": np.full(len(shards), kind, np.int32),
+        "origin": np.full(len(shards), origin, np.int64),
+    }
     for name, element in _BLOCK_TYPES.items():
         columns[name] = lists.get(name, pa.nulls(len(shards))).cast(pa.list_(element))
     return pa.record_batch(columns)
@@ -121,7 +130,8 @@ def _request_blocks(
         weights, absent = frequent.look_up(grams)
         yield _blocks(
             keys[:1] % shards,
-            _KNOWN,
+            _SUMS,
+            keys[0],
             docs=list_array(keys, whole),
             sizes=list_array(np.diff(tokens.bounds) - order, whole),
             weights=list_array(np.add.reduceat(weights, run_bounds(doc)[:-1]), whole),
@@ -134,6 +144,7 @@ def _request_blocks(
         yield _blocks(
             shard[blocks[:-1]],
             _REQUEST,
+            keys[0],
             docs=list_array(keys[doc[runs[:-1]]], runs_of_blocks),
             sizes=list_array(np.diff(runs), runs_of_blocks),
             grams=list_array(grams, blocks),
@@ -146,13 +157,26 @@ def _answer_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         kinds = batch["kind"].to_numpy()
         for first, last in pairwise(run_bounds(kinds).tolist()):
-            docs, sizes, grams, weights = (batch[name][first:last].flatten().to_numpy() for name in _BLOCK_TYPES)
+            blocks = batch[first:last]
+            docs, sizes, grams, weights = (blocks[name].flatten().to_numpy() for name in _BLOCK_TYPES)
             if kinds[first] == _MODEL:
                 model_parts.append(np.stack([grams, weights]))
-            elif kinds[first] == _KNOWN:
-                yield pa.record_batch({"key": docs, "n_tokens": sizes.astype(np.int64), "weight": weights})
+            elif kinds[first] == _SUMS:
+                yield blocks
             else:
                 model = model or _Weights(*np.concatenate(model_parts, axis=1))
                 sums = np.add.reduceat(model.look_up(grams)[0], bounds_of(sizes)[:-1])
                 found = np.flatnonzero(sums)
-                yield pa.record_batch({"key": docs[found], "n_tokens": np.zeros_like(found), "weight": sums[found]})
+                bounds = np.searchsorted(found, bounds_of(blocks["docs"].value_lengths().to_numpy()))
+                answers = {"docs": docs[found], "sizes": np.zeros_like(found), "weights": sums[found]}
+                lists = {name: list_array(values, bounds) for name, values in answers.items()}
+                yield _blocks(blocks["shard"].to_numpy(), _SUMS, blocks["origin"].to_numpy(), **lists)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and batch. Blocks come sorted by origin, so few documents span two batches."""
+    for batch in batches:
+        docs, sizes, weights = (batch[name].flatten().to_numpy() for name in ("docs", "sizes", "weights"))
+        doc, keys = pd.factorize(docs)
+        n_tokens, weight = (np.bincount(doc, values).astype(np.int64) for values in (sizes, weights))
+        yield pa.record_batch({"key": keys, "n_tokens": n_tokens, "weight": weight})
