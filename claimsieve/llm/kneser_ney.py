@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.ngrams import gram_key, language_id, tokenised
-from claimsieve.llm.staging import broadcast_if_small, store, union_all
+from claimsieve.llm.staging import broadcast_if_small, session_option, store, union_all
 from claimsieve.llm.text_arrays import run_bounds
 from claimsieve.sources.storage import scratch_path, scratch_scope
 
@@ -47,8 +47,8 @@ def train(trusted: DataFrame, order: int = 2, min_count: int = 2) -> LanguageMod
         raise ValueError("The order of the model must be at least 1.")
     spark = trusted.sparkSession
     weights_path, languages_path = scratch_path(spark), scratch_path(spark)
-    with scratch_scope(spark):
-        counts = {order: _count(store(trusted.select(language_id("lang").alias("language"), "text")), order)}
+    with scratch_scope(spark), session_option(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        counts = {order: _count(trusted, order)}
         for width in range(order - 1, 0, -1):
             counts[width] = store(counts[width + 1].groupBy("language", *_words(width)).count())
 
@@ -72,10 +72,10 @@ def _words(width: int) -> list[str]:
     return [f"word_{age}" for age in reversed(range(width))]
 
 
-def _count(texts: DataFrame, order: int) -> DataFrame:
+def _count(trusted: DataFrame, order: int) -> DataFrame:
     columns = ["language", *_words(order)]
 
-    def count_wave(wave: int) -> DataFrame:
+    def count_wave(texts: DataFrame, wave: int) -> DataFrame:
         def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for docs, tokens in tokenised(batches, order):
                 places, doc = tokens.places()
@@ -89,9 +89,12 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
                 yield pa.record_batch(values, [*columns, "count"])
 
         partial = texts.mapInArrow(partial_counts, ", ".join(f"{name} bigint" for name in [*columns, "count"]))
-        return store(partial.groupBy(*columns).agg(F.sum("count").alias("count")))
+        return partial.groupBy(*columns).agg(F.sum("count").alias("count"))
 
-    return union_all([count_wave(wave) for wave in range(WAVES)])
+    paths = [scratch_path(trusted.sparkSession) for _ in range(WAVES)]
+    with scratch_scope(trusted.sparkSession):
+        texts = store(trusted.select(language_id("lang").alias("language"), "text"))
+        return union_all([store(count_wave(texts, wave), path) for wave, path in enumerate(paths)])
 
 
 def _estimate(counts: DataFrame, width: int, min_count: int, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:

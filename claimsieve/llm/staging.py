@@ -1,7 +1,7 @@
 """Intermediate tables of corpus jobs, and the way back from decisions to the documents."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from claimsieve.operators import lookups
 from claimsieve.sources.storage import materialize, scratch_path, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release the shuffle files of each write in the block as soon as it is committed."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set an option for the block, and put the caller's value back afterwards."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark release the shuffle files of each write in the block as soon as it is committed."""
+    return session_option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
