@@ -54,9 +54,12 @@ def train(trusted: DataFrame, order: int = 2, min_count: int = 2) -> LanguageMod
 
         weights, lower = [], None
         for width in range(1, order + 1):
-            lower, contexts = _estimate(counts[width], width, min_count if width > 1 else 1, lower)
+            is_kept = F.col("count") >= (min_count if width > 1 else 1)
+            estimated, contexts = _estimate(counts[width], width, is_kept, lower)
+            # A rare n-gram adds no weight itself, but longer ones that end in it build on its probability.
+            lower = store(estimated if width < order else estimated.where(is_kept))
             gain = F.log2(F.expr("probability / backed_off"))
-            weights.append(lower.select(gram_key(_words(width)).alias("gram"), gain.alias("bits")))
+            weights.append(lower.where(is_kept).select(gram_key(_words(width)).alias("gram"), gain.alias("bits")))
             if width == 1:
                 unknown = contexts.selectExpr("language", "-log2(back_off / (types + 1)) AS unknown_bits")
                 languages = store(unknown, languages_path)
@@ -97,9 +100,9 @@ def _count(trusted: DataFrame, order: int) -> DataFrame:
         return union_all([store(count_wave(texts, wave), path) for wave, path in enumerate(paths)])
 
 
-def _estimate(counts: DataFrame, width: int, min_count: int, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The kept n-grams with ``probability`` and its ``backed_off`` part, and each context's ``back_off``."""
-    discount = F.when(F.col("count") < min_count, F.col("count")).otherwise(F.expr("discounts[least(count, 3) - 1]"))
+def _estimate(counts: DataFrame, width: int, is_kept: Column, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The n-grams with ``probability`` and its ``backed_off`` part, and each context's ``back_off``."""
+    discount = F.when(is_kept, F.expr("discounts[least(count, 3) - 1]")).otherwise(F.col("count"))
     discounted = counts.join(broadcast_if_small(store(_discounts(counts))), "language").withColumn("discount", discount)
     context = ["language", *_words(width)[:-1]]
     contexts = store(
@@ -109,19 +112,20 @@ def _estimate(counts: DataFrame, width: int, min_count: int, lower: DataFrame |
             (F.sum("discount") / F.sum("count")).alias("back_off"),
         )
     )
-    kept = discounted.where(F.col("count") >= min_count).drop("discounts").join(contexts, context)
+    grams = discounted.drop("discounts").join(contexts, context)
     if lower is None:
-        kept = kept.withColumn("lower", F.expr("1 / (types + 1)"))
+        grams = grams.withColumn("lower", F.expr("1 / (types + 1)"))
     else:
         suffix = ["language", *_words(width - 1)]
-        kept = kept.join(lower.select(*suffix, F.col("probability").alias("lower")), suffix)
-    estimated = kept.selectExpr(
+        grams = grams.join(lower.select(*suffix, F.col("probability").alias("lower")), suffix)
+    estimated = grams.selectExpr(
         "language",
         *_words(width),
+        "count",
         "back_off * lower AS backed_off",
         "(count - discount) / total + back_off * lower AS probability",
     )
-    return store(estimated), contexts
+    return estimated, contexts
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
