@@ -6,8 +6,9 @@ exhaustively, first by sketch and then on their full shingle sets, and independe
 the pairs that one tree separates.
 
 A large group of near copies would never shrink to small nodes. It is dealt into random blocks, which
-links most of it at linear cost. Once few members of a node lie outside its main component, just those
-are compared with everyone, block by block. No step lists the pairs within a group.
+links most of it at linear cost. The nodes that it dominates, one or more in every tree, are then pooled.
+Once few of their members lie outside its component, just those are compared with the whole pool, block
+by block. No step lists the pairs within a group.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -85,9 +86,11 @@ def _join_by_chosen_paths(sketches: DataFrame, texts: DataFrame, similarity: Sim
 
         clusters = _clusters([*leaves, _random_blocks(crowd, size, depth)], similarity)
         components = _merge(components, clusters, texts, similarity)
-        crowd = _with_outsiders(crowd, components)
-        leaves = [_blocks_with_outsiders(crowd.where(F.col("outsiders").between(1, size)), size)]
-        members = store(_branch(crowd.where(F.col("outsiders") > size), next_depth - depth, similarity))
+        crowd = _in_pools(crowd, components)
+        # Up to here, finishing a pool costs no more than one exhaustive leaf for each of its nodes' blocks.
+        has_few_outsiders = F.col("outsiders") <= size * F.col("pooled_nodes")
+        leaves = [_blocks_with_outsiders(crowd.where(has_few_outsiders), size)]
+        members = store(_branch(crowd.where(~has_few_outsiders), next_depth - depth, similarity))
 
 
 def _first_level(sketches: DataFrame) -> DataFrame:
@@ -122,20 +125,38 @@ def _random_blocks(crowd: DataFrame, leaf_size: int, depth: int) -> DataFrame:
     return dealt.select("place.node", block.alias("block"), *_MEMBER)
 
 
-def _with_outsiders(crowd: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the current components, each node's ``main`` one, and its number of ``outsiders`` to that."""
+def _in_pools(crowd: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the nodes that still span several components, with their current ones.
+
+    A node's ``pool`` is its largest component. Each member learns the pool's number of ``pooled_nodes``,
+    of distinct documents (``pooled``), and of ``outsiders`` among those, which are not in that component.
+    """
     joined = crowd.drop("component").join(broadcast_if_small(components), "key", "left")
     crowd = store(joined.withColumn("component", F.coalesce("component", "key")))
-    largest = crowd.groupBy("node", "component").count().groupBy("node").agg(F.expr("max((count, component)) AS top"))
-    mains = broadcast_if_small(store(largest.selectExpr("node", "top.component AS main", "top.count AS insiders")))
-    return crowd.join(mains, "node").withColumn("outsiders", F.expr("size - insiders"))
+    nodes = crowd.groupBy("node", "component").count().groupBy("node")
+    nodes = nodes.agg(F.expr("max((count, component)).component AS pool"), F.count("*").alias("components"))
+    open_nodes = store(nodes.where("components > 1").select("node", "pool"))
+    crowd = crowd.join(broadcast_if_small(open_nodes), "node")
+    entries = crowd.select("pool", "key", "component").distinct().unionByName(open_nodes, allowMissingColumns=True)
+    pools = entries.groupBy("pool").agg(
+        F.expr("count(node) AS pooled_nodes"),
+        F.expr("count(key) AS pooled"),
+        F.expr("count_if(component != pool) AS outsiders"),
+    )
+    return crowd.join(broadcast_if_small(store(pools)), "pool")
 
 
 def _blocks_with_outsiders(crowd: DataFrame, leaf_size: int) -> DataFrame:
-    """Cut each node's main component into blocks, and add all of its few outsiders to every one."""
-    count = F.ceil(F.col("insiders") / leaf_size)
-    blocks = F.when(F.expr("component = main"), F.array(deal(count, "key"))).otherwise(F.sequence(F.lit(0), count - 1))
-    return crowd.select("node", F.explode(blocks).alias("block"), *_MEMBER)
+    """A leaf for each block of a pool's documents together with each block of its outsiders."""
+    own_row = "sequence(row * columns, row * columns + columns - 1)"
+    own_column = "IF(component = pool, array(), sequence(column, rows * columns - 1, columns))"
+    return (
+        crowd.select("pool", "pooled", "outsiders", *_MEMBER)
+        .distinct()
+        .selectExpr("*", f"ceil(pooled / {leaf_size}) AS rows", f"ceil(outsiders / {leaf_size}) AS columns")
+        .withColumns({"row": deal(F.col("rows"), "key"), "column": deal(F.col("columns"), "key", "pool")})
+        .selectExpr("xxhash64(pool) AS node", f"explode(array_union({own_row}, {own_column})) AS block", *_MEMBER)
+    )
 
 
 def _clusters(leaves: list[DataFrame], similarity: Similarity) -> DataFrame:
