@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.staging import store
+from claimsieve.llm.staging import broadcast_if_small, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = store(links.where("key != other").selectExpr("greatest(key, other) AS key", "least(key, other) AS other"))
     while True:
-        parents = edges.groupBy("key").agg(F.min("other").alias("parent"))
+        parents = broadcast_if_small(store(edges.groupBy("key").agg(F.min("other").alias("parent"))))
         grandparents = parents.selectExpr("key AS other", "parent AS above")
         moved = store(
             edges.distinct()

@@ -52,10 +52,11 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
     # Of equal sets only the first enters the trees.
     filled = sketches.where("n_shingles > 0")
     firsts = filled.groupBy("set_digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    copies = store(filled.join(firsts.where("copies > 1"), "set_digest").where("key != first").select("key", "first"))
+    firsts = broadcast_if_small(store(firsts.where("copies > 1")))
+    copies = store(filled.join(firsts, "set_digest").where("key != first").select("key", "first"))
     components = _join_by_chosen_paths(filled.join(broadcast_if_small(copies), "key", "anti"), texts, similarity)
 
-    inherited = copies.join(components.withColumnRenamed("key", "first"), "first", "left")
+    inherited = copies.join(broadcast_if_small(components).withColumnRenamed("key", "first"), "first", "left")
     followers = components.unionByName(inherited.selectExpr("key", "coalesce(component, first) AS component"))
     grouped = store(
         corpus.select("doc_id")
@@ -63,9 +64,14 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
         .join(followers, "key", "left")
         .withColumn("component", F.coalesce("component", "key"))
     )
-    leaders = grouped.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL, doc_id, key)) AS leader"))
-    return grouped.join(leaders, "component").selectExpr(
-        "key", "doc_id", "n_shingles", "leader.doc_id AS component_id", "key = leader.key AS kept"
+    first_row = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, key)) AS leader")
+    leaders = store(grouped.groupBy("component").agg(first_row, F.count("*").alias("rows")).where("rows > 1"))
+    return grouped.join(broadcast_if_small(leaders), "component", "left").selectExpr(
+        "key",
+        "doc_id",
+        "n_shingles",
+        "nvl(leader.doc_id, doc_id) AS component_id",
+        "key = nvl(leader.key, key) AS kept",
     )
 
 
