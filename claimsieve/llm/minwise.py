@@ -128,11 +128,14 @@ class Similarity:
                 sets = [self._sets(tile[rows]) for rows in text_slices(tile)]
                 sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
                 shared = _intersections(np.concatenate([shingles for shingles, _ in sets]), sizes)
-                linked = (100 + self.min_percent) * shared >= self.min_percent * (sizes[:, None] + sizes)
-                leaders[first:last] = first + _leaders(linked)
+                linked = [self._is_link(common, size + sizes) for common, size in zip(shared, sizes, strict=True)]
+                leaders[first:last] = first + _leaders(np.stack(linked))
             follows = keys[leaders] != keys
             yield pa.record_batch({"key": keys[follows], "other": keys[leaders][follows]})
 
+    def _is_link(self, shared: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+        return 100 * shared.astype(np.int64) >= self.min_percent * (summed_sizes - shared)
+
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
         lowered = data + (data - ord("A") < 26).view(np.uint8) * (ord("a") - ord("A"))
@@ -153,7 +156,7 @@ def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     holders = np.diff(run_bounds(shingles[order]))
     rows = owners(bounds_of(sizes))[order[np.repeat(holders > 1, holders)]]
     bounds = bounds_of(holders[holders > 1])
-    shared = np.zeros((len(sizes), len(sizes)), np.int64)
+    shared = np.zeros((len(sizes), len(sizes)), np.int32)
     for first in range(0, len(bounds) - 1, _COLUMNS_PER_PRODUCT):
         part = bounds[first : first + _COLUMNS_PER_PRODUCT + 1]
         incidence = np.zeros((len(sizes), len(part) - 1), np.float32)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from claimsieve.operators import lookups
 from claimsieve.sources.storage import materialize, scratch_path, scratch_scope
 
+# The most that is handed to a Python task at once. Spark's default is 64 MB, of which the JVM and the
+# worker each hold several copies outside the heap.
+BATCH_BYTES = 4 * 2**20
+
 
 @contextmanager
 def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
@@ -30,7 +34,8 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Cut the lineage of ``rows`` with a table on shared storage, and free the shuffles behind it."""
-    with freeing_shuffles(rows.sparkSession):
+    spark = rows.sparkSession
+    with freeing_shuffles(spark), session_option(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
         return materialize(rows, path)
 
 

@@ -14,14 +14,14 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimsieve.llm.staging import or_empty
+from claimsieve.llm.staging import BATCH_BYTES, or_empty
 from claimsieve.llm.text_arrays import SLICE_BYTES, binary_array, flat_bytes, text_slices
 
 LIBRARIES = {".model": "sentencepiece", ".json": "tokenizers"}
 
 _SPACE_MARK = "▁"
 # The more words are looked at together, the larger the share of repeats that need no encoding.
-_WORDWISE_SLICE_BYTES = 12 * 2**20
+_WORDWISE_SLICE_BYTES = BATCH_BYTES
 
 
 @dataclass(frozen=True)
