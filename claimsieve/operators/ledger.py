@@ -3,6 +3,8 @@
 Money is summed as decimals and every rounded figure comes from whole numbers, so the reports do
 not depend on the order in which partial sums meet. Distinct counts shuffle on the counted value
 as well as the group, which spreads out even a centre or customer that holds much of the ledger.
+Where a report has two of them, each is prepared from its own narrow scan, since Spark would
+otherwise make three copies of every claim.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -99,16 +101,23 @@ def _centre_risk_score() -> Column:
 
 def centre_risk(claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger) -> DataFrame:
     """Centres with enough valid claims, ranked by early failures, repeat customers and amounts."""
+    valid = valid_claims(claims)
+    by_product = valid.groupBy("service_center", "product_type").agg(
+        F.expr("count(*) AS claims"),
+        F.expr(f"count_if(days_to_claim <= {ledger.early_failure_days}) AS early_failures"),
+        F.expr("sum(claim_amount) AS amount"),
+        F.expr("sum(days_to_claim) AS days"),
+    )
     totals = (
-        valid_claims(claims)
+        by_product.unionByName(valid.select("service_center", "customer_id").distinct(), allowMissingColumns=True)
         .groupBy("service_center")
         .agg(
-            F.expr("count(*) AS total_claims"),
-            F.expr(f"count_if(days_to_claim <= {ledger.early_failure_days}) AS early_failures"),
-            F.expr("CAST(sum(claim_amount) * 100 AS DECIMAL(24, 0)) AS cents"),
-            F.expr("sum(days_to_claim) AS days"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("count(DISTINCT product_type) AS product_variety"),
+            F.expr("sum(claims) AS total_claims"),
+            F.expr("sum(early_failures) AS early_failures"),
+            F.expr("CAST(sum(amount) * 100 AS DECIMAL(24, 0)) AS cents"),
+            F.expr("sum(days) AS days"),
+            F.expr("count(customer_id) AS customers"),
+            F.expr("count(product_type) AS product_variety"),
         )
         .where(f"total_claims >= {ledger.min_group_claims}")
     )
@@ -168,32 +177,51 @@ def product_losses(claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger)
     ).orderBy(F.desc("fraud_rate_pct"), F.desc("estimated_fraud_loss"), "product_type")
 
 
-def repeat_customers(claims: DataFrame) -> DataFrame:
-    """One row per customer with several validly dated claims; unknown customers count as one."""
+def _by_customer_and_centre(claims: DataFrame) -> DataFrame:
     return (
         with_valid_dates(claims)
-        .groupBy("customer_id")
+        .groupBy("customer_id", "service_center")
         .agg(
-            F.expr("count(*) AS total_claims"),
-            F.expr("count(DISTINCT service_center) AS service_centers_used"),
-            F.expr("count(DISTINCT product_type) AS product_types_claimed"),
-            F.expr("sum(claim_amount) AS total_claim_amount"),
+            F.expr("count(*) AS claims"),
+            F.expr("sum(claim_amount) AS amount"),
             F.expr("min(purchase_date) AS first_purchase"),
             F.expr("max(claim_date) AS last_claim"),
-            F.expr("sum(days_to_claim) / count(*) AS avg_days_to_claim"),
+            F.expr("sum(days_to_claim) AS days"),
+        )
+    )
+
+
+def _repeat_profiles(by_centre: DataFrame, *varieties: Column) -> DataFrame:
+    return (
+        by_centre.groupBy("customer_id")
+        .agg(
+            F.expr("sum(claims) AS total_claims"),
+            F.expr("count(service_center) AS service_centers_used"),
+            *varieties,
+            F.expr("CAST(sum(amount) AS DECIMAL(22, 2)) AS total_claim_amount"),
+            F.expr("min(first_purchase) AS first_purchase"),
+            F.expr("max(last_claim) AS last_claim"),
+            F.expr("sum(days) / sum(claims) AS avg_days_to_claim"),
         )
         .where("total_claims > 1")
     )
 
 
-def summarize_customers(profiles: DataFrame) -> DataFrame:
-    """One row over ``repeat_customers`` in which every customer weighs the same."""
+def repeat_customers(claims: DataFrame) -> DataFrame:
+    """One row per customer with several validly dated claims; unknown customers count as one."""
+    products = with_valid_dates(claims).select("customer_id", "product_type").distinct()
+    parts = _by_customer_and_centre(claims).unionByName(products, allowMissingColumns=True)
+    return _repeat_profiles(parts, F.expr("count(product_type) AS product_types_claimed"))
+
+
+def summarize_customers(claims: DataFrame) -> DataFrame:
+    """One row over the customers that ``repeat_customers`` lists, in which each weighs the same."""
     counts = {
         "customers_with_multiple_claims": "count(*)",
         "customers_with_5plus_claims": "count_if(total_claims >= 5)",
         "customers_using_multiple_centers": "count_if(service_centers_used > 1)",
     }
-    totals = profiles.selectExpr(
+    totals = _repeat_profiles(_by_customer_and_centre(claims)).selectExpr(
         *(f"{count} AS {name}" for name, count in counts.items()),
         "sum(total_claim_amount) * 100 AS cents",
         "count(total_claim_amount) AS amounts",

@@ -66,7 +66,7 @@ def repeat_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the repeat customers into one row of counts and means."""
-    return ledger.summarize_customers(repeat_customer_profiles(spark, data_dir))
+    return ledger.summarize_customers(read_table(spark, data_dir, "claims"))
 
 
 def monthly_risk_trend(
@@ -186,7 +186,7 @@ def claims_analysis_run(
         "product_fraud_loss": ledger.product_losses(claims, settings.ledger),
         "investigation_summary": investigations.summarize_queue(flagged, settings),
         "top_investigations": investigations.investigation_list(flagged, settings),
-        "repeat_customer_summary": ledger.summarize_customers(ledger.repeat_customers(claims)),
+        "repeat_customer_summary": ledger.summarize_customers(claims),
         "monthly_risk_trend": ledger.monthly_trend(scored, settings),
     }
 

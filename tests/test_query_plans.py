@@ -29,6 +29,11 @@ def test_filters_and_column_choices_reach_the_scan(plan):
     assert columns_read(plan("class_report")) == {"model_name", "label", "prediction"}
 
 
+@pytest.mark.parametrize("name", ["service_center_risk", "repeat_customer_profiles", "repeat_customer_summary"])
+def test_distinct_counts_neither_copy_claims_nor_gather_them_in_sets(plan, name):
+    assert not re.search("Expand|collect_set|Join", plan(name))
+
+
 def test_the_top_claims_are_found_without_a_full_sort(plan):
     top = plan("top_investigations")
     assert "TakeOrderedAndProject" in top and "rangepartitioning" not in top and "SinglePartition" not in top
