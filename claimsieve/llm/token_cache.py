@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.staging import Corpus, broadcast_if_small, or_empty, store, store_result
@@ -42,7 +42,7 @@ def count_tokens(
     )
     # Copies collapse before they meet the cache, so that a frequent text is no hot key.
     distinct = digests.groupBy("digest").agg(F.min("key").alias("key"))
-    looked_up = store(distinct.join(_cached_counts(spark, table), "digest", "left"))
+    looked_up = store(distinct.join(_cached_counts(table, distinct), "digest", "left"))
 
     def encode_misses() -> DataFrame:
         misses = broadcast_if_small(looked_up.where("n_tokens IS NULL").drop("n_tokens"), F.octet_length("digest"))
@@ -56,8 +56,11 @@ def count_tokens(
     return digests.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", "cache_hit")
 
 
-def _cached_counts(spark: SparkSession, table: str) -> DataFrame:
+def _cached_counts(table: str, wanted: DataFrame) -> DataFrame:
+    """One count for each distinct ``wanted`` digest that has any. A small batch shuffles only its own hits."""
+    spark = wanted.sparkSession
     if not exists(spark, table):
         return local_table(spark, [], CACHE_SCHEMA)
-    stored = spark.read.schema(CACHE_SCHEMA).parquet(table)
-    return stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    digests = broadcast_if_small(store(wanted.select("digest")), F.octet_length("digest"))
+    hits = spark.read.schema(CACHE_SCHEMA).parquet(table).join(digests, "digest", "semi")
+    return hits.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
