@@ -56,9 +56,9 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Q
 def _verdicts(corpus: Corpus, labels: DataFrame, rules: QualityRules) -> DataFrame:
     docs = corpus.select("doc_id", "lang", "text")
     judged = labels.groupBy("doc_id").agg(F.expr("every(quality <=> 1 AND NOT toxic <=> 1) AS trusted"))
-    trusted = broadcast_if_small(store(docs.join(judged.where("trusted"), "doc_id").select("key", "trusted")))
-    model = kneser_ney.train(docs.join(trusted, "key"), rules.order, rules.min_count)
-    scores = store(cross_entropy(docs, model).join(trusted, "key", "left"))
+    trusted = store(docs.join(judged.where("trusted"), "doc_id").select("key", "trusted"))
+    model = kneser_ney.train(corpus.among(trusted).select("lang", "text"), rules.order, rules.min_count)
+    scores = store(cross_entropy(docs, model).join(broadcast_if_small(trusted), "key", "left"))
 
     quantiles = broadcast_if_small(store(_quantiles(scores.where("trusted IS NULL AND n_tokens > 1"), rules)))
     margin = F.greatest(F.expr("(tail - median) / 2"), F.lit(log2(rules.min_ratio)))

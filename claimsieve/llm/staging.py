@@ -95,5 +95,19 @@ class Corpus:
 
     def without(self, unwanted: DataFrame) -> DataFrame:
         """The documents as they came, except those whose ``key`` is in ``unwanted``."""
-        keys = broadcast_if_small(store(unwanted.select("key")))
-        return self.rows.join(keys, "key", "anti").select("document.*")
+        return self._filtered(unwanted, "anti").select("document.*")
+
+    def among(self, wanted: DataFrame) -> "Corpus":
+        """The part of the corpus whose ``key`` is in ``wanted``."""
+        return Corpus(self._filtered(wanted, "semi"))
+
+    def _filtered(self, keys: DataFrame, how: str) -> DataFrame:
+        """Join with the keys as an exact bitmap, 64 to a row.
+
+        That never takes more rows than the keys do. With consecutive ids it fits a broadcast for up to
+        64 times as many, and the texts then need no shuffle.
+        """
+        word, bit = "shiftright(key, 6)", "int(key & 63)"
+        bitmap = keys.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+        is_listed = F.expr(f"{word} = word AND getbit(bits, {bit}) = 1")
+        return self.rows.join(broadcast_if_small(store(bitmap)), is_listed, how)
