@@ -3,6 +3,7 @@
 Feature rows have ``features``, as an array of doubles or an MLlib vector, and ``fraud``.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 from math import ceil, isqrt
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -25,7 +27,10 @@ from pyspark.sql.types import ArrayType
 from claimsieve.columns import LABEL
 from claimsieve.functions.numbers import double_sql
 from claimsieve.functions.risk import predicted_class
+from claimsieve.models.shared_passes import Fit, probability
+from claimsieve.models.shared_trees import can_grow, grow_together
 from claimsieve.models.specs import ModelSpec
+from claimsieve.models.tree_blocks import Ensemble
 from claimsieve.operators.balancing import class_sizes
 from claimsieve.operators.wide_rows import barrier
 from claimsieve.parallel import run_together
@@ -38,6 +43,8 @@ log = logging.getLogger(__name__)
 # n partitions, each has at least n times the first number of rows, and never more than the second.
 ROWS_PER_STEP = 4_000
 MOST_ROWS = 500_000
+# From this many training rows on, the models of one job share their passes instead of each copying the rows.
+SHARED_FROM_ROWS = 50_000
 
 _MODEL_TYPES = {
     kind.__name__: kind
@@ -78,9 +85,9 @@ def training_rows(rows: DataFrame, key: str) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted MLlib model behind one interface."""
+    """A model from MLlib or from shared passes behind one interface."""
 
-    model: Model
+    model: Model | Ensemble
 
     @classmethod
     def fit(
@@ -107,25 +114,39 @@ class Classifier:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the fraud ``probability`` and the ``prediction`` that follows."""
-        scored = self.model.transform(_with_vectors(rows)).drop("features")
-        if not isinstance(self.model, DecisionTreeRegressionModel):
-            scored = scored.withColumn("probability", vector_to_array("probability")[1])
+        if not isinstance(self.model, Model):
+            scored = rows.withColumn("probability", probability(self.model, rows)).drop("features")
+        else:
+            scored = self.model.transform(_with_vectors(rows)).drop("features")
+            if not isinstance(self.model, DecisionTreeRegressionModel):
+                scored = scored.withColumn("probability", vector_to_array("probability")[1])
         return barrier(scored).withColumn("prediction", predicted_class("probability"))
 
     def importances(self) -> list[float]:
         """Per feature, the absolute weight of a linear model or the share of impurity reduction."""
+        if isinstance(self.model, Ensemble):
+            return self.model.importances
         if isinstance(self.model, LogisticRegressionModel):
             return abs(self.model.coefficients.toArray()).tolist()
         return self.model.featureImportances.toArray().tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
         with publishing(spark, folder) as manifest:
+            if isinstance(self.model, Ensemble):
+                packed = json.dumps(self.model, default=np.ndarray.tolist, separators=(",", ":"))
+                manifest.update(type=Ensemble.__name__, model=packed)
+                return
             self.model.write().overwrite().save(f"{folder}/model")
             manifest["type"] = next(name for name, kind in _MODEL_TYPES.items() if isinstance(self.model, kind))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
-        return cls(_MODEL_TYPES[require_manifest(spark, folder)["type"]].load(f"{folder}/model"))
+        manifest = require_manifest(spark, folder)
+        if manifest["type"] != Ensemble.__name__:
+            return cls(_MODEL_TYPES[manifest["type"]].load(f"{folder}/model"))
+        edges, trees, boosted, importances = json.loads(manifest["model"])
+        trees = [([np.array(level, np.int32) for level in levels], np.array(values)) for levels, values in trees]
+        return cls(Ensemble([np.array(own) for own in edges], trees, boosted, importances))
 
 
 def run_each(spark: SparkSession, actions: Mapping[object, Callable], limit: int) -> dict:
@@ -153,12 +174,35 @@ def attempt_each(spark: SparkSession, actions: Mapping[object, Callable], limit:
     return dict(entry for outcome in outcomes for entry in outcome)
 
 
+def fit_shared(fits: Mapping[object, Fit], settings: Settings, *, skip_failed: bool = False) -> dict:
+    """The classifiers of those fits that can share their passes, by their keys; the caller fits the rest singly.
+
+    With ``skip_failed`` the rest includes any group that failed, so that one model cannot take others with it.
+    """
+    if all(sum(fit.sizes.values()) < SHARED_FROM_ROWS for fit in fits.values()):
+        return {}
+    spark, groups = next(iter(fits.values())).rows.sparkSession, {}
+    grow = partial(grow_together, seed=settings.seed)
+    for key, fit in fits.items():
+        if all(fit.sizes.values()) and can_grow(fit.spec):
+            groups.setdefault((grow, None), []).append(key)
+    actions = {tuple(keys): partial(method, [fits[key] for key in keys]) for (method, _), keys in groups.items()}
+    fitted = (attempt_each if skip_failed else run_each)(spark, actions, settings.parallel_fits)
+    return {key: Classifier(model) for keys, models in fitted.items() for key, model in zip(keys, models, strict=True)}
+
+
 def fit_each(
     specs: Mapping[str, ModelSpec], rows: DataFrame, settings: Settings, *, skip_failed: bool = False
 ) -> dict[str, Classifier]:
     """Fit the named models on the same ``training_rows``. Only on request is one that fails left out."""
     sizes = class_sizes(rows)
-    fits = {name: partial(Classifier.fit, spec, rows, settings.seed, sizes) for name, spec in specs.items()}
+    trees = {name: Fit(spec, rows, "true", sizes) for name, spec in specs.items() if can_grow(spec)}
+    shared = fit_shared(trees, settings, skip_failed=skip_failed)
+
+    def fit(name: str) -> Classifier:
+        return shared.get(name) or Classifier.fit(specs[name], rows, settings.seed, sizes)
+
+    fits = {name: partial(fit, name) for name in specs}
     fitted = (attempt_each if skip_failed else run_each)(rows.sparkSession, fits, settings.parallel_fits)
     if not fitted:
         raise RuntimeError(f"No model could be fitted on classes of sizes {sizes}; see the log.")

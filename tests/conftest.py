@@ -68,3 +68,9 @@ def large_lookups(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def large_fits(monkeypatch):
+    """Let training sets of any size count as large, so that their models share passes."""
+    monkeypatch.setattr("claimsieve.models.classifier.SHARED_FROM_ROWS", 0)
