@@ -28,3 +28,8 @@ def test_importances_grow_both_ensembles_together(run):
     ranked, single = run("top_feature_importances")
     assert single == ["Logistic"] and len(ranked) == 60
     assert (ranked.importance_rank[ranked.feature == "claim_value"] <= 5).sum() == 3
+
+
+def test_logistic_search_fits_only_its_winner_singly(run):
+    trials, single = run("tune_logistic_model")
+    assert single == ["Logistic"] and len(trials) == 4 and trials.mean_f1[trials.is_best].item() >= 0.2
