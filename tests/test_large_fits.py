@@ -33,3 +33,13 @@ def test_importances_grow_both_ensembles_together(run):
 def test_logistic_search_fits_only_its_winner_singly(run):
     trials, single = run("tune_logistic_model")
     assert single == ["Logistic"] and len(trials) == 4 and trials.mean_f1[trials.is_best].item() >= 0.2
+
+
+@pytest.fixture(scope="module")
+def workspace(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("large_fits"))
+
+
+def test_evaluation_loads_the_ensembles_of_shared_passes(run, workspace):
+    models, single = run("evaluate_saved_models", out_dir=workspace)
+    assert set(single) <= {"Logistic"} and len(models) == 4 and models.roc_auc.min() > 0.7
