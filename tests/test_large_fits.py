@@ -43,3 +43,8 @@ def workspace(tmp_path_factory) -> str:
 def test_evaluation_loads_the_ensembles_of_shared_passes(run, workspace):
     models, single = run("evaluate_saved_models", out_dir=workspace)
     assert set(single) <= {"Logistic"} and len(models) == 4 and models.roc_auc.min() > 0.7
+
+
+def test_leak_free_evaluation_shares_its_passes(run, out_dir):
+    models, single = run("leak_free_evaluation", out_dir=out_dir)
+    assert single == ["Logistic"] and len(models) == 4 and models.roc_auc.min() > 0.7
