@@ -48,3 +48,8 @@ def test_evaluation_loads_the_ensembles_of_shared_passes(run, workspace):
 def test_leak_free_evaluation_shares_its_passes(run, out_dir):
     models, single = run("leak_free_evaluation", out_dir=out_dir)
     assert single == ["Logistic"] and len(models) == 4 and models.roc_auc.min() > 0.7
+
+
+def test_the_whole_run_shares_its_passes(run):
+    summary, single = run("run_end_to_end")
+    assert single == ["Logistic"] and summary.models_evaluated.item() == 4 and summary.best_score.item() >= 0.75
