@@ -53,3 +53,8 @@ def test_leak_free_evaluation_shares_its_passes(run, out_dir):
 def test_the_whole_run_shares_its_passes(run):
     summary, single = run("run_end_to_end")
     assert single == ["Logistic"] and summary.models_evaluated.item() == 4 and summary.best_score.item() >= 0.75
+
+
+def test_training_tunes_every_model_in_shared_passes(run, workspace):
+    models, single = run("train_and_select_model", out_dir=workspace)
+    assert single == ["Logistic"] and len(models) == 4 and models.cv_f1.min() > 0.6
