@@ -58,3 +58,8 @@ def test_the_whole_run_shares_its_passes(run):
 def test_training_tunes_every_model_in_shared_passes(run, workspace):
     models, single = run("train_and_select_model", out_dir=workspace)
     assert single == ["Logistic"] and len(models) == 4 and models.cv_f1.min() > 0.6
+
+
+def test_ensemble_search_fits_nothing_singly(run):
+    trials, single = run("tune_tree_ensembles")
+    assert not single and len(trials) == 6 and trials.is_best.sum() == 3
