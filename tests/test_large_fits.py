@@ -63,3 +63,8 @@ def test_training_tunes_every_model_in_shared_passes(run, workspace):
 def test_ensemble_search_fits_nothing_singly(run):
     trials, single = run("tune_tree_ensembles")
     assert not single and len(trials) == 6 and trials.is_best.sum() == 3
+
+
+def test_differently_prepared_folds_share_their_passes(run):
+    scores, single = run("cross_validate_models")
+    assert not single and len(scores) == 20 and scores.test_mean[scores.metric == "roc_auc"].min() > 0.7
