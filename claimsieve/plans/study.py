@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from claimsieve.columns import (
 )
 from claimsieve.functions.numbers import double_sql
 from claimsieve.models import selection
-from claimsieve.models.classifier import fit_each, importance_table, training_rows
+from claimsieve.models.classifier import Classifier, importance_table, run_each, training_rows
 from claimsieve.operators import cleaning, distributions, metrics, profiling, segments
 from claimsieve.operators.correlation import correlation_matrix
 from claimsieve.operators.encoding import CategoryCodes
@@ -96,8 +97,9 @@ def _compare_models(encoded: DataFrame, folder: str, settings: Settings) -> Data
     specs["logistic_regression"] = settings.study.logistic_regression
     train = assign_folds(split.where("split_name = 'train'"), settings.splits.folds, settings.seed)
     with training_rows(train, ROW_ID) as rows:
+        fits = {name: partial(Classifier.fit, spec, rows, settings.seed) for name, spec in specs.items()}
         classifiers, search_report = run_together(
-            spark, [lambda: fit_each(specs, rows, settings), lambda: _search_report(rows, settings)]
+            spark, [lambda: run_each(spark, fits, settings.parallel_fits), lambda: _search_report(rows, settings)]
         )
 
     scored = {name: each.score(split.withColumnRenamed(LABEL, "label")) for name, each in classifiers.items()}

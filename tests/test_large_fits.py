@@ -68,3 +68,8 @@ def test_ensemble_search_fits_nothing_singly(run):
 def test_differently_prepared_folds_share_their_passes(run):
     scores, single = run("cross_validate_models")
     assert not single and len(scores) == 20 and scores.test_mean[scores.metric == "roc_auc"].min() > 0.7
+
+
+def test_study_fits_only_the_compared_models_singly(run):
+    models, single = run("exploratory_study")
+    assert single == ["Forest", "Logistic", "Tree"] and len(models) == 3
