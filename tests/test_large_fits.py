@@ -73,3 +73,9 @@ def test_differently_prepared_folds_share_their_passes(run):
 def test_study_fits_only_the_compared_models_singly(run):
     models, single = run("exploratory_study")
     assert single == ["Forest", "Logistic", "Tree"] and len(models) == 3
+
+
+def test_learning_curve_is_that_of_single_fits(run, monkeypatch):
+    curve, single = run("accuracy_by_training_size")
+    monkeypatch.setattr("claimsieve.models.classifier.SHARED_FROM_ROWS", 10**9)
+    assert not single and curve.to_numpy() == pytest.approx(run("accuracy_by_training_size")[0].to_numpy(), abs=2e-4)
