@@ -7,11 +7,14 @@ Where a report has two of them, each is prepared from its own narrow scan, since
 otherwise make three copies of every claim.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import rounded_ratio
 from claimsieve.functions.sketches import estimated_distinct
+from claimsieve.operators.lookups import shuffle_partitions
 from claimsieve.settings import DEFAULTS, LedgerSettings, Settings
 
 # The review labels that confirm fraud.
@@ -24,6 +27,12 @@ MOST_REPEAT_POINTS = 40
 USUAL_AMOUNT = 1000
 AMOUNT_PER_POINT = 100
 
+# Most customers claim once, so grouping by them hardly shrinks the ledger. A task gets about this many claims.
+CLAIMS_PER_TASK = 250_000
+# A customer's claims are first summed up in this many parts, so that no task gets all those of a very large one.
+CUSTOMER_PARTS = 32
+_CUSTOMER_TOTALS = {"claims": "sum", "amount": "sum", "first_purchase": "min", "last_claim": "max", "days": "sum"}
+
 
 def is_confirmed_fraud(ledger: LedgerSettings) -> Column:
     if ledger.ignore_label_case:
@@ -177,18 +186,36 @@ def product_losses(claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger)
     ).orderBy(F.desc("fraud_rate_pct"), F.desc("estimated_fraud_loss"), "product_type")
 
 
-def _by_customer_and_centre(claims: DataFrame) -> DataFrame:
-    return (
+def _customer_totals(rows: DataFrame, *key: str) -> DataFrame:
+    totals = (F.expr(f"{how}({name}) AS {name}") for name, how in _CUSTOMER_TOTALS.items())
+    return rows.groupBy("customer_id", *key).agg(*totals)
+
+
+def _by_customer_and_centre(claims: DataFrame, *listed: str) -> DataFrame:
+    """Totals by customer and centre, and a row without totals for each of a customer's values in a ``listed`` column.
+
+    The number of tasks follows the size of the ledger, so the groups that one task holds do not grow with it.
+    """
+    tasks = max(shuffle_partitions(claims), ceil(claims.count() / CLAIMS_PER_TASK))
+    dealt = (
         with_valid_dates(claims)
-        .groupBy("customer_id", "service_center")
-        .agg(
-            F.expr("count(*) AS claims"),
-            F.expr("sum(claim_amount) AS amount"),
-            F.expr("min(purchase_date) AS first_purchase"),
-            F.expr("max(claim_date) AS last_claim"),
-            F.expr("sum(days_to_claim) AS days"),
+        .selectExpr(
+            "customer_id",
+            f"pmod(hash(claim_date, purchase_date), {CUSTOMER_PARTS}) AS part",
+            "service_center",
+            *listed,
+            "1L AS claims",
+            "claim_amount AS amount",
+            "purchase_date AS first_purchase",
+            "claim_date AS last_claim",
+            "days_to_claim AS days",
         )
+        .repartition(tasks, "customer_id", "part")
     )
+    parts = _customer_totals(dealt, "part", "service_center")
+    for name in listed:
+        parts = parts.unionByName(dealt.select("customer_id", "part", name).distinct(), allowMissingColumns=True)
+    return _customer_totals(parts.repartition(tasks, "customer_id"), "service_center", *listed)
 
 
 def _repeat_profiles(by_centre: DataFrame, *varieties: Column) -> DataFrame:
@@ -209,8 +236,7 @@ def _repeat_profiles(by_centre: DataFrame, *varieties: Column) -> DataFrame:
 
 def repeat_customers(claims: DataFrame) -> DataFrame:
     """One row per customer with several validly dated claims; unknown customers count as one."""
-    products = with_valid_dates(claims).select("customer_id", "product_type").distinct()
-    parts = _by_customer_and_centre(claims).unionByName(products, allowMissingColumns=True)
+    parts = _by_customer_and_centre(claims, "product_type")
     return _repeat_profiles(parts, F.expr("count(product_type) AS product_types_claimed"))
 
 

@@ -148,3 +148,10 @@ def test_upsert_quarantines_each_unusable_update_once(spark, odd_dir, out_dir):
     assert_same_rows(rejected.drop(["reason"]), run_sql(expected, odd_dir))
     assert all(("claim_id" in row["reason"]) == (row["claim_id"] is None) for row in rejected.to_pylist())
     assert_matches_definition(stored(f"{out_dir}/merged_scores").drop(["update_id"]), "upsert_claim_scores", odd_dir)
+
+
+def test_customers_are_grouped_in_more_tasks_as_the_ledger_grows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("claimsieve.operators.ledger.CLAIMS_PER_TASK", 50)
+    profiles = ledger.repeat_customer_profiles(spark, small_dir)
+    assert profiles.rdd.getNumPartitions() >= spark.read.parquet(f"{small_dir}/claims.parquet").count() / 50
+    assert_matches_definition(profiles.toArrow(), "repeat_customer_profiles", small_dir)
