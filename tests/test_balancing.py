@@ -14,7 +14,7 @@ from claimsieve.operators.balancing import OVERSAMPLING_LAYOUT, oversample
 from claimsieve.operators.neighbours import Layout, nearest_neighbours
 from claimsieve.plans import sampling
 from claimsieve.plans.definitions import sql_definition
-from claimsieve.sources.storage import local_table
+from claimsieve.sources.storage import local_table, materialize
 from tests.comparing import assert_same_rows, run_sql
 
 NUMBERS = list(NUMERIC_ATTRIBUTES)
@@ -73,6 +73,19 @@ def test_bounded_search_finds_nine_in_ten_true_neighbours(spark, medium_dir, dat
     assert np.mean(np.square(probed.distance) <= fifth[probed.id] + 1e-9) >= 0.9
 
 
+def test_bounded_search_stores_no_vector_once_per_visit(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("claimsieve.operators.neighbours.materialize", recorded)
+    vectors = np.random.default_rng(7).normal(size=(600, 8))
+    assert_exact_search(spark, vectors, replace(TINY_CELLS, max_visits=64))
+    assert max(table.count() for table in stored if "vector" in table.columns) == len(vectors)
+
+
 def test_one_file_and_seven_give_the_same_synthetic_rows(spark, medium_dir, tmp_path):
     claims = pq.read_table(f"{medium_dir}/warranty.parquet")
     (tmp_path / "warranty.parquet").mkdir()
