@@ -27,6 +27,14 @@ def walked_sums(trees: list[tuple]) -> list[float]:
     return [sum(values[leaf(row, levels)] for levels, values in trees) for row in CELLS.T]
 
 
+@pytest.mark.parametrize("depth", [1, 5, 10])
+def test_margins_of_many_trees_share_their_comparisons(depth, monkeypatch):
+    trees, block = random_trees(40, depth), (0, 0, CELLS, np.zeros(ROWS, np.uint8))
+    monkeypatch.setattr(tree_blocks, "descend", lambda *_: pytest.fail("A tree compared the bins on its own."))
+    _, margins = tree_blocks.with_margins((block, {}), {(0, 0): trees, (1, 1): trees})
+    assert {key: own.tolist() for key, own in margins.items()} == {(0, 0): walked_sums(trees)}
+
+
 @pytest.mark.parametrize("depth", [1, 7, 8, 10])
 def test_scoring_looks_rows_up_only_below_the_bitwise_levels(depth, monkeypatch):
     if depth <= tree_blocks.BITWISE_LEVELS:
