@@ -1,5 +1,8 @@
 """Trees that are grown in shared passes, against those that MLlib fits one by one."""
 
+from functools import partial
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -73,6 +76,20 @@ def test_a_shallow_forest_is_the_same_beside_a_deeper_one(rows):
     assert (probabilities(alone, rows) == probabilities(beside, rows)).all()
 
 
+def test_forests_and_boosting_grow_side_by_side_as_they_would_alone(rows, monkeypatch):
+    alone = {name: fit_each({name: spec}, rows, QUICK)[name] for name, spec in DRAWING.items()}
+    both_begun = Barrier(2, timeout=10)
+
+    def meet(grow, *arguments):
+        both_begun.wait()
+        return grow(*arguments)
+
+    for name in ("_grow_forests", "_boost"):
+        monkeypatch.setattr(shared_trees, name, partial(meet, getattr(shared_trees, name)))
+    for name, beside in fit_each(DRAWING, rows, QUICK).items():
+        assert (probabilities(beside, rows) == probabilities(alone[name], rows)).all()
+
+
 def test_invalid_settings_fail_alone(rows):
     specs = {"deep": Forest(max_depth=TOO_DEEP), "tree": Tree(max_depth=1), "rate": Boosting(learning_rate=2.0)}
     assert list(fit_each(specs, rows, QUICK, skip_failed=True)) == ["tree"]
