@@ -4,6 +4,7 @@ import pytest
 
 from claimsieve.jobs import JOBS
 from claimsieve.models.classifier import Classifier
+from claimsieve.models.shared_trees import grow_together
 from tests.quick_settings import QUICK
 
 
@@ -55,6 +56,18 @@ def test_the_whole_run_shares_its_passes(run):
     assert single == ["Logistic"] and summary.models_evaluated.item() == 4 and summary.best_score.item() >= 0.75
 
 
+def test_the_whole_run_refits_its_winners_in_the_passes_of_the_search(spark, small_dir, large_fits, monkeypatch):
+    conditions = []
+
+    def recorded(fits, seed):
+        conditions.append({fit.condition for fit in fits})
+        return grow_together(fits, seed)
+
+    monkeypatch.setattr("claimsieve.models.classifier.grow_together", recorded)
+    assert JOBS["run_end_to_end"](spark, small_dir, settings=QUICK).first().models_evaluated == 4
+    assert conditions == [{"NOT (fold = 0)", "NOT (fold = 1)", "true"}]
+
+
 def test_training_tunes_every_model_in_shared_passes(run, workspace):
     models, single = run("train_and_select_model", out_dir=workspace)
     assert single == ["Logistic"] and len(models) == 4 and models.cv_f1.min() > 0.6
