@@ -9,8 +9,10 @@ from pyspark import SparkContext
 
 from claimsieve.models import shared_trees
 from claimsieve.models.classifier import Classifier, fit_each, training_rows
+from claimsieve.models.shared_passes import Fit
 from claimsieve.models.specs import Boosting, Forest, Tree
 from claimsieve.models.tree_blocks import Ensemble, bootstrap_copies
+from claimsieve.operators.balancing import class_sizes
 from tests.comparing import roc_area
 from tests.quick_settings import QUICK, TOO_DEEP
 
@@ -90,6 +92,23 @@ def test_forests_and_boosting_grow_side_by_side_as_they_would_alone(rows, monkey
         assert (probabilities(beside, rows) == probabilities(alone[name], rows)).all()
 
 
+def test_folds_are_boosted_without_waiting_for_each_other(rows, monkeypatch):
+    sets = {own: class_sizes(rows.where(own)) for own in (f"id % 4 <> {fold}" for fold in range(4))}
+    specs = DRAWING["boosting"], Forest(tree_count=2, max_depth=2)
+    fits = [Fit(spec, rows, condition, sizes) for spec in specs for condition, sizes in sets.items()]
+    all_begun, boost = Barrier(3, timeout=30), shared_trees._boost
+
+    def meet(*arguments):
+        all_begun.wait()
+        return boost(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(shared_trees, "_boost", meet)
+        in_lanes = shared_trees.grow_together(fits, QUICK.seed)
+    monkeypatch.setattr(shared_trees, "LANES", 1)
+    np.testing.assert_equal(in_lanes, shared_trees.grow_together(fits, QUICK.seed))
+
+
 def test_invalid_settings_fail_alone(rows):
     specs = {"deep": Forest(max_depth=TOO_DEEP), "tree": Tree(max_depth=1), "rate": Boosting(learning_rate=2.0)}
     assert list(fit_each(specs, rows, QUICK, skip_failed=True)) == ["tree"]
