@@ -23,3 +23,9 @@ def test_each_penalty_reaches_the_minimum_that_mllib_finds(spark):
         for spec, condition in conditions.items():
             single = Classifier.fit(spec, cached.where(condition), QUICK.seed).model
             np.testing.assert_allclose(shared[spec].model.terms, [*single.coefficients, single.intercept], atol=2e-3)
+
+
+def test_training_rows_keep_arrays_that_each_pass_can_read_as_they_are(spark):
+    with training_rows(spark.range(3).selectExpr("id", "array(double(id)) AS features"), "id") as cached:
+        assert dict(cached.dtypes)["features"] == "array<double>"
+        assert [row.features for row in cached.collect()] == [[0], [1], [2]]
