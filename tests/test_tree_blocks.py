@@ -42,3 +42,25 @@ def test_scoring_looks_rows_up_only_below_the_bitwise_levels(depth, monkeypatch)
     trees = random_trees(3, depth)
     assert tree_blocks.leaf_sums(CELLS, tree_blocks.cut_bits(CELLS), trees).tolist() == walked_sums(trees)
     assert tree_blocks.leaf_sums(CELLS[:, :0], tree_blocks.cut_bits(CELLS[:, :0]), trees).tolist() == []
+
+
+def test_values_are_binned_without_a_search_for_each(monkeypatch):
+    edges = [np.array([]), np.array([0.0]), np.arange(BINS - 1.0)]
+    matrix = np.array([-np.inf, -1, -0.0, 0.5, 1, 29.5, 30, 31, np.inf]).repeat(3).reshape(-1, 3)
+    searched = [np.searchsorted(own, matrix[:, 0]).tolist() for own in edges]
+    monkeypatch.setattr(np, "searchsorted", lambda *_: pytest.fail("Values were searched singly."))
+    assert tree_blocks.binned(matrix, edges).tolist() == searched
+    assert tree_blocks.binned(matrix[:0], edges).shape == (3, 0)
+
+
+@pytest.mark.parametrize("depth", [4, 9])
+def test_deep_levels_are_tallied_without_joint_tables(depth, monkeypatch):
+    ((levels, _),) = random_trees(1, depth)
+    block = tree_blocks.Block(0, 0, CELLS, CELLS[0] % 2)
+    features = tree_blocks.drawn_features(0, 0, depth, FEATURES, 3)
+    expected = np.zeros((2**depth, 2, 3, BINS), int)
+    for row, label, node in zip(CELLS.T, block.labels, walked_sums([(levels, range(2**depth))]), strict=True):
+        expected[node, label, range(3), row[features[node]]] += 2
+    monkeypatch.setattr(tree_blocks, "_by_feature", lambda *_: pytest.fail("The tallies were copied."))
+    bits, twice = tree_blocks.cut_bits(CELLS), np.full(2**16, 2, np.uint8)
+    np.testing.assert_equal(tree_blocks.class_tallies(block, bits, levels, features, twice, 0, 0), expected)
