@@ -52,6 +52,24 @@ def test_the_model_is_that_of_mllib(spark, monkeypatch, count, spec, seed):
     assert large.importances() == pytest.approx(usual.importances(), abs=1e-12)
 
 
+@pytest.mark.parametrize(("task_rows", "tasks"), [(40_000, 1), (20_000, 2)])
+def test_more_rows_make_more_tasks_and_still_the_model_of_mllib(spark, monkeypatch, task_rows, tasks):
+    tallies, task_counts = large_boosting._tallies, set()
+
+    def counted(residuals, *others):
+        task_counts.add(residuals.getNumPartitions())
+        return tallies(residuals, *others)
+
+    with training_rows(labelled(spark, 40_000), "id") as rows:
+        usual = probabilities(Classifier.fit(WEIGHTED, rows, 42), rows)
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+        monkeypatch.setattr(classifier, "LARGE_BOOSTING_ROWS", 0)
+        monkeypatch.setattr(large_boosting, "TASK_ROWS", task_rows)
+        monkeypatch.setattr(large_boosting, "_tallies", counted)
+        assert abs(probabilities(Classifier.fit(WEIGHTED, rows, 42), rows) - usual).max() < 1e-14
+    assert task_counts == {tasks}
+
+
 def test_the_slower_exponential_function_gives_the_model_of_mllib_too(spark, monkeypatch):
     with training_rows(labelled(spark, 300), "id") as rows:
         usual = probabilities(Classifier.fit(WEIGHTED, rows, 1), rows)
