@@ -3,7 +3,8 @@
 Every node of a tree selects one or two minwise tokens and sends its documents to the children that
 their own values name. Similar documents keep meeting, and others soon part. Small nodes are compared
 exhaustively, first by sketch and then on their full shingle sets, and independent trees make up for
-the pairs that one tree separates.
+the pairs that one tree separates. Nodes are sorted out by their documents' keys alone, so that no sketch
+travels to a node with a single document, or to a leaf that repeats another.
 
 A large group of near copies would never shrink to small nodes. It is dealt into random blocks, which
 links most of it at linear cost. The nodes that it dominates, one or more in every tree, are then pooled.
@@ -79,11 +80,15 @@ def _join_by_chosen_paths(sketches: DataFrame, texts: DataFrame, similarity: Sim
     """The ``component`` of each ``key`` that is linked with a lesser one."""
     size = similarity.leaf_size
     components = local_table(texts.sparkSession, [], "key bigint, component bigint")
-    members, leaves = _first_level(sketches), []
+    visits, documents = _first_level(sketches)
+    leaves = []
     for depth, next_depth in zip(similarity.depths, [*similarity.depths[1:], None], strict=True):
-        crowded = store(members.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > size))
+        shared = store(visits.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
+        crowded = store(shared.where(F.col("size") > size))
         is_last = next_depth is None or crowded.isEmpty()
         crowded = broadcast_if_small(crowded)
+        in_leaves = _distinct_leaves(visits, shared.where(F.col("size") <= size))
+        members = _with_sketches(in_leaves.unionByName(visits.join(crowded, "node", "semi")), documents)
         crowd = members.join(crowded, "node")
         leaves.append(members.join(crowded, "node", "anti").withColumn("block", F.lit(0).cast("long")))
         if is_last:
@@ -96,16 +101,31 @@ def _join_by_chosen_paths(sketches: DataFrame, texts: DataFrame, similarity: Sim
         # Up to here, finishing a pool costs no more than one exhaustive leaf for each of its nodes' blocks.
         has_few_outsiders = F.col("outsiders") <= size * F.col("pooled_nodes")
         leaves = [_blocks_with_outsiders(crowd.where(has_few_outsiders), size)]
-        members = store(_branch(crowd.where(~has_few_outsiders), next_depth - depth, similarity))
+        descending = crowd.where(~has_few_outsiders)
+        visits = store(_branch(descending, next_depth - depth, similarity).select("node", "key"))
+        documents = descending.select(*_MEMBER).dropDuplicates(["key"])
 
 
-def _first_level(sketches: DataFrame) -> DataFrame:
-    """The members of the roots' children. Most documents are alone there, and their sketches never move."""
-    visits = sketches.select("key", F.explode("nodes").alias("node"))
-    shared = broadcast_if_small(store(visits.groupBy("node").count().where("count > 1").select("node")))
-    accompanied = visits.join(shared, "node").groupBy("key").agg(F.collect_list("node").alias("nodes"))
-    members = sketches.drop("nodes").join(accompanied, "key").withColumn("component", F.col("key"))
-    return store(members.select("nodes", *_MEMBER)).select(F.explode("nodes").alias("node"), *_MEMBER)
+def _first_level(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``key``'s visits to the roots' children, and the documents, each still a component of its own."""
+    visits = sketches.select(F.explode("nodes").alias("node"), "key")
+    return visits, sketches.withColumn("component", F.col("key")).select(*_MEMBER)
+
+
+def _distinct_leaves(visits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The visits to these small ``nodes``, but to just one of all that hold the same documents.
+
+    Near copies meet again in most trees, so most of their leaves repeat another.
+    """
+    accompanied = store(visits.join(broadcast_if_small(nodes.select("node")), "node"))
+    leaves = accompanied.repartition("node").groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    return leaves.groupBy("keys").agg(F.min("node").alias("node")).select("node", F.explode("keys").alias("key"))
+
+
+def _with_sketches(visits: DataFrame, documents: DataFrame) -> DataFrame:
+    """The members of the visited nodes. A document is joined and stored once, however many it visits."""
+    nodes = visits.repartition("key").groupBy("key").agg(F.collect_list("node").alias("nodes"))
+    return store(documents.join(nodes, "key")).select(F.explode("nodes").alias("node"), *_MEMBER)
 
 
 def _branch(members: DataFrame, levels: int, similarity: Similarity) -> DataFrame:
@@ -166,10 +186,10 @@ def _blocks_with_outsiders(crowd: DataFrame, leaf_size: int) -> DataFrame:
 
 
 def _clusters(leaves: list[DataFrame], similarity: Similarity) -> DataFrame:
-    """The sets of documents that look alike by sketch. A leaf that several trees share is compared once."""
+    """The sets of documents that look alike by sketch."""
     members = F.sort_array(F.collect_list(F.struct(*_MEMBER))).alias("members")
     gathered = union_all(leaves).repartition("node", "block").groupBy("node", "block").agg(members)
-    return gathered.select("block", "members").distinct().mapInArrow(similarity.cluster_leaves, CLUSTER_SCHEMA)
+    return gathered.select("block", "members").mapInArrow(similarity.cluster_leaves, CLUSTER_SCHEMA)
 
 
 def _merge(components: DataFrame, clusters: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

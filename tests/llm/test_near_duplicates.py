@@ -1,6 +1,6 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
@@ -9,6 +9,7 @@ from claimsieve.llm import near_duplicates
 from claimsieve.llm.components import connected_components
 from claimsieve.llm.minwise import Similarity
 from claimsieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from claimsieve.llm.staging import union_all
 from claimsieve.sources.storage import local_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -37,6 +38,22 @@ def assert_like_all_pairs(spark, texts: list, similarity: Similarity) -> None:
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
+@pytest.fixture
+def sent_leaves(monkeypatch) -> list[list[list[int]]]:
+    """For each inspected depth, the keys of each leaf whose sketches are shuffled to be compared."""
+    levels, compare = [], near_duplicates._clusters
+
+    def record(leaves, similarity):
+        keys = defaultdict(list)
+        for row in union_all(leaves).collect():
+            keys[row.node, row.block].append(row.key)
+        levels.append(sorted(map(sorted, keys.values())))
+        return compare(leaves, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_clusters", record)
+    return levels
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     # 30 of 40 shingles is exactly the threshold, and 29 of 40 just misses it.
     at_threshold = [numbered(pair, 0, words) for pair in range(150) for words in (34, 44)]
@@ -57,6 +74,30 @@ def test_crowded_nodes_lose_no_link(spark, monkeypatch, large_lookups, depths):
     assert_like_all_pairs(spark, texts, Similarity(leaf_size=16, depths=depths))
 
 
+def test_a_leaf_that_many_trees_share_gets_its_sketches_once(spark, sent_leaves):
+    texts = [numbered(pair, 0, words) for pair in range(20) for words in (100, 101)]
+    rows = by_id(near_duplicate_groups(documents(spark, texts)))
+    assert sent_leaves == [[[key, key + 1] for key in range(0, 40, 2)]]
+    assert [(row.n_shingles, row.component_id) for row in rows] == plain_groups(texts)
+
+
+def test_below_crowded_nodes_lone_documents_send_no_sketch_and_odd_rows_keep_their_groups(spark, sent_leaves):
+    template = prose("template", 30)
+    texts = [*(f"{template} {numbered(seed // 2, 0, 30 + seed % 2)}" for seed in range(120)), *ODD_TEXTS * 2]
+    ids = [None if place % 5 == 0 else place // 3 for place in range(len(texts))]
+    found = near_duplicate_groups(documents(spark, texts, ids), Similarity(leaf_size=16, depths=(1, 4))).collect()
+    assert len(sent_leaves) == 2 and min(map(len, sent_leaves[1])) > 1
+
+    groups = plain_groups(texts)
+    least_ids = {
+        group: min((own for own, (_, other) in zip(ids, groups) if other == group and own is not None), default=None)
+        for _, group in groups
+    }
+    expected = [(doc_id, size, least_ids[group]) for doc_id, (size, group) in zip(ids, groups, strict=True)]
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    assert Counter(row.doc_id for row in found if row.kept) == Counter(least_ids.values())
+
+
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     text, other = prose(1, 100), prose(2, 100)
     docs = documents(spark, [text, text, other, edited(text, 1, 1), text, None, None], ids=[4, 4, 4, None, 7, 8, 8])
