claims_analysis_run: let reports reuse each other's work

Symptom: The run read 21.1 million rows for 2.4 million claims and 1.9 million scores.
Evidence: All eight reports started at once and on their own: claims were scanned 8 times, the cached join's stage was started 4 times, and the investigation summary shuffled the flagged claims twice.
Fix: Compute what reports share first. One pass by centre and product feeds the quality, date, centre and product reports and the claim count; the top list fills the join's cache and feeds the summary. Those totals are a scratch table, so a cluster needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 688 -> 620 s, shuffle 2.83 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 4.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 203 -> 170 MB; at 6 GB of input CPU 3024 -> 2582 s, shuffle 16.44 -> 14.25 GB, spill 0.61 -> 0.61 GB, read 45.72 -> 25.94 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 785 -> 583 s, shuffle 2.80 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 4.30 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 203 -> 169 MB.

@@ -46,17 +46,22 @@ def investigation_list(flagged: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
-def summarize_queue(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def summarize_queue(flagged: DataFrame, settings: Settings = DEFAULTS, *, top: DataFrame | None = None) -> DataFrame:
     """One row that sets the money and scores of the queue beside the number of flagged claims.
 
     Claims that tie in score and amount are interchangeable here. So one count per pair, shuffled once,
-    gives both the total and the top of the queue.
+    gives both the total and the top of the queue. If their ``investigation_list`` is at hand as ``top``,
+    the flagged claims need only be counted.
     """
     top_k, order = settings.ledger.top_k, most_suspect_first()[:2]
-    tallies = flagged.groupBy("fraud_score", "claim_amount").agg(F.expr("count(*) AS claims"))
+    candidates = flagged if top is None else top
+    tallies = candidates.groupBy("fraud_score", "claim_amount").agg(F.expr("count(*) AS claims"))
     ahead = F.sum("claims").over(Window.orderBy(*order)) - F.col("claims")
     queue = tallies.orderBy(*order).limit(top_k).withColumn("taken", F.least("claims", top_k - ahead))
-    everything = tallies.selectExpr("coalesce(sum(claims), 0) AS flagged")
+    if top is None:
+        everything = tallies.selectExpr("coalesce(sum(claims), 0) AS flagged")
+    else:
+        everything = flagged.selectExpr("count(*) AS flagged")
     return (
         queue.where("taken > 0")
         .unionByName(everything, allowMissingColumns=True)

@@ -27,6 +27,20 @@ MOST_REPEAT_POINTS = 40
 USUAL_AMOUNT = 1000
 AMOUNT_PER_POINT = 100
 
+_SOURCE = ("service_center", "product_type")
+_DAYS = "datediff(claim_date, purchase_date)"
+_VALID_DATES = "claim_date >= purchase_date"
+_INVALID_DATES = "claim_date < purchase_date"
+_VALID_AMOUNT = "claim_amount > 0"
+_REVIEWED = "fraud_label IS NOT NULL"
+_QUALITY_COUNTS = {
+    "total_claims": "count(*)",
+    "invalid_date_claims": f"count_if({_INVALID_DATES})",
+    "missing_dates": "count_if(claim_date IS NULL OR purchase_date IS NULL)",
+    "invalid_amounts": "count_if(claim_amount IS NULL OR claim_amount <= 0)",
+    "missing_service_centers": "count_if(service_center IS NULL OR trim(service_center) = '')",
+}
+
 # Most customers claim once, so grouping by them hardly shrinks the ledger. A task gets about this many claims.
 CLAIMS_PER_TASK = 250_000
 # A customer's claims are first summed up in this many parts, so that no task gets all those of a very large one.
@@ -42,14 +56,12 @@ def is_confirmed_fraud(ledger: LedgerSettings) -> Column:
 
 def with_valid_dates(claims: DataFrame) -> DataFrame:
     """Claims that have both dates and were not filed before the purchase, with ``days_to_claim``."""
-    return claims.where("claim_date >= purchase_date").withColumn(
-        "days_to_claim", F.datediff("claim_date", "purchase_date")
-    )
+    return claims.where(_VALID_DATES).withColumn("days_to_claim", F.expr(_DAYS))
 
 
 def valid_claims(claims: DataFrame) -> DataFrame:
     """Claims with valid dates and a positive amount."""
-    return with_valid_dates(claims).where("claim_amount > 0")
+    return with_valid_dates(claims).where(_VALID_AMOUNT)
 
 
 def with_scores(claims: DataFrame, scores: DataFrame) -> DataFrame:
@@ -62,30 +74,68 @@ def with_scores(claims: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def quality_summary(claims: DataFrame) -> DataFrame:
-    """One row that counts the claims with each defect; a claim may have several."""
-    return claims.selectExpr(
-        "count(*) AS total_claims",
-        "count_if(claim_date < purchase_date) AS invalid_date_claims",
-        "count_if(claim_date IS NULL OR purchase_date IS NULL) AS missing_dates",
-        "count_if(claim_amount IS NULL OR claim_amount <= 0) AS invalid_amounts",
-        "count_if(service_center IS NULL OR trim(service_center) = '') AS missing_service_centers",
-    ).withColumn(
-        "invalid_date_pct", rounded_ratio("100 * invalid_date_claims", "total_claims", 5, 2)
+def _totals_where(condition: str, **totals: str) -> list[Column]:
+    return [F.expr(f"{total} FILTER (WHERE {condition}) AS {name}") for name, total in totals.items()]
+
+
+def _quality_totals() -> list[Column]:
+    return [F.expr(f"{count} AS {name}") for name, count in _QUALITY_COUNTS.items()]
+
+
+def _invalid_date_totals() -> list[Column]:
+    return _totals_where(
+        _INVALID_DATES, invalid_claims="count(*)", min_days_diff=f"min({_DAYS})", max_days_diff=f"max({_DAYS})"
     )
 
 
-def invalid_dates_by_source(claims: DataFrame) -> DataFrame:
+def _valid_totals(ledger: LedgerSettings) -> list[Column]:
+    return _totals_where(
+        f"{_VALID_DATES} AND {_VALID_AMOUNT}",
+        valid_claims="count(*)",
+        early_failures=f"count_if({_DAYS} <= {ledger.early_failure_days})",
+        valid_amount="sum(claim_amount)",
+        valid_days=f"sum({_DAYS})",
+    )
+
+
+def _reviewed_totals(ledger: LedgerSettings) -> list[Column]:
+    reviewed = f"{_VALID_DATES} AND {_REVIEWED}"
+    totals = _totals_where(
+        reviewed,
+        reviewed_claims="count(*)",
+        reviewed_amount="sum(claim_amount)",
+        reviewed_with_amount="count(claim_amount)",
+        reviewed_days=f"sum({_DAYS})",
+    )
+    return [*totals, F.count_if(F.expr(reviewed) & is_confirmed_fraud(ledger)).alias("confirmed_fraud")]
+
+
+def totals_by_source(claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger) -> DataFrame:
+    """All that the quality, date, centre and product reports add up, by centre and product in a single pass.
+
+    Those reports take the stored result as ``by_source``. Without it, each adds up its own totals.
+    """
+    totals = [*_quality_totals(), *_invalid_date_totals(), *_valid_totals(ledger), *_reviewed_totals(ledger)]
+    return claims.groupBy(*_SOURCE).agg(*totals)
+
+
+def quality_summary(claims: DataFrame, *, by_source: DataFrame | None = None) -> DataFrame:
+    """One row that counts the claims with each defect; a claim may have several."""
+    if by_source is None:
+        counts = claims.select(*_quality_totals())
+    else:
+        counts = by_source.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in _QUALITY_COUNTS))
+    return counts.withColumn("invalid_date_pct", rounded_ratio("100 * invalid_date_claims", "total_claims", 5, 2))
+
+
+def invalid_dates_by_source(claims: DataFrame, *, by_source: DataFrame | None = None) -> DataFrame:
     """Claims dated before their purchase by centre and product, most frequent first."""
+    if by_source is None:
+        by_source = claims.where(_INVALID_DATES).groupBy(*_SOURCE).agg(*_invalid_date_totals())
     return (
-        claims.where("claim_date < purchase_date")
-        .groupBy("service_center", "product_type")
-        .agg(
-            F.expr("count(*) AS invalid_claims"),
-            F.expr("min(datediff(claim_date, purchase_date)) AS min_days_diff"),
-            F.expr("max(datediff(claim_date, purchase_date)) AS max_days_diff"),
-        )
-        .orderBy(F.desc("invalid_claims"), "service_center", "product_type")
+        by_source.where("invalid_claims > 0")
+        .select(*_SOURCE, "invalid_claims", "min_days_diff", "max_days_diff")
+        .orderBy(F.desc("invalid_claims"), *_SOURCE)
     )
 
 
@@ -108,23 +158,22 @@ def _centre_risk_score() -> Column:
     return rounded_ratio(hundredths, f"{denominator} * 100", 14, 2)
 
 
-def centre_risk(claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger) -> DataFrame:
+def centre_risk(
+    claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger, *, by_source: DataFrame | None = None
+) -> DataFrame:
     """Centres with enough valid claims, ranked by early failures, repeat customers and amounts."""
     valid = valid_claims(claims)
-    by_product = valid.groupBy("service_center", "product_type").agg(
-        F.expr("count(*) AS claims"),
-        F.expr(f"count_if(days_to_claim <= {ledger.early_failure_days}) AS early_failures"),
-        F.expr("sum(claim_amount) AS amount"),
-        F.expr("sum(days_to_claim) AS days"),
-    )
+    if by_source is None:
+        by_source = valid.groupBy(*_SOURCE).agg(*_valid_totals(ledger))
     totals = (
-        by_product.unionByName(valid.select("service_center", "customer_id").distinct(), allowMissingColumns=True)
+        by_source.where("valid_claims > 0")
+        .unionByName(valid.select("service_center", "customer_id").distinct(), allowMissingColumns=True)
         .groupBy("service_center")
         .agg(
-            F.expr("sum(claims) AS total_claims"),
+            F.expr("sum(valid_claims) AS total_claims"),
             F.expr("sum(early_failures) AS early_failures"),
-            F.expr("CAST(sum(amount) * 100 AS DECIMAL(24, 0)) AS cents"),
-            F.expr("sum(days) AS days"),
+            F.expr("CAST(sum(valid_amount) * 100 AS DECIMAL(24, 0)) AS cents"),
+            F.expr("sum(valid_days) AS days"),
             F.expr("count(customer_id) AS customers"),
             F.expr("count(product_type) AS product_variety"),
         )
@@ -157,19 +206,22 @@ def estimated_centre_reach(claims: DataFrame, ledger: LedgerSettings = DEFAULTS.
     )
 
 
-def product_losses(claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger) -> DataFrame:
+def product_losses(
+    claims: DataFrame, ledger: LedgerSettings = DEFAULTS.ledger, *, by_source: DataFrame | None = None
+) -> DataFrame:
     """Confirmed fraud among the reviewed claims of each product, valued at its mean amount."""
+    if by_source is None:
+        by_source = with_valid_dates(claims).where(_REVIEWED).groupBy(*_SOURCE).agg(*_reviewed_totals(ledger))
     totals = (
-        with_valid_dates(claims)
-        .where("fraud_label IS NOT NULL")
+        by_source.where("reviewed_claims > 0")
         .groupBy("product_type")
         .agg(
-            F.expr("count(*) AS total_claims"),
-            F.count_if(is_confirmed_fraud(ledger)).alias("confirmed_fraud"),
-            F.expr("CAST(sum(claim_amount) * 100 AS DECIMAL(24, 0)) AS cents"),
-            F.expr("count(claim_amount) AS amounts"),
-            F.expr("sum(days_to_claim) AS days"),
-            F.expr("count(DISTINCT service_center) AS service_centers_involved"),
+            F.expr("sum(reviewed_claims) AS total_claims"),
+            F.expr("sum(confirmed_fraud) AS confirmed_fraud"),
+            F.expr("CAST(sum(reviewed_amount) * 100 AS DECIMAL(24, 0)) AS cents"),
+            F.expr("sum(reviewed_with_amount) AS amounts"),
+            F.expr("sum(reviewed_days) AS days"),
+            F.expr("count(service_center) AS service_centers_involved"),
         )
         .where(f"total_claims >= {ledger.min_group_claims}")
     )
@@ -191,12 +243,12 @@ def _customer_totals(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy("customer_id", *key).agg(*totals)
 
 
-def _by_customer_and_centre(claims: DataFrame, *listed: str) -> DataFrame:
+def _by_customer_and_centre(claims: DataFrame, claim_count: int, *listed: str) -> DataFrame:
     """Totals by customer and centre, and a row without totals for each of a customer's values in a ``listed`` column.
 
     The number of tasks follows the size of the ledger, so the groups that one task holds do not grow with it.
     """
-    tasks = max(shuffle_partitions(claims), ceil(claims.count() / CLAIMS_PER_TASK))
+    tasks = max(shuffle_partitions(claims), ceil(claim_count / CLAIMS_PER_TASK))
     dealt = (
         with_valid_dates(claims)
         .selectExpr(
@@ -236,18 +288,23 @@ def _repeat_profiles(by_centre: DataFrame, *varieties: Column) -> DataFrame:
 
 def repeat_customers(claims: DataFrame) -> DataFrame:
     """One row per customer with several validly dated claims; unknown customers count as one."""
-    parts = _by_customer_and_centre(claims, "product_type")
+    parts = _by_customer_and_centre(claims, claims.count(), "product_type")
     return _repeat_profiles(parts, F.expr("count(product_type) AS product_types_claimed"))
 
 
-def summarize_customers(claims: DataFrame) -> DataFrame:
-    """One row over the customers that ``repeat_customers`` lists, in which each weighs the same."""
+def summarize_customers(claims: DataFrame, *, claim_count: int | None = None) -> DataFrame:
+    """One row over the customers that ``repeat_customers`` lists, in which each weighs the same.
+
+    A known ``claim_count`` spares counting the claims to choose the number of tasks.
+    """
+    if claim_count is None:
+        claim_count = claims.count()
     counts = {
         "customers_with_multiple_claims": "count(*)",
         "customers_with_5plus_claims": "count_if(total_claims >= 5)",
         "customers_using_multiple_centers": "count_if(service_centers_used > 1)",
     }
-    totals = _repeat_profiles(_by_customer_and_centre(claims)).selectExpr(
+    totals = _repeat_profiles(_by_customer_and_centre(claims, claim_count)).selectExpr(
         *(f"{count} AS {name}" for name, count in counts.items()),
         "sum(total_claim_amount) * 100 AS cents",
         "count(total_claim_amount) AS amounts",

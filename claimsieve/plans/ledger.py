@@ -11,6 +11,7 @@ from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.storage import (
     is_same_path,
     local_table,
+    materialize,
     output_folder,
     scratch_scope,
     write_table,
@@ -22,6 +23,16 @@ from claimsieve.sources.versions import AlternatingTable
 STATUS_SCHEMA = (
     "report_name string, report_no int, row_count bigint, status string, executed_at timestamp"
 )
+ANALYSIS_REPORTS = (
+    "claims_quality_summary",
+    "invalid_date_breakdown",
+    "service_center_risk",
+    "product_fraud_loss",
+    "investigation_summary",
+    "top_investigations",
+    "repeat_customer_summary",
+    "monthly_risk_trend",
+)
 
 
 def _claims_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -162,6 +173,32 @@ def refiled_claims(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return later
 
 
+def _write_claim_reports(claims: DataFrame, folder: str, settings: Settings) -> dict[str, DataFrame]:
+    """Write the five reports that need no scores. They share one pass for all but their totals by customer."""
+    spark = claims.sparkSession
+    with scratch_scope(spark):
+        by_source = materialize(ledger.totals_by_source(claims, settings.ledger))
+        quality = write_table(ledger.quality_summary(claims, by_source=by_source), f"{folder}/claims_quality_summary")
+        reports = {
+            "invalid_date_breakdown": ledger.invalid_dates_by_source(claims, by_source=by_source),
+            "service_center_risk": ledger.centre_risk(claims, settings.ledger, by_source=by_source),
+            "product_fraud_loss": ledger.product_losses(claims, settings.ledger, by_source=by_source),
+            "repeat_customer_summary": ledger.summarize_customers(claims, claim_count=quality.first().total_claims),
+        }
+        return {"claims_quality_summary": quality} | write_tables(spark, reports, folder)
+
+
+def _write_score_reports(scored: DataFrame, folder: str, settings: Settings) -> dict[str, DataFrame]:
+    """Write the three reports on the cached ``scored`` claims. One goes ahead, or each would start the join."""
+    flagged = ledger.valid_claims(scored).where("fraud_score > 0")
+    top = write_table(investigations.investigation_list(flagged, settings), f"{folder}/top_investigations")
+    reports = {
+        "investigation_summary": investigations.summarize_queue(flagged, settings, top=top),
+        "monthly_risk_trend": ledger.monthly_trend(scored, settings),
+    }
+    return {"top_investigations": top} | write_tables(scored.sparkSession, reports, folder)
+
+
 def claims_analysis_run(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -178,24 +215,15 @@ def claims_analysis_run(
     # Three reports share the join with the scores, and only claims with a date appear in any of them.
     dated = claims.where("claim_date IS NOT NULL").drop("customer_id", "fraud_label")
     scored = ledger.with_scores(dated, scores).persist()
-    flagged = ledger.valid_claims(scored).where("fraud_score > 0")
-    reports = {
-        "claims_quality_summary": ledger.quality_summary(claims),
-        "invalid_date_breakdown": ledger.invalid_dates_by_source(claims),
-        "service_center_risk": ledger.centre_risk(claims, settings.ledger),
-        "product_fraud_loss": ledger.product_losses(claims, settings.ledger),
-        "investigation_summary": investigations.summarize_queue(flagged, settings),
-        "top_investigations": investigations.investigation_list(flagged, settings),
-        "repeat_customer_summary": ledger.summarize_customers(claims),
-        "monthly_risk_trend": ledger.monthly_trend(scored, settings),
-    }
-
-    def publish(number: int, name: str) -> tuple:
-        row_count = write_table(reports[name], f"{folder}/{name}").count()
-        return name, number, row_count, "Analysis Complete", executed_at
-
+    writers = [partial(_write_claim_reports, claims), partial(_write_score_reports, scored)]
     try:
-        status = run_together(spark, [partial(publish, *entry) for entry in enumerate(reports, start=1)])
+        on_claims, on_scores = run_together(spark, [partial(write, folder, settings) for write in writers])
     finally:
         scored.unpersist()
+    reports = on_claims | on_scores
+
+    def status_row(number: int, name: str) -> tuple:
+        return name, number, reports[name].count(), "Analysis Complete", executed_at
+
+    status = run_together(spark, [partial(status_row, *entry) for entry in enumerate(ANALYSIS_REPORTS, start=1)])
     return write_table(local_table(spark, status, STATUS_SCHEMA).coalesce(1), f"{folder}/status")

@@ -1,9 +1,11 @@
+import re
 import shutil
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimsieve.plans import ledger
 from claimsieve.settings import DEFAULTS
@@ -70,6 +72,35 @@ def test_analysis_run_writes_all_reports_and_a_rerun_replaces_them(spark, odd_di
     assert stored(folder / "monthly_risk_trend")["total_claims"].to_pylist() == [2]
 
 
+def test_analysis_run_shares_one_pass_and_ranks_the_flagged_claims_once(spark, one_centre, out_dir, monkeypatch):
+    written, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        written[Path(path).name] = [leaves.apply(place).simpleString(100) for place in range(leaves.size())]
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    ledger.claims_analysis_run(spark, one_centre, out_dir=out_dir)
+    scans = [scan for own in written.values() for scan in own]
+    assert sum(bool(re.match("FileScan.*purchase_date", scan)) for scan in scans) == 3
+    assert sum(scan.startswith("InMemoryTableScan") for scan in written["investigation_summary"]) == 1
+
+
+@pytest.mark.parametrize("copies", [0, 2], ids=["no rows", "repeated and null ids"])
+def test_analysis_run_writes_what_the_single_reports_give(spark, tmp_path, out_dir, copies):
+    tables = odd_tables()
+    only_defects = {"service_center": "Annex", "product_type": "Fan", "purchase_date": BOUGHT, "fraud_label": "Yes"}
+    claims = [*tables["claims"], {}, only_defects, only_defects | {"claim_date": BOUGHT - timedelta(3)}]
+    scores = [(claim_id, score) for claim_id, score in tables["claim_scores"] if score] + [(None, Decimal(1))]
+    data_dir = write_tables(tmp_path, claims=claims * copies, claim_scores=scores * copies)
+    for row in ledger.claims_analysis_run(spark, data_dir, out_dir=out_dir).collect():
+        report = stored(f"{out_dir}/ledger_analysis/{row.report_name}")
+        assert report.num_rows == row.row_count
+        assert_same_rows(report, getattr(ledger, row.report_name)(spark, data_dir).toArrow())
+        assert_matches_definition(report, row.report_name, data_dir)
+
+
 def test_a_failed_analysis_run_leaves_no_status(spark, one_centre, tmp_path, out_dir):
     ledger.claims_analysis_run(spark, one_centre, out_dir=out_dir)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
