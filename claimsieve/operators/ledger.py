repeat_customer_profiles: shuffle each claim at most once

Symptom: Profiling 2.4 million claims (0.03 GB) wrote and read 206 MB of shuffle.
Evidence: To guard against very large customers, all claims went through two salted shuffles of 67 and 37 MB, then a third of 102 MB, since grouping hardly shrinks customers with one or two claims.
Fix: Find the very large customers in the pass that counts the claims, and sum only theirs up before shuffling. All other claims go straight to the task that finishes their profile. Nothing is broadcast and the figures stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 340 -> 269 s, shuffle 2.10 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.65 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 155 -> 143 MB; at 6 GB of input CPU 1479 -> 694 s, shuffle 12.87 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 3.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 447 -> 239 s, shuffle 2.07 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.64 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 155 -> 143 MB.

@@ -1,15 +1,15 @@
 """Quality, centre, product, customer and monthly reports over the claims ledger.
 
 Money is summed as decimals and every rounded figure comes from whole numbers, so the reports do
-not depend on the order in which partial sums meet. Distinct counts shuffle on the counted value
-as well as the group, which spreads out even a centre or customer that holds much of the ledger.
-Where a report has two of them, each is prepared from its own narrow scan, since Spark would
-otherwise make three copies of every claim.
+not depend on the order in which partial sums meet. For a centre or customer that may hold much of
+the ledger, distinct counts shuffle on the counted value as well as the group, which spreads it out.
+Where a report has two of them, each is prepared in a step of its own, since Spark would otherwise
+make three copies of every claim.
 """
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import rounded_ratio
@@ -45,6 +45,8 @@ _QUALITY_COUNTS = {
 CLAIMS_PER_TASK = 250_000
 # A customer's claims are first summed up in this many parts, so that no task gets all those of a very large one.
 CUSTOMER_PARTS = 32
+# The search for very large customers tracks this many, and so finds all that hold 0.2 percent of the ledger.
+TRACKED_CUSTOMERS = 3_000
 _CUSTOMER_TOTALS = {"claims": "sum", "amount": "sum", "first_purchase": "min", "last_claim": "max", "days": "sum"}
 
 
@@ -243,36 +245,79 @@ def _customer_totals(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy("customer_id", *key).agg(*totals)
 
 
-def _by_customer_and_centre(claims: DataFrame, claim_count: int, *listed: str) -> DataFrame:
-    """Totals by customer and centre, and a row without totals for each of a customer's values in a ``listed`` column.
+def _customer_tasks(claims: DataFrame, claim_count: int) -> int:
+    """The number of tasks follows the size of the ledger, so the groups that one task holds do not grow with it."""
+    return max(shuffle_partitions(claims), ceil(claim_count / CLAIMS_PER_TASK))
 
-    The number of tasks follows the size of the ledger, so the groups that one task holds do not grow with it.
+
+def _as_totals(dated: DataFrame, *key: str) -> DataFrame:
+    return dated.selectExpr(
+        "customer_id",
+        *key,
+        "1L AS claims",
+        "claim_amount AS amount",
+        "purchase_date AS first_purchase",
+        "claim_date AS last_claim",
+        f"{_DAYS} AS days",
+    )
+
+
+def _by_customer_and_centre(claims: DataFrame, *listed: str, tasks: int | None = None) -> DataFrame:
+    """Totals by customer, centre and the ``listed`` columns.
+
+    Claims are summed up where they are read, which suits few customers. Those of many are dealt to ``tasks`` first.
+    """
+    key = ["service_center", *listed]
+    part = f"pmod(hash(claim_date, purchase_date), {CUSTOMER_PARTS}) AS part"
+    totals = _as_totals(with_valid_dates(claims), part, *key)
+    if tasks:
+        dealt = totals.repartition(tasks, "customer_id", "part")
+        totals = _customer_totals(dealt, "part", *key).repartition(tasks, "customer_id")
+    return _customer_totals(totals, *key)
+
+
+def _tasks_and_large_customers(claims: DataFrame) -> tuple[int, Column]:
+    """The number of tasks for grouping by customer, and whether a claim's customer would fill half of one.
+
+    The customers' sizes are estimates. They only choose the way by which a customer is summed up.
+    """
+    largest = f"approx_top_k(customer_id, {TRACKED_CUSTOMERS}, {TRACKED_CUSTOMERS})"
+    claim_count, sizes = claims.selectExpr("count(*)", largest).first()
+    tasks = _customer_tasks(claims, claim_count)
+    large = [customer for customer, size in sizes if 2 * size * tasks > claim_count]
+    known = [customer for customer in large if customer is not None]
+    return tasks, F.when(F.isnull("customer_id"), None in large).otherwise(F.col("customer_id").isin(known))
+
+
+def _gathered_repeats(claims: DataFrame, tasks: int) -> DataFrame:
+    """The validly dated claims of customers who have several, each customer's in one task.
+
+    They are sorted as ``_named_once`` needs them first, which spares a sort.
     """
-    tasks = max(shuffle_partitions(claims), ceil(claim_count / CLAIMS_PER_TASK))
-    dealt = (
+    gathered = (
         with_valid_dates(claims)
-        .selectExpr(
-            "customer_id",
-            f"pmod(hash(claim_date, purchase_date), {CUSTOMER_PARTS}) AS part",
-            "service_center",
-            *listed,
-            "1L AS claims",
-            "claim_amount AS amount",
-            "purchase_date AS first_purchase",
-            "claim_date AS last_claim",
-            "days_to_claim AS days",
-        )
-        .repartition(tasks, "customer_id", "part")
+        .repartition(tasks, "customer_id")
+        .sortWithinPartitions("customer_id", *_SOURCE)
+        .withColumn("customer_claims", F.count("*").over(Window.partitionBy("customer_id")))
     )
-    parts = _customer_totals(dealt, "part", "service_center")
-    for name in listed:
-        parts = parts.unionByName(dealt.select("customer_id", "part", name).distinct(), allowMissingColumns=True)
-    return _customer_totals(parts.repartition(tasks, "customer_id"), "service_center", *listed)
+    return _as_totals(gathered.where("customer_claims > 1"), *_SOURCE)
+
 
+def _named_once(totals: DataFrame) -> DataFrame:
+    """Blank a customer's repeated centres and products, so that plain counts find the distinct ones.
 
-def _repeat_profiles(by_centre: DataFrame, *varieties: Column) -> DataFrame:
+    The other column decides which row keeps a name, so a repeated task blanks the same ones.
+    """
+    for name, other in (_SOURCE, reversed(_SOURCE)):
+        place = F.row_number().over(Window.partitionBy("customer_id", name).orderBy(other))
+        totals = totals.withColumn(name, F.when(place == 1, F.col(name)))
+    return totals
+
+
+def _repeat_profiles(totals: DataFrame, *varieties: Column) -> DataFrame:
+    """Merge ``totals`` that name each of a customer's centres once."""
     return (
-        by_centre.groupBy("customer_id")
+        totals.groupBy("customer_id")
         .agg(
             F.expr("sum(claims) AS total_claims"),
             F.expr("count(service_center) AS service_centers_used"),
@@ -287,9 +332,17 @@ def _repeat_profiles(by_centre: DataFrame, *varieties: Column) -> DataFrame:
 
 
 def repeat_customers(claims: DataFrame) -> DataFrame:
-    """One row per customer with several validly dated claims; unknown customers count as one."""
-    parts = _by_customer_and_centre(claims, claims.count(), "product_type")
-    return _repeat_profiles(parts, F.expr("count(product_type) AS product_types_claimed"))
+    """One row per customer with several validly dated claims; unknown customers count as one.
+
+    Ordinary customers' claims are shuffled once, to the task that finishes their profiles. Those of very
+    large customers are summed up by centre and product where they are read.
+    """
+    tasks, is_large = _tasks_and_large_customers(claims)
+    ordinary = _named_once(_gathered_repeats(claims.where(~is_large), tasks))
+    large = _named_once(_by_customer_and_centre(claims.where(is_large), "product_type"))
+    products = F.expr("count(product_type) AS product_types_claimed")
+    # The few large profiles are finished in a stage of their own, so they add nothing to the other tasks' memory.
+    return _repeat_profiles(ordinary, products).unionByName(_repeat_profiles(large, products).repartition(1))
 
 
 def summarize_customers(claims: DataFrame, *, claim_count: int | None = None) -> DataFrame:
@@ -304,7 +357,8 @@ def summarize_customers(claims: DataFrame, *, claim_count: int | None = None) ->
         "customers_with_5plus_claims": "count_if(total_claims >= 5)",
         "customers_using_multiple_centers": "count_if(service_centers_used > 1)",
     }
-    totals = _repeat_profiles(_by_customer_and_centre(claims, claim_count)).selectExpr(
+    by_centre = _by_customer_and_centre(claims, tasks=_customer_tasks(claims, claim_count))
+    totals = _repeat_profiles(by_centre).selectExpr(
         *(f"{count} AS {name}" for name, count in counts.items()),
         "sum(total_claim_amount) * 100 AS cents",
         "count(total_claim_amount) AS amounts",

@@ -186,3 +186,45 @@ def test_customers_are_grouped_in_more_tasks_as_the_ledger_grows(spark, small_di
     profiles = ledger.repeat_customer_profiles(spark, small_dir)
     assert profiles.rdd.getNumPartitions() >= spark.read.parquet(f"{small_dir}/claims.parquet").count() / 50
     assert_matches_definition(profiles.toArrow(), "repeat_customer_profiles", small_dir)
+
+
+def shuffled_rows(node) -> int:
+    """The rows that all shuffles of an executed plan wrote."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(place)) for place in range(node.children().size()))
+
+
+def claims_of(customers: list) -> list[tuple]:
+    """A validly dated claim for each entry, with recurring and missing centres, products and amounts."""
+    centres, products, amounts = ["Hub", "", None], ["TV", "TV", "tv", None], [Decimal(-5), None, None, Decimal(70), 0]
+    return [
+        (f"C{n}", customer, centres[n % 3], products[n % 4], BOUGHT, BOUGHT + timedelta(n % 97), amounts[n % 5], None)
+        for n, customer in enumerate(customers)
+    ]
+
+
+@pytest.mark.parametrize("large", [-1, None])
+def test_profiles_shuffle_ordinary_claims_once_and_only_totals_of_a_large_customer(spark, tmp_path, large):
+    data_dir = write_tables(tmp_path, claims=claims_of([n // 2 for n in range(2000)] + [large] * 1000))
+    profiles = ledger.repeat_customer_profiles(spark, data_dir)
+    profiles.collect()
+    assert 2000 <= shuffled_rows(profiles._jdf.queryExecution().executedPlan()) < 2100
+    assert_matches_definition(profiles.toArrow(), "repeat_customer_profiles", data_dir)
+
+
+@pytest.mark.parametrize(
+    "customers",
+    [[], [7], [None] * 9, [*range(200), *range(100), None, None], [*range(200), None, None, *[5, 6] * 100]],
+    ids=["no rows", "one claim", "all unknown", "none large", "two large"],
+)
+def test_profiles_do_not_depend_on_which_customers_are_large(spark, tmp_path, customers):
+    claims = claims_of(customers)
+    undated = [{"customer_id": customer, "service_center": "Annex"} for customer in customers[::7]]
+    data_dir = write_tables(tmp_path, claims=[*claims, *claims[1::10], *undated])
+    profiles = ledger.repeat_customer_profiles(spark, data_dir)
+    assert_matches_definition(profiles.toArrow(), "repeat_customer_profiles", data_dir)
